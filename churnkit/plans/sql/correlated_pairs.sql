@@ -13,7 +13,7 @@ balanced AS (
   SELECT * EXCLUDE (copy_no) FROM (
     SELECT prepared.*, unnest(range(factor.k)) AS copy_no
     FROM prepared CROSS JOIN factor WHERE prepared.target = 1)),
-numbered AS (
+numbered AS MATERIALIZED (
   SELECT row_number() OVER () AS rid,
          CAST(coalesce(Customer_Age, 0) AS DOUBLE) AS Customer_Age,
          CAST(coalesce(Dependent_count, 0) AS DOUBLE) AS Dependent_count,
