@@ -17,6 +17,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's code inside the UDF, so executors need not have the
 # package installed.
@@ -85,7 +86,7 @@ def chi2_upper_tail(statistic: float | None, dof: float | None) -> float | None:
     return max(0.0, 1.0 - cdf)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def chi2_upper_tail_udf(statistic: pd.Series, dof: pd.Series) -> pd.Series:
     """Vectorised entry point used on the per-slot statistics table."""
     return pd.Series([chi2_upper_tail(None if pd.isna(s) else float(s), None if pd.isna(d) else float(d))

@@ -123,7 +123,7 @@ def fit_ranges(df: DataFrame, layout: FeatureLayout) -> FeatureLayout:
 
 def fit_layout(df: DataFrame, numeric: list[str], categorical: list[str]) -> FeatureLayout:
     """Fit vocabularies and ranges on usable rows of ``df`` (filter them first)."""
-    rows = string_index(df, categorical).collect()
+    rows = string_index(df, categorical).collect() if categorical else []
     return fit_ranges(df, build_layout(rows, numeric, categorical))
 
 

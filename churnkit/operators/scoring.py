@@ -63,7 +63,9 @@ class TermModel:
                 if any(t.kind == "category" and t.column_name == c for t in self.terms)]
 
     def vocabulary(self, column: str) -> list[str]:
-        return [t.category_value for t in self.terms if t.kind == "category" and t.column_name == column]
+        """Known values of a categorical input; a null entry matches no value."""
+        return [t.category_value for t in self.terms
+                if t.kind == "category" and t.column_name == column and t.category_value is not None]
 
     @property
     def intercept(self) -> float:
