@@ -1,8 +1,8 @@
 """Chi-square tail probabilities.
 
 Spark has no built-in chi-square distribution function, and the statistic is
-only needed once per feature slot, so the p-value is a small Arrow-batched
-pandas UDF over the per-slot table.  The arithmetic follows MLlib's test:
+only needed once per feature slot, so the p-value is computed on the per-slot
+table (one row per slot) after the aggregation.  The arithmetic follows MLlib's test:
 p = 1 - CDF, where the CDF is the regularized lower incomplete gamma function
 P(dof/2, stat/2), evaluated by its power series below a + 1 and as 1 - Q with
 Q from a continued fraction above.  Very strong evidence therefore gives
@@ -12,16 +12,6 @@ exactly 0, and such slots tie (broken by slot order by the caller).
 from __future__ import annotations
 
 import math
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Ship this module's code inside the UDF, so executors need not have the
-# package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _EPS = 1e-15
 _TINY = 1e-300
@@ -84,10 +74,3 @@ def chi2_upper_tail(statistic: float | None, dof: float | None) -> float | None:
         return 1.0
     cdf = regularized_lower_gamma(dof / 2.0, statistic / 2.0)
     return max(0.0, 1.0 - cdf)
-
-
-@F.pandas_udf(T.DoubleType())
-def chi2_upper_tail_udf(statistic: pd.Series, dof: pd.Series) -> pd.Series:
-    """Vectorised entry point used on the per-slot statistics table."""
-    return pd.Series([chi2_upper_tail(None if pd.isna(s) else float(s), None if pd.isna(d) else float(d))
-                      for s, d in zip(statistic, dof)], dtype="float64")

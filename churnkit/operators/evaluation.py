@@ -43,12 +43,14 @@ def class_totals(scored: DataFrame, label: str = "target") -> tuple[int, int]:
 
 
 def area_under_roc(scored: DataFrame, score_col: str = "margin", label: str = "target",
-                   num_bins: int = 0) -> float | None:
+                   num_bins: int = 0, class_counts: tuple[int, int] | None = None) -> float | None:
     """ROC AUC of ``score_col`` against the 0/1 label (ties count half); None with one class.
 
-    ``num_bins=0`` is exact; a positive value down-samples the curve to about that many points.
+    ``num_bins=0`` is exact; a positive value down-samples the curve to about
+    that many points.  Pass ``class_counts`` (positives, negatives) when known
+    to skip counting them again.
     """
-    positives, negatives = class_totals(scored, label)
+    positives, negatives = class_counts if class_counts is not None else class_totals(scored, label)
     if positives == 0 or negatives == 0:
         return None
     data = scored.select(F.col(score_col).cast("double").alias("_score"), F.col(label).cast("double").alias("_label"))
@@ -61,7 +63,7 @@ def auc_report(spark: SparkSession, scored: DataFrame, score_col: str = "margin"
                num_bins: int = 0) -> DataFrame:
     """One row: auc, positives, negatives."""
     positives, negatives = class_totals(scored, label)
-    auc = area_under_roc(scored, score_col, label, num_bins) if positives and negatives else None
+    auc = area_under_roc(scored, score_col, label, num_bins, (positives, negatives))
     return spark.createDataFrame([(auc, positives, negatives)], "auc double, positives bigint, negatives bigint")
 
 

@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnkit.functions.stats import chi2_upper_tail_udf
+from churnkit.functions.stats import chi2_upper_tail
 from churnkit.operators.profiling import long_values
 
 
@@ -162,12 +162,14 @@ def chi_square_scores(df: DataFrame, vector_col: str, label: str = "target", k:
     per_slot = cells.groupBy("slot").agg(
         F.coalesce(F.sum(term), F.lit(0.0)).alias("statistic"),
         (F.count(F.lit(1)) - 1).cast("bigint").alias("dof"))
-    scored = per_slot.withColumn("p_value", chi2_upper_tail_udf(F.col("statistic"), F.col("dof")))
-    # One row per slot: a small ranking window.
-    w = Window.orderBy(F.col("p_value"), F.col("slot"))
-    ranked = scored.withColumn("rank", F.row_number().over(w))
-    return ranked.select(F.col("slot").cast("int").alias("slot"), "statistic", "dof", "p_value",
-                         "rank", (F.col("rank") <= k).alias("selected"))
+    # One row per feature slot comes back: the tail probabilities and the
+    # ranking are computed on that model-sized table.
+    slots = sorted(((int(r["slot"]), float(r["statistic"]), int(r["dof"])) for r in per_slot.collect()))
+    with_p = [(slot, stat, dof, chi2_upper_tail(stat, dof)) for slot, stat, dof in slots]
+    ranked = sorted(with_p, key=lambda t: (t[3], t[0]))
+    rows = [(slot, stat, dof, p, rank, rank <= k) for rank, (slot, stat, dof, p) in enumerate(ranked, start=1)]
+    schema = "slot int, statistic double, dof bigint, p_value double, rank int, selected boolean"
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def selected_slot_ids(scores: DataFrame) -> list[int]:

@@ -55,7 +55,7 @@ def fit(df: DataFrame, c: Candidate, features: str = "features", label: str = "t
 
 
 def fit_many(df: DataFrame, candidates: list[Candidate], features: str = "features", label: str = "target",
-             parallelism: int = 4) -> list[LogisticRegressionModel]:
+             parallelism: int = 8) -> list[LogisticRegressionModel]:
     """Fit every candidate; up to ``parallelism`` fits share the cluster at once."""
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(lambda c: fit(df, c, features, label), candidates))

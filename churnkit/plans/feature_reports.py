@@ -52,10 +52,7 @@ class FeatureFit:
     def scores(self) -> DataFrame:
         """Chi-square table, computed once and kept (one row per slot)."""
         if self._scores is None:
-            spark = self.vectors.sparkSession
-            rows = features.chi_square_scores(self.vectors, "scaled", COLS.label_col).collect()
-            schema = "slot int, statistic double, dof bigint, p_value double, rank int, selected boolean"
-            self._scores = spark.createDataFrame(rows, schema)
+            self._scores = features.chi_square_scores(self.vectors, "scaled", COLS.label_col)
         return self._scores
 
     @property
@@ -71,9 +68,9 @@ class FeatureFit:
 
 
 def fit_features(rows: TrainingRows, threshold: float = 0.6, absolute: bool = False) -> FeatureFit:
-    corr = correlation.pairwise_correlation(rows.balanced, rows.numeric)
-    corr = rows.balanced.sparkSession.createDataFrame(corr.collect(), "col_a string, col_b string, r double")
-    kept = correlation.pruned_columns(rows.numeric, corr, threshold, absolute)
+    pair_rows = correlation.pairwise_correlation(rows.balanced, rows.numeric).collect()
+    corr = rows.balanced.sparkSession.createDataFrame(pair_rows, "col_a string, col_b string, r double")
+    kept = correlation.pruned_from_rows(rows.numeric, pair_rows, threshold, absolute)
     usable = persist(features.usable_rows(rows.balanced, kept, rows.categorical))
     layout = features.fit_layout(usable, kept, rows.categorical)
     vectors = features.feature_vectors(usable, layout, [COLS.id_col, COLS.label_col])
@@ -145,8 +142,7 @@ def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def chi_square_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Chi-square statistic, dof, p-value and rank per scaled slot; the best ten marked."""
-    fit = snapshot_features(spark, folder)
-    return features.chi_square_scores(fit.vectors, "scaled", COLS.label_col)
+    return snapshot_features(spark, folder).scores
 
 
 def selected_slots(spark: SparkSession, folder: str) -> DataFrame:

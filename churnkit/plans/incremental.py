@@ -1,14 +1,18 @@
 """Batch scoring of newly landed request batches, safe to re-run.
 
-The scores table is partitioned by batch_id.  A run finds the batch ids not
-yet in the table (an anti-join of two distinct-id lists, no row data), scores
-only those rows and writes them with dynamic partition overwrite: each batch
-directory is committed by one rename, so a run stopped midway leaves complete
-batches or none, and the next run re-scores exactly the missing ones.
+The scores table is partitioned by batch_id.  A run lists the batch folders
+already committed (file-system metadata only, one name per batch), scores only
+the rows of other batches and writes them with dynamic partition overwrite:
+each batch folder is committed by one rename, so a run stopped midway leaves
+complete batches or none, and the next run re-scores exactly the missing ones.
+Rows are rebalanced by batch before the write, so each batch lands in a few
+files of reasonable size while AQE still splits an oversized batch.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +25,15 @@ SCORES_SCHEMA = ("request_id bigint, CLIENTNUM bigint, scorable boolean, margin
                  "probability double, prediction double, batch_id string")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def committed_batches(spark: SparkSession, out_path: str) -> list[str]:
+    """Batch ids whose folder ``batch_id=<id>`` exists below ``out_path``."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    root = jvm.org.apache.hadoop.fs.Path(out_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+    return [unquote(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=")]
 
 
 def read_scores(spark: SparkSession, out_path: str) -> DataFrame:
@@ -35,17 +43,19 @@ def read_scores(spark: SparkSession, out_path: str) -> DataFrame:
 
 def score_new_batches(spark: SparkSession, feed_rows: DataFrame, model: TermModel, out_path: str) -> list[str]:
     """Score and append every batch not yet in ``out_path``; returns the batch ids written."""
+    done = committed_batches(spark, out_path)
     batches = feed_rows.select("batch_id").distinct()
-    if path_exists(spark, out_path):
-        batches = batches.join(read_scores(spark, out_path).select("batch_id").distinct(), "batch_id", "left_anti")
+    if done:
+        # One row per delivered batch: bounded by deliveries, not rows.
+        done_df = spark.createDataFrame([(b,) for b in done], "batch_id string")
+        batches = batches.join(F.broadcast(done_df), "batch_id", "left_anti")
     new_ids = [r["batch_id"] for r in batches.collect()]
     if not new_ids:
         return []
-    # The list of new batch ids is bounded by the number of deliveries, not rows.
     fresh = feed_rows.join(F.broadcast(batches), "batch_id", "left_semi")
     scored = scoring.score(feed.dedupe_requests(fresh), model, keep_unscorable=True)
     out = scored.select("request_id", "CLIENTNUM", "scorable", "margin", "probability", "prediction", "batch_id")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(out_path))
     return new_ids
 

@@ -9,6 +9,7 @@ survives the loss of executors.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
@@ -35,7 +36,7 @@ def training_table(fit: FeatureFit, exprs=None) -> DataFrame:
     """(id, target, features) on usable rows, checkpointed for iterative fitting."""
     exprs = fit.selected_scaled() if exprs is None else exprs
     table = training.with_vector(fit.usable, exprs).select(COLS.id_col, COLS.label_col, "features")
-    return reliable_checkpoint(table)
+    return reliable_checkpoint(table, "training-vectors")
 
 
 def selected_terms(fit: FeatureFit) -> tuple[list[str], list[int]]:
@@ -106,12 +107,22 @@ class GridResult:
 
 
 def search_grid(table: DataFrame, grid: list[Candidate], train_ratio: float = 0.7,
-                salt: str = TUNING_SALT, parallelism: int = 4) -> GridResult:
-    """Validation AUC of every candidate on an id-keyed split (copies of an id stay together)."""
+                salt: str = TUNING_SALT, parallelism: int = 8) -> GridResult:
+    """Validation AUC of every candidate on an id-keyed split (copies of an id stay together).
+
+    Each candidate is fitted and scored in its own driver thread, so several
+    fits and evaluations share the cluster at once.
+    """
     train, valid = sampling.train_test_split(table, COLS.id_col, train_ratio, salt)
     train, valid = persist(train), persist(valid)
-    models = training.fit_many(train, grid, parallelism=parallelism)
-    aucs = [evaluation.area_under_roc(margin_scored(m, valid), "margin", COLS.label_col, 0) for m in models]
+    counts = evaluation.class_totals(valid, COLS.label_col)
+
+    def run(c: Candidate) -> float | None:
+        model = training.fit(train, c)
+        return evaluation.area_under_roc(margin_scored(model, valid), "margin", COLS.label_col, 0, counts)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        aucs = list(pool.map(run, grid))
     train.unpersist()
     valid.unpersist()
     return GridResult(grid, aucs)
@@ -207,7 +218,8 @@ def minimum_slice_flagged_ids(spark: SparkSession, folder: str) -> DataFrame:
     usable = persist(features.usable_rows(rows.balanced, rows.numeric, rows.categorical))
     layout = features.fit_layout(usable, rows.numeric, rows.categorical)
     scaled = layout.scaled_exprs()
-    table = reliable_checkpoint(training.with_vector(usable, scaled).select(COLS.id_col, COLS.label_col, "features"))
+    table = reliable_checkpoint(training.with_vector(usable, scaled).select(COLS.id_col, COLS.label_col, "features"),
+                                "training-vectors")
     model = training.fit(table, RIDGE_FIT)
     snapshot = features.usable_rows(rows.prepared, rows.numeric, rows.categorical)
     for c in layout.categorical:

@@ -39,26 +39,22 @@ def work_root(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK[key]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable, reading the folder from the session."""
-    root = work_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root + "/checkpoints")
-
-
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of a job (never reused, never cleared)."""
     return f"{work_root(spark)}/churnkit/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the shared checkpoint folder.
+def reliable_checkpoint(df: DataFrame, name: str = "checkpoint") -> DataFrame:
+    """Cut lineage by writing ``df`` as Parquet below the shared folder and reading it back.
 
-    Used before iterative work (model fits), so a lost executor re-reads the
-    checkpoint instead of recomputing the whole plan.
+    Used before iterative work (model fits): a lost executor re-reads the
+    written files instead of recomputing the whole plan.  Unlike
+    ``DataFrame.checkpoint``, the plan is computed once, not once to count and
+    again to write.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def persist(df: DataFrame) -> DataFrame:
