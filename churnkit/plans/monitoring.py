@@ -43,6 +43,7 @@ def input_bins(model: TermModel) -> list[tuple[str, Column]]:
         if c in ranges:
             lo, hi = ranges[c]
             width = (hi - lo) / DRIFT_BINS if hi is not None and lo is not None and hi > lo else None
+            # A missing or empty range puts every value in bin 0.
             if width is None:
                 label = F.lit("0")
             else:
@@ -64,7 +65,10 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), b.alias("bin")) for c, b in bins])
     reference = (read_table(spark, folder, "holders").select(F.inline(pairs))
                  .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("ref_n")))
-    month = F.date_format(F.col("received_at"), "yyyy-MM").alias("month")
+    # Calendar month in UTC, whatever the session time zone.
+    session_tz = spark.conf.get("spark.sql.session.timeZone")
+    utc_wall_clock = F.convert_timezone(F.lit(session_tz), F.lit("UTC"), F.col("received_at").cast("timestamp_ntz"))
+    month = F.date_format(utc_wall_clock, "yyyy-MM").alias("month")
     current = (requests(spark, folder).select(month, F.inline(pairs))
                .groupBy("month", "column_name", "bin").agg(F.count(F.lit(1)).alias("cur_n")))
     ref_total = reference.groupBy("column_name").agg(F.sum("ref_n").alias("ref_total"))
