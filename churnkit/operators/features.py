@@ -143,10 +143,13 @@ def feature_vectors(df: DataFrame, layout: FeatureLayout, keep: list[str]) -> Da
                      F.array(*layout.scaled_exprs()).alias("scaled"))
 
 
-def chi_square_scores(df: DataFrame, vector_col: str, label: str = "target", k: int = 10) -> DataFrame:
+def chi_square_scores(df: DataFrame, vector_col: str, label: str = "target", k: int = 10,
+                      bins: int | None = None) -> DataFrame:
     """Per slot: chi-square statistic, degrees of freedom, p-value, rank and whether kept.
 
-    Every distinct value of a slot is a category.  With q the positive rate,
+    Every distinct value of a slot is a category.  With ``bins``, scaled values
+    are first cut into that many equal-width bins, so a near-unique
+    continuous slot no longer scores the maximum statistic by construction.  With q the positive rate,
     the statistic of a slot is the sum over its values of (p - n q)^2 / (n q (1 - q)),
     n rows and p positives having that value, which equals the usual sum over
     both classes of (observed - expected)^2 / expected.
@@ -154,8 +157,10 @@ def chi_square_scores(df: DataFrame, vector_col: str, label: str = "target", k:
     totals = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).alias("p")).first()
     big_n, big_p = int(totals["n"]), int(totals["p"] or 0)
     q = big_p / big_n if big_n else 0.0
-    cells = (df.select(F.col(label).alias("_y"), F.posexplode(F.col(vector_col)).alias("slot", "value"))
-             .groupBy("slot", "value")
+    exploded = df.select(F.col(label).alias("_y"), F.posexplode(F.col(vector_col)).alias("slot", "value"))
+    if bins:
+        exploded = exploded.withColumn("value", F.least(F.floor(F.col("value") * bins), F.lit(bins - 1)))
+    cells = (exploded.groupBy("slot", "value")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("p")))
     denom = F.col("n") * F.lit(q * (1.0 - q))
     term = F.try_divide(F.pow(F.col("p") - F.col("n") * F.lit(q), 2), denom)

@@ -29,26 +29,35 @@ class ChiSquareSlotSelector(Estimator):
     """Keeps the ``k`` vector slots with the smallest chi-square p-values against the label."""
 
     def __init__(self, inputCol: str = "scaledFeatures", outputCol: str = "selectedFeatures",
-                 labelCol: str = "target", k: int = 10):
+                 labelCol: str = "target", k: int = 10, bins: int | None = None):
         super().__init__()
-        self.inputCol, self.outputCol, self.labelCol, self.k = inputCol, outputCol, labelCol, k
+        self.inputCol, self.outputCol, self.labelCol, self.k, self.bins = inputCol, outputCol, labelCol, k, bins
 
     def _fit(self, dataset: DataFrame) -> VectorSlicer:
         arrays = dataset.select(F.col(self.labelCol), vector_to_array(F.col(self.inputCol)).alias("_v"))
-        slots = selected_slot_ids(chi_square_scores(arrays, "_v", self.labelCol, self.k))
+        slots = selected_slot_ids(chi_square_scores(arrays, "_v", self.labelCol, self.k, self.bins))
         return VectorSlicer(inputCol=self.inputCol, outputCol=self.outputCol, indices=slots)
 
 
 def churn_pipeline(numeric: list[str], categorical: list[str], candidate: Candidate,
-                   label: str = "target", k: int = 10) -> Pipeline:
+                   label: str = "target", k: int = 10, handle_invalid: str = "error",
+                   chi_square_bins: int | None = None) -> Pipeline:
+    """The unfitted six-stage pipeline.
+
+    ``handle_invalid`` applies to the indexer and the assembler: 'error' (the
+    default) stops on a null, NaN or unseen input, 'skip' drops such rows.
+    """
+    if handle_invalid not in ("error", "skip"):
+        raise ValueError("handle_invalid must be 'error' or 'skip'")
     indexed = [f"{c}_Indexed" for c in categorical]
     coded = [f"{c}_Coded" for c in indexed]
     stages = [
-        StringIndexer(inputCols=categorical, outputCols=indexed, stringOrderType="frequencyDesc"),
+        StringIndexer(inputCols=categorical, outputCols=indexed, stringOrderType="frequencyDesc",
+                      handleInvalid=handle_invalid),
         OneHotEncoder(inputCols=indexed, outputCols=coded, dropLast=True),
-        VectorAssembler(inputCols=numeric + coded, outputCol="features"),
+        VectorAssembler(inputCols=numeric + coded, outputCol="features", handleInvalid=handle_invalid),
         MinMaxScaler(inputCol="features", outputCol="scaledFeatures"),
-        ChiSquareSlotSelector("scaledFeatures", "selectedFeatures", label, k),
+        ChiSquareSlotSelector("scaledFeatures", "selectedFeatures", label, k, chi_square_bins),
         LogisticRegression(featuresCol="selectedFeatures", labelCol=label, regParam=candidate.reg_param,
                            elasticNetParam=candidate.elastic_net_param, fitIntercept=candidate.fit_intercept,
                            maxIter=candidate.max_iter, tol=1e-10, standardization=True, family="binomial"),

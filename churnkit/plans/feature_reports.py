@@ -1,9 +1,11 @@
 """Correlation pruning, encoding, scaling and chi-square selection reports.
 
-``fit_features`` runs the whole fitting chain once: oversampled rows (kept in
-memory and on disk while several aggregations read them), one correlation
-aggregation, vocabularies, slot ranges and the chi-square test.  Only
-model-sized results come back to the driver.
+``fit_features`` runs the fitting chain once: class sizes, the correlation
+passes, vocabularies, slot ranges and the chi-square test.  The oversampled
+rows are not cached: each pass re-reads only the columns it needs from the
+Parquet scan (oversampling is a narrow step), which costs less than building
+an in-memory copy of every column and puts no pressure on executor memory.
+Only model-sized results come back to the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ from churnkit.config import DEFAULT_COLUMNS as COLS
 from churnkit.operators import correlation, features, sampling
 from churnkit.operators.profiling import class_sizes
 from churnkit.plans.snapshot_reports import categorical_inputs, numeric_inputs, prepared
-from churnkit.session import persist
 
 
 @dataclass
@@ -33,7 +34,7 @@ class TrainingRows:
 def training_rows(prepared_rows: DataFrame) -> TrainingRows:
     n0, n1 = class_sizes(prepared_rows, COLS.label_col)
     k = sampling.repeat_factor(n0, n1)
-    balanced = persist(sampling.oversample(prepared_rows, COLS.label_col, k))
+    balanced = sampling.oversample(prepared_rows, COLS.label_col, k)
     return TrainingRows(prepared_rows, balanced, numeric_inputs(prepared_rows),
                         categorical_inputs(prepared_rows), k)
 
@@ -67,11 +68,16 @@ class FeatureFit:
         return [scaled[i] for i in self.selected]
 
 
+def local_copy(df: DataFrame) -> DataFrame:
+    """A model-sized result held as a local relation, independent of cached inputs."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def fit_features(rows: TrainingRows, threshold: float = 0.6, absolute: bool = False) -> FeatureFit:
     pair_rows = correlation.pairwise_correlation(rows.balanced, rows.numeric).collect()
     corr = rows.balanced.sparkSession.createDataFrame(pair_rows, "col_a string, col_b string, r double")
     kept = correlation.pruned_from_rows(rows.numeric, pair_rows, threshold, absolute)
-    usable = persist(features.usable_rows(rows.balanced, kept, rows.categorical))
+    usable = features.usable_rows(rows.balanced, kept, rows.categorical)
     layout = features.fit_layout(usable, kept, rows.categorical)
     vectors = features.feature_vectors(usable, layout, [COLS.id_col, COLS.label_col])
     return FeatureFit(rows, corr, kept, usable, layout, vectors)
@@ -88,7 +94,8 @@ def snapshot_features(spark: SparkSession, folder: str) -> FeatureFit:
 def pairwise_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson r of every numeric column pair over the oversampled rows (nulls read as 0)."""
     rows = snapshot_training_rows(spark, folder)
-    return correlation.pairwise_correlation(rows.balanced, rows.numeric)
+    out = local_copy(correlation.pairwise_correlation(rows.balanced, rows.numeric))
+    return out
 
 
 def correlated_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,9 +104,9 @@ def correlated_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pruned(spark: SparkSession, folder: str, absolute: bool) -> DataFrame:
-    rows = snapshot_training_rows(spark, folder)
-    pairs = correlation.pairwise_correlation(rows.balanced, rows.numeric)
-    kept = correlation.pruned_columns(rows.numeric, pairs, 0.6, absolute)
+    pairs = pairwise_correlation(spark, folder)
+    numeric = numeric_inputs(prepared(spark, folder))
+    kept = correlation.pruned_columns(numeric, pairs, 0.6, absolute)
     return correlation.kept_columns_table(spark, kept)
 
 
@@ -116,33 +123,38 @@ def prune_correlated_absolute(spark: SparkSession, folder: str) -> DataFrame:
 def string_index(spark: SparkSession, folder: str) -> DataFrame:
     """Category vocabularies ranked by frequency on the usable oversampled rows."""
     fit = snapshot_features(spark, folder)
-    return features.string_index(fit.usable, fit.rows.categorical)
+    out = local_copy(features.string_index(fit.usable, fit.rows.categorical))
+    return out
 
 
 def one_hot_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Indicator position of every category value; the rarest value sets none."""
-    fit = snapshot_features(spark, folder)
-    return features.one_hot_layout(features.string_index(fit.usable, fit.rows.categorical))
+    return features.one_hot_layout(string_index(spark, folder))
 
 
 def feature_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Slot order: kept numeric columns, then indicator blocks."""
-    return features.layout_table(spark, snapshot_features(spark, folder).layout)
+    fit = snapshot_features(spark, folder)
+    return features.layout_table(spark, fit.layout)
 
 
 def minmax_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Min and max of every slot over the usable oversampled rows."""
-    return features.ranges_table(spark, snapshot_features(spark, folder).layout)
+    fit = snapshot_features(spark, folder)
+    return features.ranges_table(spark, fit.layout)
 
 
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Raw and scaled feature arrays of every usable oversampled row."""
-    return snapshot_features(spark, folder).vectors
+    fit = snapshot_features(spark, folder)
+    return fit.vectors
 
 
 def chi_square_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Chi-square statistic, dof, p-value and rank per scaled slot; the best ten marked."""
-    return snapshot_features(spark, folder).scores
+    fit = snapshot_features(spark, folder)
+    out = fit.scores
+    return out
 
 
 def selected_slots(spark: SparkSession, folder: str) -> DataFrame:

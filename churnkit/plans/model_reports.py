@@ -53,7 +53,8 @@ def margin_scored(model, df: DataFrame) -> DataFrame:
 def logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the first elastic-net fit (reg 0.2, L1 share 0.8) on the selected slots."""
     fit = snapshot_features(spark, folder)
-    model = training.fit(training_table(fit), FIRST_FIT)
+    table = training_table(fit)
+    model = training.fit(table, FIRST_FIT)
     return training.coefficient_table(spark, model, *selected_terms(fit))
 
 
@@ -131,8 +132,9 @@ def search_grid(table: DataFrame, grid: list[Candidate], train_ratio: float = 0.
 def grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Validation AUC and rank of the 18 grid candidates (70/30 split by customer id)."""
     fit = snapshot_features(spark, folder)
+    table = training_table(fit)
     grid = training.read_grid(read_table(spark, folder, "grid_candidates"))
-    return search_grid(training_table(fit), grid).table(spark)
+    return search_grid(table, grid).table(spark)
 
 
 def best_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,6 +200,7 @@ def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     scored = persist(result.test_scored)
     auc = evaluation.area_under_roc(scored, "margin", COLS.label_col, 0)
     conf = evaluation.confusion_matrix(scored, COLS.label_col).first()
+    scored.unpersist()
     c = result.candidate
     tp, fp, fn, tn = (int(conf[k]) for k in ("tp", "fp", "fn", "tn"))
     row = (c.candidate_id, c.reg_param, c.fit_intercept, c.elastic_net_param, result.validation_auc,
@@ -215,7 +218,7 @@ def minimum_slice_flagged_ids(spark: SparkSession, folder: str) -> DataFrame:
     from labelled snapshot to customers predicted to churn.
     """
     rows = training_rows(prepared(spark, folder, carry_id=True))
-    usable = persist(features.usable_rows(rows.balanced, rows.numeric, rows.categorical))
+    usable = features.usable_rows(rows.balanced, rows.numeric, rows.categorical)
     layout = features.fit_layout(usable, rows.numeric, rows.categorical)
     scaled = layout.scaled_exprs()
     table = reliable_checkpoint(training.with_vector(usable, scaled).select(COLS.id_col, COLS.label_col, "features"),
