@@ -23,18 +23,22 @@ def _feed(spark: SparkSession, folder: str, files_per_trigger: int | None) -> Da
     return fs.read_feed(spark, folder, schema, FEED_FILE, files_per_trigger)
 
 
-def run_quarantine(spark: SparkSession, folder: str, run_dir: str, files_per_trigger: int | None = None) -> str:
+def start_quarantine(spark: SparkSession, folder: str, run_dir: str, files_per_trigger: int | None = None):
     paths = fs.StreamPaths(f"{run_dir}/checkpoint-quarantine", f"{run_dir}/quarantine")
     rows = fs.quarantine_stream(_feed(spark, folder, files_per_trigger), saved_model(spark, folder))
-    fs.run_to_end(fs.append_to_table(rows, paths))
-    return paths.output
+    return fs.append_to_table(rows, paths), paths.output
 
 
-def run_flagged(spark: SparkSession, folder: str, run_dir: str, files_per_trigger: int | None = None) -> str:
+def start_flagged(spark: SparkSession, folder: str, run_dir: str, files_per_trigger: int | None = None):
     paths = fs.StreamPaths(f"{run_dir}/checkpoint-flagged", f"{run_dir}/flagged")
     rows = fs.flagged_stream(_feed(spark, folder, files_per_trigger), saved_model(spark, folder))
-    fs.run_to_end(fs.append_to_table(rows, paths))
-    return paths.output
+    return fs.append_to_table(rows, paths), paths.output
+
+
+def run_quarantine(spark: SparkSession, folder: str, run_dir: str, files_per_trigger: int | None = None) -> str:
+    query, output = start_quarantine(spark, folder, run_dir, files_per_trigger)
+    fs.run_to_end(query)
+    return output
 
 
 def run_batch_report(spark: SparkSession, folder: str, run_dir: str, files_per_trigger: int | None = None) -> str:
@@ -47,8 +51,12 @@ def run_batch_report(spark: SparkSession, folder: str, run_dir: str, files_per_t
 def stream_score_flagged_ids(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Stream the feed, append flagged requests to a table and quarantine unscorable ones."""
     run_dir = run_dir or fresh_dir(spark, "stream-flagged")
-    run_quarantine(spark, folder, run_dir)
-    return spark.read.schema(FLAGGED_SCHEMA).parquet(run_flagged(spark, folder, run_dir))
+    # Both queries read the same landing folder and run side by side.
+    quarantine, _ = start_quarantine(spark, folder, run_dir)
+    flagged, output = start_flagged(spark, folder, run_dir)
+    fs.run_to_end(flagged)
+    fs.run_to_end(quarantine)
+    return spark.read.schema(FLAGGED_SCHEMA).parquet(output)
 
 
 def stream_quarantine_requests(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:

@@ -197,3 +197,29 @@ def test_churn_columns_are_configurable(spark):
     out = prepare.prepare_training_rows(df, cols, carry_id=True)
     assert out.columns == ["status", "x", "target", "cid"]
     assert [r.target for r in out.orderBy("cid").collect()] == [0, 1]
+
+
+def test_chi_square_bins_group_close_values(spark):
+    rows = [(0, [0.01]), (0, [0.02]), (1, [0.93]), (1, [0.97])]
+    df = spark.createDataFrame(rows, "target int, v array<double>")
+    exact = features.chi_square_scores(df, "v", "target").first()
+    binned = features.chi_square_scores(df, "v", "target", bins=2).first()
+    assert (exact.dof, binned.dof) == (3, 1)
+    assert binned.statistic == pytest.approx(4.0)
+
+
+def test_pipeline_rejects_unknown_invalid_mode():
+    from churnkit.operators.pipeline import churn_pipeline
+    from churnkit.operators.training import Candidate
+    with pytest.raises(ValueError):
+        churn_pipeline(["x"], ["g"], Candidate(1, 0.1, True, 0.0), handle_invalid="keep")
+
+
+def test_skip_mode_drops_unscorable_rows(spark):
+    from churnkit.operators.pipeline import churn_pipeline
+    from churnkit.operators.training import Candidate
+    train = spark.createDataFrame([(float(i), "a" if i % 2 else "b", i % 2) for i in range(20)],
+                                  "x double, g string, target int")
+    model = churn_pipeline(["x"], ["g"], Candidate(1, 0.1, True, 0.0), handle_invalid="skip").fit(train)
+    new = spark.createDataFrame([(1.0, "a"), (None, "a"), (2.0, "zzz")], "x double, g string")
+    assert model.transform(new).count() == 1
