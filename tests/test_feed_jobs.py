@@ -5,9 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 

@@ -7,7 +7,6 @@ import pytest
 from pyspark.ml.feature import ChiSqSelector
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import ChiSquareTest
-from pyspark.sql import functions as F
 
 from churnkit.operators import features, training
 from churnkit.plans import feature_reports, model_reports
