@@ -16,10 +16,8 @@ from churnkit.functions.ordering import running_total
 
 def _stack(agg_row: DataFrame, rows: list[list[Column]], names: list[str]) -> DataFrame:
     """Turn a one-row aggregate into len(rows) rows of len(names) columns."""
-    width = len(names)
     args = [F.lit(len(rows))] + [c for row in rows for c in row]
-    return agg_row.select(F.stack(*args).alias(*names)) if width > 1 else \
-        agg_row.select(F.stack(*args).alias(names[0]))
+    return agg_row.select(F.stack(*args).alias(*names))
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:

@@ -43,13 +43,13 @@ def input_bins(model: TermModel) -> list[tuple[str, Column]]:
         if c in ranges:
             lo, hi = ranges[c]
             width = (hi - lo) / DRIFT_BINS if hi is not None and lo is not None and hi > lo else None
-            # A missing or empty range puts every value in bin 0.
             if width is None:
-                label = F.lit("0")
+                # A missing or empty range puts every value in bin 0.
+                idx = F.lit(0)
             else:
                 idx = F.least(F.greatest(F.floor((col.cast("double") - F.lit(lo)) / F.lit(width)), F.lit(0)),
                               F.lit(DRIFT_BINS - 1))
-                label = F.when(F.isnan(col.cast("double")), F.lit("nan")).otherwise(idx.cast("string"))
+            label = F.when(F.isnan(col.cast("double")), F.lit("nan")).otherwise(idx.cast("string"))
         else:
             label = col
         out.append((c, F.when(col.isNull(), F.lit("null")).otherwise(label)))
