@@ -120,3 +120,23 @@ def test_score_job_exports_one_headerless_file(spark, scratch):
         ids = [int(line) for line in fh.read().split()]
     want = scoring.flagged_ids(scoring.score(holders, terms), "CLIENTNUM").collect()
     assert sorted(ids) == sorted(r.CLIENTNUM for r in want)
+
+
+def test_saved_model_table_reloads_with_identical_scores(spark):
+    out = feed_reports.model_save_load(spark, data("sf0.001"))
+    assert out.count() > 0
+    assert out.filter(~F.col("unchanged")).count() == 0
+
+
+def test_flagged_ids_export_is_one_headerless_file(spark, scratch):
+    folder = data("sf0.001")
+    out = os.path.join(scratch, "flagged")
+    ids = feed_reports.score_flagged_ids(spark, folder, out_path=out,
+                                         quarantine_path=os.path.join(scratch, "quarantine"))
+    parts = glob.glob(os.path.join(out, "part-*"))
+    assert len(parts) == 1
+    with open(parts[0]) as fh:
+        first = fh.readline().strip()
+    assert first.isdigit()
+    assert ids.count() == feed_reports.score_requests_scored(spark, folder).filter("prediction = 1.0").count()
+    assert spark.read.parquet(os.path.join(scratch, "quarantine")).count() > 0
