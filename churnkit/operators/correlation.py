@@ -85,6 +85,6 @@ def pruned_columns(cols: list[str], pairs: DataFrame, threshold: float = 0.6,
     return pruned_from_rows(cols, pairs.collect(), threshold, absolute)
 
 
-def kept_columns_table(spark, kept: list[str]) -> DataFrame:
-    """(column_name, position) of kept columns; position counts kept columns in table order."""
-    return spark.createDataFrame([(c, i) for i, c in enumerate(kept)], "column_name string, position int")
+def kept_columns_table(spark, kept: list[str], all_columns: list[str]) -> DataFrame:
+    """(column_name, position) of kept columns; position is the index in ``all_columns``."""
+    return spark.createDataFrame([(c, all_columns.index(c)) for c in kept], "column_name string, position int")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnkit.config import DEFAULT_COLUMNS as COLS
 from churnkit.operators import correlation, features, sampling
 from churnkit.operators.profiling import class_sizes
-from churnkit.plans.snapshot_reports import categorical_inputs, numeric_inputs, prepared
+from churnkit.plans.snapshot_reports import categorical_inputs, holders, numeric_inputs, prepared
 
 
 @dataclass
@@ -107,11 +107,12 @@ def _pruned(spark: SparkSession, folder: str, absolute: bool) -> DataFrame:
     pairs = pairwise_correlation(spark, folder)
     numeric = numeric_inputs(prepared(spark, folder))
     kept = correlation.pruned_columns(numeric, pairs, 0.6, absolute)
-    return correlation.kept_columns_table(spark, kept)
+    return correlation.kept_columns_table(spark, kept, holders(spark, folder).columns)
 
 
 def prune_correlated(spark: SparkSession, folder: str) -> DataFrame:
-    """Numeric columns kept after dropping the later-named column of each correlated pair."""
+    """Numeric columns kept after dropping the later-named column of each correlated pair,
+    with their 0-based position among the snapshot's columns."""
     return _pruned(spark, folder, absolute=False)
 
 
