@@ -21,6 +21,9 @@ from churnkit.operators.scoring import TermModel
 from churnkit.plans.feed_reports import requests, saved_model
 from churnkit.session import fresh_dir
 
+# Batch-id lists up to this size are broadcast; one entry per delivered batch.
+BROADCAST_BATCH_LIMIT = 100_000
+
 SCORES_SCHEMA = ("request_id bigint, CLIENTNUM bigint, scorable boolean, margin double, "
                  "probability double, prediction double, batch_id string")
 
@@ -46,13 +49,17 @@ def score_new_batches(spark: SparkSession, feed_rows: DataFrame, model: TermMode
     done = committed_batches(spark, out_path)
     batches = feed_rows.select("batch_id").distinct()
     if done:
-        # One row per delivered batch: bounded by deliveries, not rows.
         done_df = spark.createDataFrame([(b,) for b in done], "batch_id string")
-        batches = batches.join(F.broadcast(done_df), "batch_id", "left_anti")
+        if len(done) <= BROADCAST_BATCH_LIMIT:
+            done_df = F.broadcast(done_df)
+        batches = batches.join(done_df, "batch_id", "left_anti")
     new_ids = [r["batch_id"] for r in batches.collect()]
     if not new_ids:
         return []
-    fresh = feed_rows.join(F.broadcast(batches), "batch_id", "left_semi")
+    new_df = spark.createDataFrame([(b,) for b in new_ids], "batch_id string")
+    if len(new_ids) <= BROADCAST_BATCH_LIMIT:
+        new_df = F.broadcast(new_df)
+    fresh = feed_rows.join(new_df, "batch_id", "left_semi")
     scored = scoring.score(feed.dedupe_requests(fresh), model, keep_unscorable=True)
     out = scored.select("request_id", "CLIENTNUM", "scorable", "margin", "probability", "prediction", "batch_id")
     (out.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
