@@ -48,6 +48,7 @@ class FeatureFit:
     layout: features.FeatureLayout
     vectors: DataFrame
     _scores: DataFrame | None = None
+    _selected: list[int] | None = None
 
     @property
     def scores(self) -> DataFrame:
@@ -58,7 +59,9 @@ class FeatureFit:
 
     @property
     def selected(self) -> list[int]:
-        return features.selected_slot_ids(self.scores)
+        if self._selected is None:
+            self._selected = features.selected_slot_ids(self.scores)
+        return self._selected
 
     def selected_slots(self) -> list[features.Slot]:
         return [self.layout.slots[i] for i in self.selected]
@@ -69,7 +72,7 @@ class FeatureFit:
 
 
 def local_copy(df: DataFrame) -> DataFrame:
-    """A model-sized result held as a local relation, independent of cached inputs."""
+    """A model-sized result held as a local relation, so later use does not recompute its inputs."""
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
@@ -94,8 +97,7 @@ def snapshot_features(spark: SparkSession, folder: str) -> FeatureFit:
 def pairwise_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson r of every numeric column pair over the oversampled rows (nulls read as 0)."""
     rows = snapshot_training_rows(spark, folder)
-    out = local_copy(correlation.pairwise_correlation(rows.balanced, rows.numeric))
-    return out
+    return local_copy(correlation.pairwise_correlation(rows.balanced, rows.numeric))
 
 
 def correlated_pairs(spark: SparkSession, folder: str) -> DataFrame:

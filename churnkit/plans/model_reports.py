@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from churnkit.config import DEFAULT_COLUMNS as COLS
 from churnkit.operators import evaluation, features, pipeline, sampling, training
 from churnkit.operators.training import Candidate
-from churnkit.plans.feature_reports import FeatureFit, fit_features, snapshot_features, training_rows
+from churnkit.plans.feature_reports import (FeatureFit, TrainingRows, fit_features, snapshot_features,
+                                           training_rows)
 from churnkit.plans.snapshot_reports import prepared
 from churnkit.session import fresh_dir, persist, reliable_checkpoint
 from churnkit.sources.tables import read_table
@@ -178,12 +179,23 @@ class HoldoutResult:
 
 
 def holdout_run(spark: SparkSession, prepared_rows: DataFrame, grid: list[Candidate],
-                salt: str = HOLDOUT_SALT) -> HoldoutResult:
-    """Split customers first; balance, fit features, tune and fit on the training side only."""
+                salt: str = HOLDOUT_SALT, balance_first: bool = False) -> HoldoutResult:
+    """Split customers first; balance, fit features, tune and fit on the training side only.
+
+    With ``balance_first`` the whole table is oversampled before the split and
+    the held-out side keeps its copies, so class balance is the same on both
+    sides; the split still keeps every copy of a customer on one side.
+    """
     side = sampling.split_side(COLS.id_col, 0.7, salt)
-    train_prepared = prepared_rows.filter(side == "train")
-    test_prepared = prepared_rows.filter(side == "test")
-    fit = fit_features(training_rows(train_prepared))
+    if balance_first:
+        whole = training_rows(prepared_rows)
+        train_rows = TrainingRows(whole.prepared.filter(side == "train"), whole.balanced.filter(side == "train"),
+                                  whole.numeric, whole.categorical, whole.k)
+        test_prepared = whole.balanced.filter(side == "test")
+    else:
+        train_rows = training_rows(prepared_rows.filter(side == "train"))
+        test_prepared = prepared_rows.filter(side == "test")
+    fit = fit_features(train_rows)
     best, auc = search_grid(training_table(fit), grid).best
     model = fit_staged_model(fit, best)
     usable_test = features.usable_rows(test_prepared, fit.kept, fit.layout.categorical)

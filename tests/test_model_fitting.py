@@ -110,3 +110,15 @@ def test_training_summary_auc_is_exact(spark):
     assert summary.auc == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-9)
     acc = np.mean([(r.margin > 0) == (r.target == 1) for r in scored])
     assert summary.accuracy == pytest.approx(acc)
+
+
+@pytest.mark.parametrize("balance_first", [False, True])
+def test_holdout_keeps_test_customers_out_of_training(spark, balance_first):
+    folder = data("sf0.001")
+    grid = training.read_grid(spark.read.parquet(f"{folder}/grid_candidates.parquet"))[:3]
+    prepared = feature_reports.prepared(spark, folder, carry_id=True)
+    result = model_reports.holdout_run(spark, prepared, grid, balance_first=balance_first)
+    test_ids = {r.CLIENTNUM for r in result.test_scored.select("CLIENTNUM").collect()}
+    train_ids = {r.CLIENTNUM for r in result.fit.usable.select("CLIENTNUM").collect()}
+    assert test_ids and train_ids and not test_ids & train_ids
+    assert result.candidate in grid
