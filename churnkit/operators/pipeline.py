@@ -65,8 +65,10 @@ def churn_pipeline(numeric: list[str], categorical: list[str], candidate: Candid
     return Pipeline(stages=stages)
 
 
-def save_pipeline(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_pipeline(model: PipelineModel, path: str, overwrite: bool = False) -> None:
+    """Save a fitted pipeline; fails if ``path`` exists unless ``overwrite``."""
+    writer = model.write()
+    (writer.overwrite() if overwrite else writer).save(path)
 
 
 def load_pipeline(path: str) -> PipelineModel:

@@ -20,5 +20,7 @@ def load_holder_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_csv_lines(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """Write records whose field count differs from their file's header to a quarantine table."""
-    path = quarantine_path or fresh_dir(spark, "csv-quarantine")
-    return write_table(csv_lines.bad_field_counts(export_lines(spark, folder)), path)
+    bad = csv_lines.bad_field_counts(export_lines(spark, folder))
+    if quarantine_path is None:
+        return write_table(bad, fresh_dir(spark, "csv-quarantine"), overwrite=True)
+    return write_table(bad, quarantine_path)

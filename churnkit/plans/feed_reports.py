@@ -46,17 +46,19 @@ def request_problems(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_scoring_input(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """Write every unscorable request value to a quarantine table and return it."""
-    path = quarantine_path or fresh_dir(spark, "request-quarantine")
-    return write_table(request_problems(spark, folder), path)
+    if quarantine_path is None:
+        return write_table(request_problems(spark, folder), fresh_dir(spark, "request-quarantine"), overwrite=True)
+    return write_table(request_problems(spark, folder), quarantine_path)
 
 
 def score_flagged_ids(spark: SparkSession, folder: str, out_path: str | None = None,
                       quarantine_path: str | None = None) -> DataFrame:
     """The scoring job: quarantine unscorable rows, export flagged ids as one headerless CSV."""
-    out = out_path or fresh_dir(spark, "flagged-ids")
+    own_folder = out_path is None
+    out = fresh_dir(spark, "flagged-ids") if own_folder else out_path
     validate_scoring_input(spark, folder, quarantine_path)
     scored = scoring.score(requests(spark, folder), saved_model(spark, folder))
-    csv_sink(scoring.flagged_ids(scored, COLS.id_col), out, files=1)
+    csv_sink(scoring.flagged_ids(scored, COLS.id_col), out, files=1, overwrite=own_folder)
     return spark.read.schema(f"{COLS.id_col} bigint").csv(out)
 
 
@@ -114,9 +116,13 @@ def model_save_load(spark: SparkSession, folder: str, path: str | None = None) -
 
     One row per request row: both margins and predictions and whether they agree.
     """
-    target = path or fresh_dir(spark, "saved-model")
     terms = read_table(spark, folder, "model_terms")
-    write_table(terms, target)
+    if path is None:
+        target = fresh_dir(spark, "saved-model")
+        write_table(terms, target, overwrite=True)
+    else:
+        target = path
+        write_table(terms, target)
     before, after = TermModel.from_table(terms), TermModel.from_table(spark.read.parquet(target))
     feed_rows = requests(spark, folder)
     ok = before.scorable(feed_rows.schema)

@@ -5,8 +5,10 @@ already committed (file-system metadata only, one name per batch), scores only
 the rows of other batches and writes them with dynamic partition overwrite:
 each batch folder is committed by one rename, so a run stopped midway leaves
 complete batches or none, and the next run re-scores exactly the missing ones.
-Rows are rebalanced by batch before the write, so each batch lands in a few
-files of reasonable size while AQE still splits an oversized batch.
+Dynamic overwrite replaces only the partitions being written, which do not
+exist yet, so nothing already committed is touched.  Rows are rebalanced by
+batch before the write, so each batch lands in a few files of reasonable size
+while AQE still splits an oversized batch.
 """
 
 from __future__ import annotations

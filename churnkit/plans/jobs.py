@@ -24,12 +24,15 @@ from churnkit.operators.prepare import drop_columns, prepare_training_rows, colu
 
 
 def train_job(spark: SparkSession, holders: DataFrame, grid: DataFrame, out_dir: str) -> DataFrame:
-    """Train, evaluate and save; returns one row per written artifact (name, path, rows)."""
+    """Train, evaluate and save below ``out_dir``; returns one row per written artifact (name, path, rows).
+
+    ``out_dir`` must not hold an earlier run's artifacts: existing outputs are an error, never deleted.
+    """
     written: list[tuple[str, str, int]] = []
 
     def save(name: str, df: DataFrame) -> None:
         path = f"{out_dir}/reports/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         written.append((name, path, spark.read.parquet(path).count()))
 
     trimmed = drop_columns(holders, [COLS.id_col], COLS.trailing)
@@ -60,7 +63,7 @@ def train_job(spark: SparkSession, holders: DataFrame, grid: DataFrame, out_dir:
     pipeline.save_pipeline(result.model, model_path)
     written.append(("model", model_path, len(result.model.stages)))
     terms_path = f"{out_dir}/model_terms"
-    pipeline.pipeline_terms(spark, pipeline.load_pipeline(model_path)).write.mode("overwrite").parquet(terms_path)
+    pipeline.pipeline_terms(spark, pipeline.load_pipeline(model_path)).write.parquet(terms_path)
     written.append(("model_terms", terms_path, spark.read.parquet(terms_path).count()))
     return spark.createDataFrame(written, "artifact string, path string, rows bigint")
 
@@ -79,6 +82,7 @@ def score_job(spark: SparkSession, model_path: str, input_path: str, output_path
 
     The stock stages raise on null or unseen inputs, so one bad row stops the
     job; ``feed_reports.score_flagged_ids`` quarantines such rows instead.
+    ``output_path`` must not exist yet.
     """
     model = pipeline.load_pipeline(model_path)
     data = csv_scan(spark, input_path, schema)

@@ -165,7 +165,7 @@ def staged_model_fit(spark: SparkSession, folder: str) -> DataFrame:
     best, _ = search_grid(training_table(fit), grid).best
     model = fit_staged_model(fit, best)
     path = fresh_dir(spark, "staged-model")
-    pipeline.save_pipeline(model, path)
+    pipeline.save_pipeline(model, path, overwrite=True)
     return pipeline.pipeline_terms(spark, pipeline.load_pipeline(path))
 
 

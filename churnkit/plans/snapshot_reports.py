@@ -48,9 +48,14 @@ def binary_label(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_training_table(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Write the prepared training rows as a Parquet table (overwriting) and return it."""
-    path = out_path or fresh_dir(spark, "training-table")
-    return write_table(prepared(spark, folder), path)
+    """Write the prepared training rows as a Parquet table and return it.
+
+    Without ``out_path`` the table goes to a new folder of this run, written in
+    overwrite mode; an ``out_path`` that already exists is an error, never deleted.
+    """
+    if out_path is None:
+        return write_table(prepared(spark, folder), fresh_dir(spark, "training-table"), overwrite=True)
+    return write_table(prepared(spark, folder), out_path)
 
 
 def class_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,4 +68,4 @@ def stream_quarantine_requests(spark: SparkSession, folder: str, run_dir: str |
 def stream_batch_report(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Stream the feed and keep the per-batch scoring report table current."""
     run_dir = run_dir or fresh_dir(spark, "stream-report")
-    return spark.read.parquet(run_batch_report(spark, folder, run_dir))
+    return fs.latest_report(spark, run_batch_report(spark, folder, run_dir))

@@ -53,7 +53,7 @@ def reliable_checkpoint(df: DataFrame, name: str = "checkpoint") -> DataFrame:
     again to write.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -14,12 +14,16 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.option("inferSchema", "true").csv(path)
 
 
-def csv_sink(df: DataFrame, path: str, files: int | None = 1, header: bool = False) -> None:
-    """Overwrite ``path`` with CSV part files, no header by default.
+def csv_sink(df: DataFrame, path: str, files: int | None = 1, header: bool = False,
+             overwrite: bool = False) -> None:
+    """Write CSV part files to ``path``, no header by default.
 
     ``files=1`` gives the single export file downstream tools expect: the
     upstream work stays parallel and only the final write is one task.  Pass
     ``files=None`` to keep the upstream partitioning for very large exports.
+    Fails if ``path`` exists, unless ``overwrite`` (for folders the caller
+    created itself).
     """
     out = df.repartition(files) if files else df
-    out.write.mode("overwrite").option("header", str(header).lower()).csv(path)
+    mode = "overwrite" if overwrite else "errorifexists"
+    out.write.mode(mode).option("header", str(header).lower()).csv(path)

@@ -14,9 +14,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite ``path`` with ``df`` as Parquet and return the written table, read back."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                overwrite: bool = False) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` and return the written table, read back.
+
+    Fails if ``path`` exists, unless ``overwrite``; callers overwrite only
+    folders they created themselves in the same run.
+    """
+    writer = df.write.mode("overwrite" if overwrite else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

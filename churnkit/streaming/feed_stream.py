@@ -6,9 +6,11 @@ checkpoint folder, so a stopped job restarts where it left off:
 
 * flagged requests and quarantined values go to Parquet file sinks, which
   commit each micro-batch exactly once;
-* the per-batch report is a streaming aggregation in complete mode whose
-  result (one row per delivered batch, small) overwrites the report table in
-  ``foreachBatch``, an idempotent write when a micro-batch is replayed.
+* the per-batch report is a streaming aggregation in complete mode; each
+  micro-batch writes its whole result (one row per delivered batch, small) to
+  a new version folder, and readers take the newest complete version.  A
+  replayed micro-batch writes another copy of the same version; nothing is
+  ever deleted.
 
 Resent copies of a request are identical rows.  They are dropped by a
 watermarked de-duplication on (request_id, received_at): state is kept only
@@ -19,6 +21,7 @@ arrival order files may land.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,12 +97,15 @@ def append_to_table(rows: DataFrame, paths: StreamPaths, available_now: bool = T
     return writer.start()
 
 
+VERSION_PREFIX = "version="
+
+
 def keep_report_updated(rows: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    """Rewrite the report table with the complete aggregation after every micro-batch."""
-    target = paths.output
+    """Write the complete aggregation after every micro-batch as a new report version."""
+    root = paths.output
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.parquet(f"{root}/{VERSION_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     writer = (rows.writeStream.outputMode("complete")
               .option("checkpointLocation", paths.checkpoint).foreachBatch(write))
@@ -107,6 +113,20 @@ def keep_report_updated(rows: DataFrame, paths: StreamPaths, available_now: bool
     return writer.start()
 
 
+def latest_report(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete report version below ``root`` (marked by ``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = sorted((s.getPath() for s in fs.listStatus(base)
+                       if s.isDirectory() and s.getPath().getName().startswith(VERSION_PREFIX)),
+                      key=lambda p: p.getName(), reverse=True)
+    for path in versions:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            return spark.read.parquet(path.toString())
+    raise FileNotFoundError(f"no complete report version below {root}")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Process everything available, then stop (raises if the query failed)."""
     query.awaitTermination()

@@ -48,7 +48,7 @@ def test_stream_restart_gives_the_batch_result(spark, scratch):
     assert got.count() == expected.count() == got.select("request_id").distinct().count()
     assert got.select("request_id").subtract(expected).count() == 0
     want = {tuple(r) for r in feed_reports.batch_scoring_report(spark, folder).collect()}
-    assert {tuple(r) for r in spark.read.parquet(report.output).collect()} == want
+    assert {tuple(r) for r in fs.latest_report(spark, report.output).collect()} == want
 
 
 def test_incremental_scoring_resumes_without_gaps_or_repeats(spark, scratch):
