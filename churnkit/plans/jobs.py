@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.config import DEFAULT_COLUMNS as COLS
-from churnkit.operators import correlation, evaluation, pipeline, profiling, scoring, training
+from churnkit.operators import correlation, evaluation, profiling, scoring, staged_model, training
 from churnkit.plans.model_reports import holdout_run
 from churnkit.session import fresh_dir
 from churnkit.sources.csv_files import csv_scan, csv_sink
@@ -60,10 +60,10 @@ def train_job(spark: SparkSession, holders: DataFrame, grid: DataFrame, out_dir:
     save("holdout_evaluation", evaluation_row)
 
     model_path = f"{out_dir}/model"
-    pipeline.save_pipeline(result.model, model_path)
+    staged_model.save_pipeline(result.model, model_path)
     written.append(("model", model_path, len(result.model.stages)))
     terms_path = f"{out_dir}/model_terms"
-    pipeline.pipeline_terms(spark, pipeline.load_pipeline(model_path)).write.parquet(terms_path)
+    staged_model.pipeline_terms(spark, staged_model.load_pipeline(model_path)).write.parquet(terms_path)
     written.append(("model_terms", terms_path, spark.read.parquet(terms_path).count()))
     return spark.createDataFrame(written, "artifact string, path string, rows bigint")
 
@@ -84,7 +84,7 @@ def score_job(spark: SparkSession, model_path: str, input_path: str, output_path
     job; ``feed_reports.score_flagged_ids`` quarantines such rows instead.
     ``output_path`` must not exist yet.
     """
-    model = pipeline.load_pipeline(model_path)
+    model = staged_model.load_pipeline(model_path)
     data = csv_scan(spark, input_path, schema)
     flagged = scoring.flagged_ids(model.transform(data), COLS.id_col)
     csv_sink(flagged, output_path, files=files)

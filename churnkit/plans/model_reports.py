@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.config import DEFAULT_COLUMNS as COLS
-from churnkit.operators import evaluation, features, pipeline, sampling, training
+from churnkit.operators import evaluation, features, sampling, staged_model, training
 from churnkit.operators.training import Candidate
 from churnkit.plans.feature_reports import (FeatureFit, TrainingRows, fit_features, snapshot_features,
                                            training_rows)
@@ -154,7 +154,7 @@ def best_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_staged_model(fit: FeatureFit, candidate: Candidate):
     """Fit the six stock stages on the usable training rows."""
-    stages = pipeline.churn_pipeline(fit.kept, fit.layout.categorical, candidate, COLS.label_col)
+    stages = staged_model.churn_pipeline(fit.kept, fit.layout.categorical, candidate, COLS.label_col)
     return stages.fit(fit.usable)
 
 
@@ -165,8 +165,8 @@ def staged_model_fit(spark: SparkSession, folder: str) -> DataFrame:
     best, _ = search_grid(training_table(fit), grid).best
     model = fit_staged_model(fit, best)
     path = fresh_dir(spark, "staged-model")
-    pipeline.save_pipeline(model, path, overwrite=True)
-    return pipeline.pipeline_terms(spark, pipeline.load_pipeline(path))
+    staged_model.save_pipeline(model, path, overwrite=True)
+    return staged_model.pipeline_terms(spark, staged_model.load_pipeline(path))
 
 
 @dataclass

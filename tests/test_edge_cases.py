@@ -209,14 +209,14 @@ def test_chi_square_bins_group_close_values(spark):
 
 
 def test_pipeline_rejects_unknown_invalid_mode():
-    from churnkit.operators.pipeline import churn_pipeline
+    from churnkit.operators.staged_model import churn_pipeline
     from churnkit.operators.training import Candidate
     with pytest.raises(ValueError):
         churn_pipeline(["x"], ["g"], Candidate(1, 0.1, True, 0.0), handle_invalid="keep")
 
 
 def test_skip_mode_drops_unscorable_rows(spark):
-    from churnkit.operators.pipeline import churn_pipeline
+    from churnkit.operators.staged_model import churn_pipeline
     from churnkit.operators.training import Candidate
     train = spark.createDataFrame([(float(i), "a" if i % 2 else "b", i % 2) for i in range(20)],
                                   "x double, g string, target int")
