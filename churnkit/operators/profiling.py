@@ -140,12 +140,23 @@ def rate_by_category(df: DataFrame, cols: list[str], label: str = "target") -> D
     return agg.withColumn("churn_rate", F.col("churned") / F.col("rows"))
 
 
+# Up to this many repeated ids are broadcast to pick out their rows.
+REPEATED_IDS_BROADCAST_LIMIT = 5_000_000
+
+
 def duplicate_ids(df: DataFrame, id_col: str) -> DataFrame:
     """Ids on more than one row, with their row count and distinct versions (nulls equal).
 
-    Two grouping passes: whole rows first (map-side combined, so a hot id is
-    split across tasks), then ids.
+    Only the id column is shuffled to find repeated ids.  When their counted
+    number is small enough to broadcast, the rows of those ids are picked out
+    map-side and only they are grouped by whole row; otherwise every row is.
+    Both groupings combine map-side, so a hot id is split across tasks.
     """
+    repeated = (df.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).select(id_col))
+    if repeated.count() <= REPEATED_IDS_BROADCAST_LIMIT:
+        ids = F.broadcast(repeated.withColumnRenamed(id_col, "_id"))
+        df = df.join(ids, df[id_col].eqNullSafe(ids["_id"]), "left_semi")
     versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_id = versions.groupBy(id_col).agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"))
     return per_id.filter(F.col("rows") > 1)

@@ -73,8 +73,15 @@ class TermModel:
 
     # Expressions ---------------------------------------------------------
 
+    def require_inputs(self, schema: T.StructType) -> None:
+        """Fail clearly when the table lacks a column the model reads."""
+        missing = [c for c in self.feature_columns if c not in schema.fieldNames()]
+        if missing:
+            raise ValueError(f"the table lacks model inputs: {', '.join(missing)}")
+
     def problem_exprs(self, schema: T.StructType) -> list[tuple[str, Column, Column]]:
         """(column, problem, offending value as text) per input column; problem is null when fine."""
+        self.require_inputs(schema)
         out = []
         cats = set(self.categorical_columns)
         for c in self.feature_columns:

@@ -223,3 +223,10 @@ def test_skip_mode_drops_unscorable_rows(spark):
     model = churn_pipeline(["x"], ["g"], Candidate(1, 0.1, True, 0.0), handle_invalid="skip").fit(train)
     new = spark.createDataFrame([(1.0, "a"), (None, "a"), (2.0, "zzz")], "x double, g string")
     assert model.transform(new).count() == 1
+
+
+def test_scoring_names_missing_model_inputs(spark):
+    model = _model_table(spark, 2.0)
+    df = spark.createDataFrame([(1, 1.0)], "id int, x double")
+    with pytest.raises(ValueError, match="lacks model inputs: g"):
+        scoring.score(df, model)
