@@ -62,7 +62,7 @@ class LanguageModel:
         out = np.zeros((len(texts), len(self.languages)))
         grams, counts = trigrams(texts)
         used = np.flatnonzero(counts)
-        if not len(used):
+        if not len(used) or not self.languages:
             return out
         counts = counts[used]
         cuts = run_starts(counts, PIECE_GRAMS)

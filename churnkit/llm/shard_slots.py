@@ -50,8 +50,9 @@ def rebalanced_map(current: DataFrame, sizes: list[tuple[int, int, int]], shards
     """The next version of a slot map for new sizes or another number of shards, moving few slots.
 
     Slots of shards that no longer exist, and slots new to the map, go to the
-    emptiest shards.  Then the fullest shard hands the largest slot that fits to
-    the emptiest one until all are within ``tolerance`` of the mean or no move helps.
+    emptiest shards.  Then shards above the mean hand their largest slots to the
+    emptiest shard, without crossing the mean, until all are within ``tolerance`` of
+    it or no slot fits.  So a new shard takes slots and the others take none.
     """
     old = {r["slot"]: (r["version"], r["shard"]) for r in current.select("version", "slot", "shard").collect()}
     version = max((v for v, _ in old.values()), default=0) + 1
@@ -66,13 +67,13 @@ def rebalanced_map(current: DataFrame, sizes: list[tuple[int, int, int]], shards
         held[low][slot] = size
         loads[low] += size
     mean = sum(loads) / shards
-    while max(loads) > mean * (1 + tolerance) or min(loads) < mean * (1 - tolerance):
-        high, low = loads.index(max(loads)), loads.index(min(loads))
-        gap = loads[high] - loads[low]
-        fitting = [(size, slot) for slot, size in held[high].items() if 0 < size <= gap / 2]
-        if not fitting:
+    while min(loads) < mean * (1 - tolerance) or max(loads) > mean * (1 + tolerance):
+        low = loads.index(min(loads))
+        fitting = ((size, slot, high) for high, slots in enumerate(held) for slot, size in slots.items()
+                   if 0 < size <= min(loads[high] - mean, mean - loads[low]))
+        size, slot, high = max(fitting, default=(0, 0, 0))
+        if not size:
             break
-        size, slot = max(fitting)
         held[low][slot] = held[high].pop(slot)
         loads[high], loads[low] = loads[high] - size, loads[low] + size
     where = {slot: shard for shard, slots in enumerate(held) for slot in slots}

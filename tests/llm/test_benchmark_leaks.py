@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -10,7 +11,7 @@ from tests.llm.rows import no_documents, odd_documents, sentence
 
 
 def shingles(text: str | None) -> set[str]:
-    words = [w for w in (text or "").lower().replace("\x0b", " ").replace("\x0c", " ").split() if w]
+    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     return {" ".join(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
