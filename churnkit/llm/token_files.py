@@ -23,11 +23,12 @@ from churnkit.llm.text import split_words, text_slices
 
 END_ID = 1
 ROW_GROUP = 1000
+MAX_KNOWN = 400_000
 _PLAIN = r"^([A-Za-z]+)([.,]?)$"
 
 
 class TextEncoder:
-    """Encodes whole texts with a ``tokenizers`` file, each distinct word of a batch once.
+    """Encodes whole texts with a ``tokenizers`` file and remembers up to ``MAX_KNOWN`` distinct words.
 
     That needs a tokenizer which never joins characters across white space; with
     any other, texts are encoded one by one.  Words of ASCII letters, with a full
@@ -39,6 +40,7 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[str, list[int]] = {}
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = (self._pieces("Ab c\n1") == self._pieces("Ab") + self._pieces("c") + self._pieces("1")
                         and not any(re.search(r"\s", t) for t in added))
@@ -54,24 +56,32 @@ class TextEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _word_ids(self, words: pa.Array) -> list[list[int]]:
-        if not self.plain:
-            return self._encode(words.to_pylist())
-        out: list[list[int]] = [[]] * len(words)
-        plain = np.asarray(pc.match_substring_regex(words, _PLAIN))
-        other = np.flatnonzero(~plain)
-        for i, ids in zip(other.tolist(), self._encode(words.take(pa.array(other)).to_pylist())):
-            out[i] = ids
-        model, known = self.tokenizer.model, {}
-        for i, word in zip(np.flatnonzero(plain).tolist(), pc.ascii_lower(words.filter(pa.array(plain))).to_pylist()):
-            for piece in (word[:-1], word[-1]) if word[-1] in ".," else (word,):
-                if piece not in known:
-                    known[piece] = [t.id for t in model.tokenize(piece)]
-                out[i] = out[i] + known[piece]
+        """Ids of distinct words; those met before come from memory."""
+        if len(self.known) > MAX_KNOWN:
+            self.known.clear()
+        known, out = self.known, words.to_pylist()
+        if self.plain:
+            model = self.tokenizer.model
+            plain = np.asarray(pc.match_substring_regex(words, _PLAIN))
+            lowered = pc.ascii_lower(words.filter(pa.array(plain))).to_pylist()
+            for i, word in zip(np.flatnonzero(plain).tolist(), lowered):
+                stem, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
+                for piece in (stem, mark) if mark else (stem,):
+                    if piece not in known:
+                        known[piece] = [t.id for t in model.tokenize(piece)]
+                out[i] = known[stem] + known[mark] if mark else known[stem]
+            rest = np.flatnonzero(~plain).tolist()
+        else:
+            rest = range(len(out))
+        new = [out[i] for i in rest if out[i] not in known]
+        known.update(zip(new, self._encode(new)))
+        for i in rest:
+            out[i] = known[out[i]]
         return out
 
     def encode(self, texts: pa.Array, end_id: int = END_ID) -> pa.Array:
         """Ids of every text and ``end_id`` behind them; a null text has only the end."""
-        parts = [self._slice(texts.slice(low, high - low), end_id) for low, high in text_slices(texts, 32 << 20)]
+        parts = [self._slice(texts.slice(low, high - low), end_id) for low, high in text_slices(texts, 8 << 20)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     def _slice(self, texts: pa.Array, end_id: int) -> pa.Array:
