@@ -27,7 +27,7 @@ from churnkit.session import reliable_checkpoint
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
-_PIECE = 1 << 18
+_PIECE = 1 << 16
 
 
 def _bit_votes(hashes: np.ndarray, first: int, edges: np.ndarray, votes: np.ndarray) -> None:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 16 << 20):
+def text_slices(texts: pa.Array, max_bytes: int = 4 << 20):
     """Cut a column into runs of texts of about ``max_bytes``, a longer text being a run of its own."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
     runs = (np.cumsum(sizes) - sizes) // max_bytes
