@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnkit.session import reliable_checkpoint
+
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SEED = 20260101
@@ -57,7 +59,7 @@ def copies(doc_id: Column, rate: Column, seed: int = SEED) -> Column:
 
 def mix_sizes(sizes: DataFrame, seed: int = SEED) -> DataFrame:
     """What the mix takes of each document of (doc_id, source, size): source_size, target, copies and taken words."""
-    rates = source_rates(sizes).withColumnRenamed("source", "of_source")
+    rates = reliable_checkpoint(source_rates(sizes), "rates").withColumnRenamed("source", "of_source")
     return (sizes.join(rates, F.col("source").eqNullSafe(F.col("of_source")))
             .withColumn("copies", copies(F.col("doc_id"), F.col("rate"), seed))
             .withColumn("taken", F.col("copies") * F.col("size")).drop("of_source"))
@@ -69,7 +71,8 @@ def mix_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
     Runs agree, whatever the partitioning.  Null texts count as empty, null is a
     source like any other, and rows that repeat an id are taken equally often.
     """
-    rates = source_rates(docs.select("source", word_count(F.col("text")).alias("size")))
+    # Written first, so that Spark knows how small the table is and need not shuffle the documents by source.
+    rates = reliable_checkpoint(source_rates(docs.select("source", word_count(F.col("text")).alias("size"))), "rates")
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     taken = rows.join(rates.select(F.col("source").alias("of_source"), "rate"),
                       F.col("row.source").eqNullSafe(F.col("of_source")))
