@@ -40,7 +40,7 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = (self._pieces("Ab c\n1") == self._pieces("Ab") + self._pieces("c") + self._pieces("1")
                         and not any(re.search(r"\s", t) for t in added))
@@ -52,10 +52,10 @@ class TextEncoder:
         text = t.normalizer.normalize_str(text) if t.normalizer else text
         return [p for p, _ in t.pre_tokenizer.pre_tokenize_str(text)] if t.pre_tokenizer else [text]
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[tuple[int, ...]]:
+        return [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _word_ids(self, words: pa.Array) -> list[list[int]]:
+    def _word_ids(self, words: pa.Array) -> list[tuple[int, ...]]:
         """Ids of distinct words; those met before come from memory."""
         if len(self.known) > MAX_KNOWN:
             self.known.clear()
@@ -68,7 +68,7 @@ class TextEncoder:
                 stem, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
                 for piece in (stem, mark) if mark else (stem,):
                     if piece not in known:
-                        known[piece] = [t.id for t in model.tokenize(piece)]
+                        known[piece] = tuple(t.id for t in model.tokenize(piece))
                 out[i] = known[stem] + known[mark] if mark else known[stem]
             rest = np.flatnonzero(~plain).tolist()
         else:
@@ -86,10 +86,10 @@ class TextEncoder:
 
     def _slice(self, texts: pa.Array, end_id: int) -> pa.Array:
         if not self.by_word:
-            return pa.array([ids + [end_id] for ids in self._encode(pc.fill_null(texts, "").to_pylist())], pa.list_(pa.int32()))
+            return pa.array([(*ids, end_id) for ids in self._encode(pc.fill_null(texts, "").to_pylist())], pa.list_(pa.int32()))
         words, starts = split_words(texts)
         coded = words.dictionary_encode()
-        table = [*self._word_ids(coded.dictionary), [end_id]]
+        table = [*self._word_ids(coded.dictionary), (end_id,)]
         sizes = np.fromiter(map(len, table), np.int64, len(table))
         ids = np.fromiter(chain.from_iterable(table), np.int32, sizes.sum())
         codes = np.insert(coded.indices.to_numpy(zero_copy_only=False), starts[1:], len(table) - 1)
