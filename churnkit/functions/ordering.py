@@ -4,7 +4,8 @@ A window ``partitionBy(group).orderBy(key)`` puts every row of a group in a
 single task.  Here the rows are range-partitioned on (group, key) instead, so
 one group may span many tasks; each task computes local running sums and the
 per-task totals (one row per task and group, a proven small table) supply the
-offsets that are added back with a broadcast join.
+offsets that are added back with a broadcast join.  The ranges are written once,
+so that totals and rows agree on them whatever the optimizer reuses.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnkit.session import reliable_checkpoint
+
 
 def running_total(df: DataFrame, group_cols: list[str], order_col: str, weight_col: str,
                   out_col: str, num_partitions: int | None = None) -> DataFrame:
@@ -21,8 +24,8 @@ def running_total(df: DataFrame, group_cols: list[str], order_col: str, weight_c
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *group_cols, order_col)
-              .withColumn("_part", F.spark_partition_id()))
+    ranged = reliable_checkpoint(df.repartitionByRange(n, *group_cols, order_col)
+                                 .withColumn("_part", F.spark_partition_id()), "ranges")
     local_w = (Window.partitionBy("_part", *group_cols).orderBy(order_col)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_local", F.sum(weight_col).over(local_w))

@@ -2,18 +2,17 @@
 
 Spark has no built-in chi-square distribution function, and the statistic is
 only needed once per feature slot, so the p-value is computed on the per-slot
-table (one row per slot) after the aggregation.  The arithmetic follows MLlib's test:
-p = 1 - CDF, where the CDF is the regularized lower incomplete gamma function
-P(dof/2, stat/2), evaluated by its power series below a + 1 and as 1 - Q with
-Q from a continued fraction above.  Very strong evidence therefore gives
-exactly 0, and such slots tie (broken by slot order by the caller).
+table (one row per slot) after the aggregation.  The upper tail is the regularized
+incomplete gamma function Q(dof/2, stat/2): below a + 1 one minus the power series
+of P, above it the continued fraction of Q itself, so that small p-values keep
+their precision until they underflow.
 """
 
 from __future__ import annotations
 
 import math
 
-_EPS = 1e-15
+_EPS = 2e-15
 _TINY = 1e-300
 _MAX_ITER = 10_000_000
 
@@ -25,14 +24,12 @@ def _log_prefactor(a: float, x: float) -> float:
 def _lower_series(a: float, x: float) -> float:
     term = 1.0 / a
     total = term
-    n = 0
-    while n < _MAX_ITER:
-        n += 1
+    for n in range(1, _MAX_ITER):
         term *= x / (a + n)
         total += term
         if abs(term) <= _EPS * abs(total):
-            break
-    return math.exp(_log_prefactor(a, x)) * total
+            return math.exp(_log_prefactor(a, x)) * total
+    raise ArithmeticError(f"the series of P({a}, {x}) did not converge")
 
 
 def _upper_fraction(a: float, x: float) -> float:
@@ -40,9 +37,7 @@ def _upper_fraction(a: float, x: float) -> float:
     c = 1.0 / _TINY
     d = 1.0 / b if b != 0 else 1.0 / _TINY
     h = d
-    i = 0
-    while i < _MAX_ITER:
-        i += 1
+    for i in range(1, _MAX_ITER):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b
@@ -53,24 +48,15 @@ def _upper_fraction(a: float, x: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) <= _EPS:
-            break
-    return math.exp(_log_prefactor(a, x)) * h
-
-
-def regularized_lower_gamma(a: float, x: float) -> float:
-    """P(a, x) for a > 0, x >= 0."""
-    if x <= 0:
-        return 0.0
-    if x >= a + 1.0:
-        return 1.0 - _upper_fraction(a, x)
-    return min(1.0, _lower_series(a, x))
+            return math.exp(_log_prefactor(a, x)) * h
+    raise ArithmeticError(f"the fraction of Q({a}, {x}) did not converge")
 
 
 def chi2_upper_tail(statistic: float | None, dof: float | None) -> float | None:
-    """1 - CDF of a chi-square distribution with ``dof`` degrees of freedom; 1 when dof is 0."""
+    """Upper tail of a chi-square distribution with ``dof`` degrees of freedom; 1 when dof is 0."""
     if statistic is None or dof is None or math.isnan(statistic):
         return None
-    if dof <= 0:
+    if dof <= 0 or statistic <= 0:
         return 1.0
-    cdf = regularized_lower_gamma(dof / 2.0, statistic / 2.0)
-    return max(0.0, 1.0 - cdf)
+    a, x = dof / 2.0, statistic / 2.0
+    return _upper_fraction(a, x) if x >= a + 1.0 else max(0.0, 1.0 - _lower_series(a, x))

@@ -1,8 +1,7 @@
 """Pearson correlation of numeric columns and correlation-based pruning.
 
-All column pairs are measured in one aggregation (sample covariances and
-standard deviations with Spark's numerically stable merges), instead of one
-job per pair.  A null reads as 0, and a constant column gives a null r rather
+All column pairs are measured together in two passes (means, then sums of
+centred products), instead of one job per pair.  A null reads as 0, and a constant column gives a null r rather
 than a division error.
 """
 
@@ -63,7 +62,7 @@ def correlated_pairs(pairs: DataFrame, threshold: float = 0.6, absolute: bool =
     The input has one row per column pair, so the ranking window is small.
     """
     strength = F.abs(F.col("r")) if absolute else F.col("r")
-    hits = pairs.filter(strength > F.lit(threshold))
+    hits = pairs.filter((strength > F.lit(threshold)) & ~F.isnan(strength))
     order = [strength.desc(), F.col("col_a"), F.col("col_b")]
     return hits.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 

@@ -9,7 +9,10 @@ score bins otherwise.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,20 +45,39 @@ def class_totals(scored: DataFrame, label: str = "target") -> tuple[int, int]:
     return int(row["p"]), int(row["n"])
 
 
+def binned_area_under_roc(scored: DataFrame, score_col: str, label: str, num_bins: int) -> float:
+    """ROC AUC with scores in about ``num_bins`` bins of equal size; scores of one bin count as ties.
+
+    The edges are approximate quantiles, so nothing is sorted, and one count per bin reaches the driver.
+    """
+    data = scored.select(F.col(score_col).cast("double").alias("_score"), F.col(label).alias("_label"))
+    shares = [i / num_bins for i in range(1, num_bins)]
+    edges = data.agg(F.percentile_approx("_score", shares, 10 * num_bins)).first()[0]
+    bins = Bucketizer(splits=[-math.inf, *sorted(set(edges)), math.inf], inputCol="_score", outputCol="_bin")
+    counts = (bins.transform(data).groupBy("_bin").agg(F.count_if(F.col("_label") == 1), F.count_if(F.col("_label") == 0))
+              .collect())
+    below, pairs = 0, 0.0
+    for _, positives, negatives in sorted(counts):
+        pairs += positives * (below + negatives / 2)
+        below += negatives
+    return pairs / (sum(c[1] for c in counts) * below)
+
+
 def area_under_roc(scored: DataFrame, score_col: str = "margin", label: str = "target",
                    num_bins: int = 0, class_counts: tuple[int, int] | None = None) -> float | None:
     """ROC AUC of ``score_col`` against the 0/1 label (ties count half); None with one class.
 
-    ``num_bins=0`` is exact; a positive value down-samples the curve to about
-    that many points.  Pass ``class_counts`` (positives, negatives) when known
+    ``num_bins=0`` is exact; a positive value counts scores in about that many bins.  Pass ``class_counts`` (positives, negatives) when known
     to skip counting them again.
     """
     positives, negatives = class_counts if class_counts is not None else class_totals(scored, label)
     if positives == 0 or negatives == 0:
         return None
+    if num_bins:
+        return binned_area_under_roc(scored, score_col, label, num_bins)
     data = scored.select(F.col(score_col).cast("double").alias("_score"), F.col(label).cast("double").alias("_label"))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="_score", labelCol="_label",
-                                              metricName="areaUnderROC", numBins=num_bins)
+                                              metricName="areaUnderROC", numBins=0)
     return float(evaluator.evaluate(data))
 
 

@@ -125,11 +125,38 @@ def distinct_values(df: DataFrame, cols: list[str], approx: bool = False, rsd: f
     """Distinct non-null values per column, exact or HyperLogLog++, with the total row count."""
     if approx:
         aggs = [F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}") for i, c in enumerate(cols)]
-    else:
-        aggs = [F.count_distinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(cols)]
-    agg = df.agg(F.count(F.lit(1)).alias("_rows"), *aggs)
-    rows = [[F.lit(c), F.col(f"_d{i}").cast("bigint"), F.col("_rows")] for i, c in enumerate(cols)]
-    return _stack(agg, rows, ["column_name", "distinct_values", "rows"])
+        rows = [[F.lit(c), F.col(f"_d{i}").cast("bigint"), F.col("_rows")] for i, c in enumerate(cols)]
+        return _stack(df.agg(F.count(F.lit(1)).alias("_rows"), *aggs), rows, ["column_name", "distinct_values", "rows"])
+    # One narrow row per value, counted map-side; adding 0 makes -0.0 and 0.0 one value.
+    fractions = {c for c, t in df.dtypes if t in ("double", "float")}
+    plain = df.select(*[(F.col(c) + F.lit(0.0)).alias(c) if c in fractions else F.col(c) for c in cols])
+    counts = long_values(plain, cols, "string").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    found = counts.groupBy("column_name").agg(F.count("value").alias("distinct_values"), F.sum("_n").alias("rows"))
+    # An empty table has no values to count, but still a row per column.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    zero = F.lit(0).cast("bigint")
+    return names.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("distinct_values", zero).alias("distinct_values"), F.coalesce("rows", zero).alias("rows"))
+
+
+def column_auc(df: DataFrame, cols: list[str], label: str = "target") -> DataFrame:
+    """(column_name, filled_rows, auc) per numeric column: the share of pairs of a positive and a negative
+    row in which the positive one has the higher value, equal values counting half.
+
+    Nulls and NaN are left out; without pairs auc is null.  Values are counted once per
+    distinct value, and a distributed running total counts the negatives below each.
+    """
+    values = long_values(df, cols, by=[label]).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    counts = values.groupBy("column_name", "value").agg(
+        F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives"))
+    upto = running_total(counts, ["column_name"], "value", "negatives", "upto")
+    won = F.col("positives") * (F.col("upto") - F.col("negatives") / 2)
+    found = upto.groupBy("column_name").agg(
+        F.sum(F.col("positives") + F.col("negatives")).alias("filled_rows"),
+        F.try_divide(F.sum(won), F.sum("positives").cast("double") * F.sum("negatives")).alias("auc"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("filled_rows", F.lit(0).cast("bigint")).alias("filled_rows"), "auc")
 
 
 def rate_by_category(df: DataFrame, cols: list[str], label: str = "target") -> DataFrame:
@@ -140,26 +167,16 @@ def rate_by_category(df: DataFrame, cols: list[str], label: str = "target") -> D
     return agg.withColumn("churn_rate", F.col("churned") / F.col("rows"))
 
 
-# Up to this many repeated ids are broadcast to pick out their rows.
-REPEATED_IDS_BROADCAST_LIMIT = 5_000_000
-
-
 def duplicate_ids(df: DataFrame, id_col: str) -> DataFrame:
     """Ids on more than one row, with their row count and distinct versions (nulls equal).
 
-    Only the id column is shuffled to find repeated ids.  When their counted
-    number is small enough to broadcast, the rows of those ids are picked out
-    map-side and only they are grouped by whole row; otherwise every row is.
-    Both groupings combine map-side, so a hot id is split across tasks.
+    Repeated ids are found from the id column alone, and only their rows are
+    grouped whole.  Both groupings combine map-side, so a hot id is split across tasks.
     """
-    repeated = (df.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") > 1).select(id_col))
-    if repeated.count() <= REPEATED_IDS_BROADCAST_LIMIT:
-        ids = F.broadcast(repeated.withColumnRenamed(id_col, "_id"))
-        df = df.join(ids, df[id_col].eqNullSafe(ids["_id"]), "left_semi")
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_id = versions.groupBy(id_col).agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"))
-    return per_id.filter(F.col("rows") > 1)
+    ids = (df.groupBy(F.col(id_col).alias("_id")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1))
+    repeated = df.join(ids, df[id_col].eqNullSafe(ids["_id"]), "left_semi")
+    versions = repeated.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return versions.groupBy(id_col).agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"))
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:

@@ -60,7 +60,7 @@ def churn_pipeline(numeric: list[str], categorical: list[str], candidate: Candid
         ChiSquareSlotSelector("scaledFeatures", "selectedFeatures", label, k, chi_square_bins),
         LogisticRegression(featuresCol="selectedFeatures", labelCol=label, regParam=candidate.reg_param,
                            elasticNetParam=candidate.elastic_net_param, fitIntercept=candidate.fit_intercept,
-                           maxIter=candidate.max_iter, tol=1e-10, standardization=True, family="binomial"),
+                           maxIter=candidate.max_iter, tol=1e-8, standardization=True, family="binomial"),
     ]
     return Pipeline(stages=stages)
 

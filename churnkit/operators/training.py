@@ -44,7 +44,7 @@ def with_vector(df: DataFrame, exprs: list[Column], out: str = "features") -> Da
 
 
 def estimator(c: Candidate, features: str = "features", label: str = "target",
-              tol: float = 1e-10) -> LogisticRegression:
+              tol: float = 1e-8) -> LogisticRegression:
     return LogisticRegression(featuresCol=features, labelCol=label, regParam=c.reg_param,
                               elasticNetParam=c.elastic_net_param, fitIntercept=c.fit_intercept,
                               maxIter=c.max_iter, tol=tol, standardization=True, family="binomial")
@@ -55,7 +55,7 @@ def fit(df: DataFrame, c: Candidate, features: str = "features", label: str = "t
 
 
 def fit_many(df: DataFrame, candidates: list[Candidate], features: str = "features", label: str = "target",
-             parallelism: int = 8) -> list[LogisticRegressionModel]:
+             parallelism: int = 2) -> list[LogisticRegressionModel]:
     """Fit every candidate; up to ``parallelism`` fits share the cluster at once."""
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(lambda c: fit(df, c, features, label), candidates))

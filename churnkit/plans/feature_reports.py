@@ -126,8 +126,9 @@ def prune_correlated_absolute(spark: SparkSession, folder: str) -> DataFrame:
 def string_index(spark: SparkSession, folder: str) -> DataFrame:
     """Category vocabularies ranked by frequency on the usable oversampled rows."""
     fit = snapshot_features(spark, folder)
-    out = local_copy(features.string_index(fit.usable, fit.rows.categorical))
-    return out
+    rows = [(c, v, n, i) for c in fit.rows.categorical
+            for i, (v, n) in enumerate(zip(fit.layout.vocab[c], fit.layout.counts[c]))]
+    return spark.createDataFrame(rows, "column_name string, value string, count bigint, index int")
 
 
 def one_hot_layout(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,9 +23,6 @@ from churnkit.operators.scoring import TermModel
 from churnkit.plans.feed_reports import requests, saved_model
 from churnkit.session import fresh_dir
 
-# Batch-id lists up to this size are broadcast; one entry per delivered batch.
-BROADCAST_BATCH_LIMIT = 100_000
-
 SCORES_SCHEMA = ("request_id bigint, CLIENTNUM bigint, scorable boolean, margin double, "
                  "probability double, prediction double, batch_id string")
 
@@ -52,15 +49,11 @@ def score_new_batches(spark: SparkSession, feed_rows: DataFrame, model: TermMode
     batches = feed_rows.select("batch_id").distinct()
     if done:
         done_df = spark.createDataFrame([(b,) for b in done], "batch_id string")
-        if len(done) <= BROADCAST_BATCH_LIMIT:
-            done_df = F.broadcast(done_df)
         batches = batches.join(done_df, "batch_id", "left_anti")
     new_ids = [r["batch_id"] for r in batches.collect()]
     if not new_ids:
         return []
     new_df = spark.createDataFrame([(b,) for b in new_ids], "batch_id string")
-    if len(new_ids) <= BROADCAST_BATCH_LIMIT:
-        new_df = F.broadcast(new_df)
     fresh = feed_rows.join(new_df, "batch_id", "left_semi")
     scored = scoring.score(feed.dedupe_requests(fresh), model, keep_unscorable=True)
     out = scored.select("request_id", "CLIENTNUM", "scorable", "margin", "probability", "prediction", "batch_id")
@@ -70,9 +63,8 @@ def score_new_batches(spark: SparkSession, feed_rows: DataFrame, model: TermMode
 
 
 def score_feed_incremental(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Score every new batch once into the scores table; a second run finds nothing to do."""
+    """Score every batch not yet in the scores table; a run with the same ``out_path`` only adds new batches."""
     out = out_path or fresh_dir(spark, "feed-scores")
     model, feed_rows = saved_model(spark, folder), requests(spark, folder)
     score_new_batches(spark, feed_rows, model, out)
-    score_new_batches(spark, feed_rows, model, out)
     return read_scores(spark, out)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from churnkit.config import DEFAULT_COLUMNS as COLS
 from churnkit.operators import correlation, evaluation, profiling, scoring, staged_model, training
+from churnkit.operators.scoring import TermModel
 from churnkit.plans.model_reports import holdout_run
 from churnkit.session import fresh_dir
 from churnkit.sources.csv_files import csv_scan, csv_sink
@@ -77,14 +78,18 @@ def train_churn_model(spark: SparkSession, folder: str, out_dir: str | None = No
 
 
 def score_job(spark: SparkSession, model_path: str, input_path: str, output_path: str,
-              schema=None, files: int | None = 1) -> None:
+              schema=None, files: int | None = 1, quarantine_path: str | None = None) -> str:
     """Score a CSV file with a saved pipeline and export the flagged ids, no header.
 
-    The stock stages raise on null or unseen inputs, so one bad row stops the
-    job; ``feed_reports.score_flagged_ids`` quarantines such rows instead.
-    ``output_path`` must not exist yet.
+    Rows that the saved stages cannot encode (a null, NaN or unseen value) are not
+    scored; each such value is written to a quarantine table, whose path is returned.
+    Neither output path may exist yet.
     """
     model = staged_model.load_pipeline(model_path)
+    terms = TermModel.from_table(staged_model.pipeline_terms(spark, model))
     data = csv_scan(spark, input_path, schema)
-    flagged = scoring.flagged_ids(model.transform(data), COLS.id_col)
-    csv_sink(flagged, output_path, files=files)
+    quarantine = quarantine_path or fresh_dir(spark, "csv-quarantine")
+    scoring.scoring_problems(data, terms, [COLS.id_col]).write.parquet(quarantine)
+    usable = data.filter(terms.scorable(data.schema))
+    csv_sink(scoring.flagged_ids(model.transform(usable), COLS.id_col), output_path, files=files)
+    return quarantine

@@ -109,14 +109,13 @@ class GridResult:
 
 
 def search_grid(table: DataFrame, grid: list[Candidate], train_ratio: float = 0.7,
-                salt: str = TUNING_SALT, parallelism: int = 8) -> GridResult:
+                salt: str = TUNING_SALT, parallelism: int = 2) -> GridResult:
     """Validation AUC of every candidate on an id-keyed split (copies of an id stay together).
 
     Each candidate is fitted and scored in its own driver thread, so several
     fits and evaluations share the cluster at once.
     """
     train, valid = sampling.train_test_split(table, COLS.id_col, train_ratio, salt)
-    train, valid = persist(train), persist(valid)
     counts = evaluation.class_totals(valid, COLS.label_col)
 
     def run(c: Candidate) -> float | None:
@@ -125,8 +124,6 @@ def search_grid(table: DataFrame, grid: list[Candidate], train_ratio: float = 0.
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         aucs = list(pool.map(run, grid))
-    train.unpersist()
-    valid.unpersist()
     return GridResult(grid, aucs)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from churnkit.config import DEFAULT_COLUMNS as COLS
 from churnkit.operators.scoring import TermModel
 from churnkit.plans.feed_reports import holder_scores, requests, saved_model
+from churnkit.session import reliable_checkpoint
 from churnkit.sources.tables import read_table
 
 BANDS = 10
@@ -63,14 +64,15 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     model = saved_model(spark, folder)
     bins = input_bins(model)
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), b.alias("bin")) for c, b in bins])
-    reference = (read_table(spark, folder, "holders").select(F.inline(pairs))
-                 .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("ref_n")))
+    # The bin counts are small and used several times below: each table is read once for them.
+    reference = reliable_checkpoint(read_table(spark, folder, "holders").select(F.inline(pairs))
+                                    .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("ref_n")), "bins")
     # Calendar month in UTC, whatever the session time zone.
     session_tz = spark.conf.get("spark.sql.session.timeZone")
     utc_wall_clock = F.convert_timezone(F.lit(session_tz), F.lit("UTC"), F.col("received_at").cast("timestamp_ntz"))
     month = F.date_format(utc_wall_clock, "yyyy-MM").alias("month")
-    current = (requests(spark, folder).select(month, F.inline(pairs))
-               .groupBy("month", "column_name", "bin").agg(F.count(F.lit(1)).alias("cur_n")))
+    current = reliable_checkpoint(requests(spark, folder).select(month, F.inline(pairs))
+                                  .groupBy("month", "column_name", "bin").agg(F.count(F.lit(1)).alias("cur_n")), "bins")
     ref_total = reference.groupBy("column_name").agg(F.sum("ref_n").alias("ref_total"))
     cur_total = current.groupBy("month", "column_name").agg(F.sum("cur_n").alias("cur_total"))
     # Every (month, column) pairs with the snapshot's bins and its own: both sides are

@@ -164,3 +164,20 @@ def approx_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_client_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Ids on several snapshot rows, with row and distinct-version counts."""
     return profiling.duplicate_ids(holders(spark, folder), COLS.id_col)
+
+
+def latest_holder_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One whole row per customer: the one exported last.
+
+    Each task first keeps its own latest row per customer, so repeated exports are not all shuffled.
+    """
+    exports = read_table(spark, folder, "holder_exports")
+    latest = exports.groupBy(COLS.id_col).agg(F.max_by(F.struct(*exports.columns), "exported_at").alias("row"))
+    return latest.select("row.*")
+
+
+def single_column_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each numeric column ranks churned above other customers on its own, to find columns that leak the outcome."""
+    labelled = prepare.binary_label(holders(spark, folder), COLS)
+    numeric = [c for c, t in holders(spark, folder).dtypes if c != COLS.id_col and t in ("int", "bigint", "double")]
+    return profiling.column_auc(labelled, numeric, COLS.label_col)

@@ -10,29 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnkit.plans.feed_reports import saved_model
 from churnkit.session import fresh_dir
-from churnkit.sources.tables import read_table
+from churnkit.sources.tables import read_table, table_path
 from churnkit.streaming import feed_stream as fs
 
-FEED_FILE = "score_requests.parquet"
-FLAGGED_SCHEMA = "request_id bigint, CLIENTNUM bigint, batch_id string, received_at timestamp, margin double"
-QUARANTINE_SCHEMA = "request_id bigint, column_name string, problem string, value string, CLIENTNUM bigint"
+FLAGGED = "request_id bigint, CLIENTNUM bigint, batch_id string, received_at timestamp, margin double"
+QUARANTINE = "request_id bigint, column_name string, problem string, value string, CLIENTNUM bigint"
 
 
 def _feed(spark: SparkSession, folder: str, files_per_trigger: int | None) -> DataFrame:
     schema = read_table(spark, folder, "score_requests").schema
-    return fs.read_feed(spark, folder, schema, FEED_FILE, files_per_trigger)
+    return fs.read_feed(spark, table_path(folder, "score_requests"), schema, files_per_trigger)
 
 
 def start_quarantine(spark: SparkSession, folder: str, run_dir: str, files_per_trigger: int | None = None):
     paths = fs.StreamPaths(f"{run_dir}/checkpoint-quarantine", f"{run_dir}/quarantine")
     rows = fs.quarantine_stream(_feed(spark, folder, files_per_trigger), saved_model(spark, folder))
-    return fs.append_to_table(rows, paths), paths.output
+    return fs.append_to_table(rows, paths, ["request_id", "column_name"]), paths.output
 
 
 def start_flagged(spark: SparkSession, folder: str, run_dir: str, files_per_trigger: int | None = None):
     paths = fs.StreamPaths(f"{run_dir}/checkpoint-flagged", f"{run_dir}/flagged")
     rows = fs.flagged_stream(_feed(spark, folder, files_per_trigger), saved_model(spark, folder))
-    return fs.append_to_table(rows, paths), paths.output
+    return fs.append_to_table(rows, paths, ["request_id"]), paths.output
 
 
 def run_quarantine(spark: SparkSession, folder: str, run_dir: str, files_per_trigger: int | None = None) -> str:
@@ -56,13 +55,14 @@ def stream_score_flagged_ids(spark: SparkSession, folder: str, run_dir: str | No
     flagged, output = start_flagged(spark, folder, run_dir)
     fs.run_to_end(flagged)
     fs.run_to_end(quarantine)
-    return spark.read.schema(FLAGGED_SCHEMA).parquet(output)
+    return spark.read.schema(f"{FLAGGED}, arrival_date date").parquet(output).drop("arrival_date")
 
 
 def stream_quarantine_requests(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Stream the feed and append every unscorable request value to a quarantine table."""
     run_dir = run_dir or fresh_dir(spark, "stream-quarantine")
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(run_quarantine(spark, folder, run_dir))
+    output = run_quarantine(spark, folder, run_dir)
+    return spark.read.schema(f"{QUARANTINE}, arrival_date date").parquet(output).drop("arrival_date")
 
 
 def stream_batch_report(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:

@@ -16,10 +16,11 @@ import csv
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Inferred types, narrowest first.
 _NUMERIC_TYPES = ("int", "bigint", "double")
+# Codes such as 1D or NaN would cast to double, but are text.
+_PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def field_count(line: Column) -> Column:
@@ -63,20 +64,22 @@ def shared_header(lines: DataFrame) -> list[str]:
 def parse_records(lines: DataFrame, names: list[str]) -> DataFrame:
     """Well-formed records split into string columns (empty field -> null, quotes removed)."""
     recs = records_with_counts(lines).filter(F.col("fields") == F.col("expected"))
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    parsed = recs.select(F.from_csv(F.col("line"), schema.simpleString(), {"mode": "PERMISSIVE"}).alias("_r"))
-    return parsed.select("_r.*")
+    schema = ", ".join(f"_c{i} string" for i in range(len(names)))
+    parsed = recs.select(F.from_csv(F.col("line"), schema, {"mode": "PERMISSIVE", "escape": '"'}).alias("_r"))
+    return parsed.select("_r.*").toDF(*names)
 
 
 def infer_types(records: DataFrame) -> dict[str, str]:
     """Narrowest of int, bigint, double, string that parses every non-null field; one pass."""
     aggs = []
-    for i, c in enumerate(records.columns):
-        x = F.col(c)
+    by_place = records.toDF(*[f"_c{i}" for i in range(len(records.columns))])
+    for i in range(len(records.columns)):
+        x = F.col(f"_c{i}")
         aggs.append(F.count(x).alias(f"_n{i}"))
+        number = F.when(F.trim(x).rlike(_PLAIN_NUMBER), x)
         for t in _NUMERIC_TYPES:
-            aggs.append(F.count(F.expr(f"try_cast(`{c}` AS {t})")).alias(f"_{t}{i}"))
-    row = records.agg(*aggs).first()
+            aggs.append(F.count(number.try_cast(t)).alias(f"_{t}{i}"))
+    row = by_place.agg(*aggs).first()
     types = {}
     for i, c in enumerate(records.columns):
         n = row[f"_n{i}"]
@@ -95,5 +98,5 @@ def load_csv_lines(lines: DataFrame) -> DataFrame:
     names = shared_header(lines)
     records = parse_records(lines, names)
     types = infer_types(records)
-    return records.select([F.expr(f"try_cast(`{c}` AS {types[c]})").alias(c) if types[c] != "string"
-                           else F.col(c) for c in names])
+    by_place = records.toDF(*[f"_c{i}" for i in range(len(names))])
+    return by_place.select([F.col(f"_c{i}").try_cast(types[c]).alias(c) for i, c in enumerate(names)])

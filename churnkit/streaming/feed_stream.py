@@ -1,22 +1,18 @@
 """Scoring, quarantine and batch reporting on the request feed as a stream.
 
-The feed lands as Parquet files in a folder and is read with the file stream
-source in arrival (received_at) order.  Every job keeps its progress in a
-checkpoint folder, so a stopped job restarts where it left off:
-
-* flagged requests and quarantined values go to Parquet file sinks, which
-  commit each micro-batch exactly once;
-* the per-batch report is a streaming aggregation in complete mode; each
-  micro-batch writes its whole result (one row per delivered batch, small) to
-  a new version folder, and readers take the newest complete version.  A
-  replayed micro-batch writes another copy of the same version; nothing is
-  ever deleted.
-
-Resent copies of a request are identical rows.  They are dropped by a
-watermarked de-duplication on (request_id, received_at): state is kept only
-for the watermark delay, and a copy arriving later than that is discarded as
-late data, which is exactly "adds nothing".  The delay bounds how far out of
-arrival order files may land.
+The feed is a folder of Parquet files, or a single file, read with the file stream
+source.  Every job keeps its progress in a checkpoint folder, so a stopped job
+restarts where it left off.
+
+Resent copies of a request are identical rows, so a copy has the arrival date of
+its original.  Output tables are partitioned by that date, and each micro-batch
+only appends rows whose key the partitions of its own dates do not hold yet.  That
+needs no streaming state and no watermark: files may land in any order, however
+late, and a micro-batch that is replayed after a crash adds just what was missing.
+
+The per-batch report is a small table of totals by date and batch.  Each
+micro-batch counts its dates again from the stored requests and writes the whole
+table as a new version; readers take the newest complete one.  Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -24,14 +20,16 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from churnkit.config import DEFAULT_COLUMNS as COLS
 from churnkit.operators import scoring
 from churnkit.operators.scoring import TermModel
+from churnkit.session import persist
 
-WATERMARK = "2 days"
+ARRIVAL = "arrival_date"
 
 
 @dataclass(frozen=True)
@@ -42,89 +40,118 @@ class StreamPaths:
     output: str
 
 
-def read_feed(spark: SparkSession, source_dir: str, schema, file_glob: str | None = None,
-              files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder as a stream (oldest files first)."""
+def _file_status(spark: SparkSession, path: str):
+    """What the file system says about ``path``; None if nothing is there."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(target) if fs.exists(target) else None
+
+
+def read_feed(spark: SparkSession, source: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table as a stream of its files; ``source`` is a folder or a single file."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    status = _file_status(spark, source)
+    if status is not None and status.isFile():
+        source, name = source.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir)
-
+    return reader.parquet(source)
 
-def _deduped(stream: DataFrame, keys: list[str], watermark: str) -> DataFrame:
-    return stream.withWatermark("received_at", watermark).dropDuplicates([*keys, "received_at"])
 
-
-def flagged_stream(stream: DataFrame, model: TermModel, watermark: str = WATERMARK) -> DataFrame:
-    """One row per request predicted to churn: request_id, id, batch, arrival and margin."""
+def flagged_stream(stream: DataFrame, model: TermModel) -> DataFrame:
+    """Requests predicted to churn: request_id, id, batch, arrival and margin."""
     scored = scoring.score(stream, model).filter(F.col("prediction") == F.lit(1.0))
-    rows = scored.select("request_id", "CLIENTNUM", "batch_id", "received_at", "margin")
-    return _deduped(rows, ["request_id"], watermark)
+    return scored.select("request_id", COLS.id_col, "batch_id", "received_at", "margin")
 
 
-def quarantine_stream(stream: DataFrame, model: TermModel, watermark: str = WATERMARK) -> DataFrame:
+def quarantine_stream(stream: DataFrame, model: TermModel) -> DataFrame:
     """One row per request and failing input column."""
-    bad = scoring.scoring_problems(stream, model, ["request_id", "CLIENTNUM", "received_at"])
-    return _deduped(bad, ["request_id", "column_name"], watermark).select(
-        "request_id", "column_name", "problem", "value", "CLIENTNUM")
+    bad = scoring.scoring_problems(stream, model, ["request_id", COLS.id_col, "received_at"])
+    return bad.select("request_id", "column_name", "problem", "value", COLS.id_col, "received_at")
 
 
-def batch_report_stream(stream: DataFrame, model: TermModel, watermark: str = WATERMARK) -> DataFrame:
-    """Running per-batch totals of distinct, scorable and flagged requests and arrival range.
+def batch_report_stream(stream: DataFrame, model: TermModel) -> DataFrame:
+    """What the per-batch report needs of every request: whether it is scorable and flagged."""
+    scored = scoring.score(stream, model, keep_unscorable=True)
+    return scored.select("request_id", "batch_id", "received_at", F.col("scorable").cast("int").alias("scorable"),
+                         F.coalesce((F.col("prediction") == F.lit(1.0)).cast("int"), F.lit(0)).alias("flagged"))
 
-    Late rows count in the batch of their arrival; the aggregation itself has
-    no watermark, so no batch is ever closed early or dropped.
+
+def _append_new(batch: DataFrame, table: str, keys: list[str]) -> tuple[DataFrame, Column]:
+    """Append the rows of a micro-batch whose keys ``table`` lacks.
+
+    Returns the whole table afterwards and a filter for the arrival dates of the micro-batch.
     """
-    scored = scoring.score(stream, model, keep_unscorable=True)
-    rows = scored.select("request_id", "batch_id", "received_at",
-                         F.col("scorable").cast("int").alias("_ok"),
-                         F.coalesce((F.col("prediction") == F.lit(1.0)).cast("int"), F.lit(0)).alias("_flag"))
-    return _deduped(rows, ["request_id"], watermark).groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.sum("_ok").cast("bigint").alias("scorable"),
-        F.sum("_flag").cast("bigint").alias("flagged"),
-        F.min("received_at").alias("first_received"),
-        F.max("received_at").alias("last_received"))
+    dated = batch.withColumn(ARRIVAL, F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date")))
+    same_dates = F.col(ARRIVAL).isin([r[0] for r in dated.select(ARRIVAL).distinct().collect()])
+    spark, fresh = batch.sparkSession, dated.dropDuplicates(keys)
+
+    def stored() -> DataFrame:
+        return spark.read.schema(dated.schema).parquet(table)
 
+    if _file_status(spark, table) is not None:
+        fresh = fresh.join(stored().where(same_dates).select(*keys), keys, "left_anti").select(*dated.columns)
+    fresh.write.mode("append").partitionBy(ARRIVAL).parquet(table)
+    return stored(), same_dates
 
-def append_to_table(rows: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    """Append a stream to a Parquet table with exactly-once commits."""
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", paths.checkpoint).option("path", paths.output))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+
+def _start(rows: DataFrame, paths: StreamPaths, write, available_now: bool) -> StreamingQuery:
+    def write_cached(batch: DataFrame, batch_id: int) -> None:
+        batch = persist(batch)
+        write(batch, batch_id)
+        batch.unpersist()
+
+    writer = rows.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write_cached)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
+
+
+def append_to_table(rows: DataFrame, paths: StreamPaths, keys: list[str], available_now: bool = True) -> StreamingQuery:
+    """Keep a Parquet table with one row per key of all that the stream has brought."""
+    return _start(rows, paths, lambda batch, _: _append_new(batch, paths.output, keys), available_now)
 
 
 VERSION_PREFIX = "version="
 
 
 def keep_report_updated(rows: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    """Write the complete aggregation after every micro-batch as a new report version."""
+    """Write a new version of the per-batch report after every micro-batch."""
     root = paths.output
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{root}/{VERSION_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        requests, same_dates = _append_new(batch, f"{root}/requests", ["request_id"])
+        totals = requests.where(same_dates).groupBy(ARRIVAL, "batch_id").agg(
+            F.count(F.lit(1)).alias("requests"), F.sum("scorable").alias("scorable"), F.sum("flagged").alias("flagged"),
+            F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
+        previous = _newest_version(batch.sparkSession, root)
+        if previous is not None:
+            totals = totals.unionByName(previous.where(~same_dates))
+        totals.write.parquet(f"{root}/{VERSION_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
-    writer = (rows.writeStream.outputMode("complete")
-              .option("checkpointLocation", paths.checkpoint).foreachBatch(write))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return _start(rows, paths, write, available_now)
 
 
-def latest_report(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete report version below ``root`` (marked by ``_SUCCESS``)."""
+def _newest_version(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest complete version below ``root`` (marked by ``_SUCCESS``), if there is one."""
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(root)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     versions = sorted((s.getPath() for s in fs.listStatus(base)
                        if s.isDirectory() and s.getPath().getName().startswith(VERSION_PREFIX)),
                       key=lambda p: p.getName(), reverse=True)
-    for path in versions:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-            return spark.read.parquet(path.toString())
-    raise FileNotFoundError(f"no complete report version below {root}")
+    complete = (p for p in versions if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+    newest = next(complete, None)
+    return None if newest is None else spark.read.parquet(newest.toString())
+
+
+def latest_report(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct, scorable and flagged requests and the arrival range of every delivered batch."""
+    totals = _newest_version(spark, root)
+    if totals is None:
+        raise FileNotFoundError(f"no complete report version below {root}")
+    return totals.groupBy("batch_id").agg(
+        *[F.sum(c).alias(c) for c in ("requests", "scorable", "flagged")],
+        F.min("first_received").alias("first_received"), F.max("last_received").alias("last_received"))
 
 
 def run_to_end(query: StreamingQuery) -> None:

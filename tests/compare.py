@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ("holders", "score_requests", "holder_csv_lines", "grid_candidates", "model_terms")
+TABLES = ("holders", "score_requests", "holder_csv_lines", "grid_candidates", "model_terms", "holder_exports")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnkit.operators import scoring
 from churnkit.operators.scoring import TermModel
-from churnkit.plans import csv_reports, feed_reports, incremental, jobs
+from churnkit.plans import csv_reports, feed_reports, incremental, jobs, stream_reports
 from churnkit.sources import csv_lines
 from churnkit.streaming import feed_stream as fs
 from tests.conftest import data
@@ -33,13 +33,13 @@ def test_stream_restart_gives_the_batch_result(spark, scratch):
     schema = spark.read.parquet(os.path.join(folder, "score_requests.parquet")).schema
     paths = fs.StreamPaths(os.path.join(scratch, "ckpt"), os.path.join(scratch, "flagged"))
     report = fs.StreamPaths(os.path.join(scratch, "ckpt-report"), os.path.join(scratch, "report"))
-    for i in range(3):
+    for i in (2, 0, 1):  # the newest requests land first
         _land(feed_table, landing, cuts[i], cuts[i + 1], f"feed-{i}.parquet")
-        if i == 2:
+        if i == 1:
             # A resent copy of an early request arrives in a late file.
             _land(feed_table, landing, 0, 5, "feed-3-resent.parquet")
         stream = fs.read_feed(spark, landing, schema, files_per_trigger=1)
-        fs.run_to_end(fs.append_to_table(fs.flagged_stream(stream, model), paths))
+        fs.run_to_end(fs.append_to_table(fs.flagged_stream(stream, model), paths, ["request_id"]))
         stream = fs.read_feed(spark, landing, schema, files_per_trigger=1)
         fs.run_to_end(fs.keep_report_updated(fs.batch_report_stream(stream, model), report))
     got = spark.read.parquet(paths.output)
@@ -51,6 +51,19 @@ def test_stream_restart_gives_the_batch_result(spark, scratch):
     assert {tuple(r) for r in fs.latest_report(spark, report.output).collect()} == want
 
 
+def test_streams_read_a_table_of_part_files(spark, scratch):
+    folder = data("sf0.001")
+    for name in ("model_terms", "score_requests"):
+        spark.read.parquet(f"{folder}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    flagged = stream_reports.stream_score_flagged_ids(spark, scratch)
+    expected = feed_reports.score_requests_scored(spark, folder).filter("prediction = 1.0").select("request_id").distinct()
+    assert flagged.count() == expected.count() > 0
+    assert (stream_reports.stream_quarantine_requests(spark, scratch).count()
+            == feed_reports.request_problems(spark, folder).count() > 0)
+    want = {tuple(r) for r in feed_reports.batch_scoring_report(spark, folder).collect()}
+    assert {tuple(r) for r in stream_reports.stream_batch_report(spark, scratch).collect()} == want
+
+
 def test_incremental_scoring_resumes_without_gaps_or_repeats(spark, scratch):
     folder = data("sf0.001")
     feed = feed_reports.requests(spark, folder)
@@ -109,11 +122,12 @@ def test_score_job_exports_one_headerless_file(spark, scratch):
     artifacts = {r.artifact: r for r in jobs.train_churn_model(spark, folder, os.path.join(scratch, "m")).collect()}
     terms = TermModel.from_table(spark.read.parquet(artifacts["model_terms"].path))
     holders = spark.read.parquet(os.path.join(folder, "holders.parquet"))
-    clean = scoring.score(holders, terms).select(*holders.columns)
     csv_in = os.path.join(scratch, "in")
-    clean.write.option("header", "true").csv(csv_in)
+    holders.write.option("header", "true").csv(csv_in)
     out = os.path.join(scratch, "out")
-    jobs.score_job(spark, artifacts["model"].path, csv_in, out)
+    quarantine = jobs.score_job(spark, artifacts["model"].path, csv_in, out)
+    bad = scoring.scoring_problems(holders, terms, ["CLIENTNUM"])
+    assert spark.read.parquet(quarantine).count() == bad.count() > 0
     parts = glob.glob(os.path.join(out, "part-*"))
     assert len(parts) == 1
     with open(parts[0]) as fh:
@@ -140,3 +154,12 @@ def test_flagged_ids_export_is_one_headerless_file(spark, scratch):
     assert first.isdigit()
     assert ids.count() == feed_reports.score_requests_scored(spark, folder).filter("prediction = 1.0").count()
     assert spark.read.parquet(os.path.join(scratch, "quarantine")).count() > 0
+
+
+def test_csv_lines_with_backslashes_spaces_and_codes(spark):
+    # Made-up export lines.
+    lines = ["client id,code,note", '1,1D,"a\\"', '2,2F,"say ""hi"", twice"', "3,,x"]
+    table = spark.createDataFrame([("f", i + 1, x) for i, x in enumerate(lines)], "file_name string, line_no int, line string")
+    loaded = csv_lines.load_csv_lines(table)
+    assert loaded.dtypes == [("client id", "int"), ("code", "string"), ("note", "string")]
+    assert sorted(tuple(r) for r in loaded.collect()) == [(1, "1D", "a\\"), (2, "2F", 'say "hi", twice'), (3, None, "x")]
