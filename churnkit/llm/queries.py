@@ -103,7 +103,5 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the weighted mix of all sources takes of every document."""
-    docs = read_table(spark, folder, "documents")
-    sizes = reliable_checkpoint(
-        docs.select("doc_id", "source", source_mix.word_count(F.col("text")).alias("size")), "sizes")
+    sizes = source_mix.document_sizes(read_table(spark, folder, "documents"))
     return source_mix.mix_sizes(sizes).select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")

@@ -1,8 +1,8 @@
 """Mix documents of many sources to target weights by repeating or thinning them.
 
 Sizes are words.  A source's repetition rate is its target over its size; every
-document is taken floor(rate) times, and once more if a number drawn from its id
-falls below the rate's fraction.  Only SQL functions are used.
+document is taken floor(rate) times, and once more with the rate's fraction as
+probability, decided by a number drawn from its id.  Only SQL functions are used.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from churnkit.session import reliable_checkpoint
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SEED = 20260101
+STEPS = 4096
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -51,18 +52,55 @@ def source_rates(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repea
         .otherwise(F.lit(0.0)).alias("rate"))
 
 
-def copies(doc_id: Column, rate: Column, seed: int = SEED) -> Column:
-    """How often a document is taken: floor(rate), and once more with probability rate - floor(rate)."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 11) / F.lit(float(1 << 53))
-    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
+def _draw(doc_id: Column, seed: int) -> Column:
+    """A number from 0 to 1 that depends on id and seed only."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 11) / F.lit(float(1 << 53))
+
+
+def source_plan(sizes: DataFrame, seed: int = SEED) -> DataFrame:
+    """``source_rates`` of documents' (doc_id, source, size) and the draw below which a document gets its extra copy.
+
+    That threshold is the quantile of the source's draws, weighted by words, at the
+    rate's fraction.  So a document's chance is the fraction, and the copied words
+    miss the target by half a document at most, however uneven the sizes.  It is found
+    from sums over ``STEPS`` ranges of draws, then among the documents of one range.
+    """
+    rates = reliable_checkpoint(source_rates(sizes), "rates").withColumnRenamed("source", "of_source")
+    same_source = F.col("source").eqNullSafe(F.col("of_source"))
+    drawn = sizes.withColumn("draw", _draw(F.col("doc_id"), seed)).withColumn("step", F.floor(F.col("draw") * STEPS))
+    steps = drawn.groupBy("source", "step").agg(F.sum("size").alias("words"))
+    upto = F.sum("words").over(Window.partitionBy("source").orderBy("step"))
+    wanted = (F.col("rate") - F.floor("rate")) * F.col("source_size")
+    edges = (steps.withColumn("upto", upto).join(rates, same_source).withColumn("wanted", wanted)
+             .where((F.col("upto") >= F.col("wanted")) & (F.col("upto") - F.col("words") < F.col("wanted")))
+             .select("of_source", F.col("step").alias("edge"), "wanted", (F.col("upto") - F.col("words")).alias("before")))
+    near = drawn.join(reliable_checkpoint(edges, "edges"), same_source & (F.col("step") == F.col("edge")))
+    middle = F.sum("size").over(Window.partitionBy("source").orderBy("draw")) - F.col("size") / 2
+    out = F.when(F.col("before") + F.col("middle") >= F.col("wanted"), F.col("draw"))
+    thresholds = near.withColumn("middle", middle).groupBy("source").agg(
+        F.coalesce(F.min(out), (F.max("edge") + 1) / STEPS).alias("threshold"))
+    plan = rates.join(thresholds, same_source, "left").select(
+        F.col("of_source").alias("source"), "source_size", "target", "rate", F.coalesce("threshold", F.lit(0.0)).alias("threshold"))
+    # Written, so that Spark knows how small the table is and need not shuffle documents by source.
+    return reliable_checkpoint(plan, "mix-plan")
+
+
+def copies(doc_id: Column, seed: int = SEED) -> Column:
+    """How often a document is taken, given its source's ``rate`` and ``threshold``."""
+    return (F.floor("rate") + (_draw(doc_id, seed) < F.col("threshold")).cast("int")).cast("int")
 
 
 def mix_sizes(sizes: DataFrame, seed: int = SEED) -> DataFrame:
     """What the mix takes of each document of (doc_id, source, size): source_size, target, copies and taken words."""
-    rates = reliable_checkpoint(source_rates(sizes), "rates").withColumnRenamed("source", "of_source")
-    return (sizes.join(rates, F.col("source").eqNullSafe(F.col("of_source")))
-            .withColumn("copies", copies(F.col("doc_id"), F.col("rate"), seed))
-            .withColumn("taken", F.col("copies") * F.col("size")).drop("of_source"))
+    plan = source_plan(sizes, seed).withColumnRenamed("source", "of_source")
+    return (sizes.join(plan, F.col("source").eqNullSafe(F.col("of_source")))
+            .withColumn("copies", copies(F.col("doc_id"), seed))
+            .withColumn("taken", F.col("copies") * F.col("size")).drop("of_source", "threshold"))
+
+
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """(doc_id, source, size in words) of ``docs``, written once since the plan reads it several times."""
+    return reliable_checkpoint(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
 
 
 def mix_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
@@ -71,10 +109,8 @@ def mix_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
     Runs agree, whatever the partitioning.  Null texts count as empty, null is a
     source like any other, and rows that repeat an id are taken equally often.
     """
-    # Written first, so that Spark knows how small the table is and need not shuffle the documents by source.
-    rates = reliable_checkpoint(source_rates(docs.select("source", word_count(F.col("text")).alias("size"))), "rates")
+    plan = source_plan(document_sizes(docs), seed).select(F.col("source").alias("of_source"), "rate", "threshold")
     rows = docs.select(F.struct(*docs.columns).alias("row"))
-    taken = rows.join(rates.select(F.col("source").alias("of_source"), "rate"),
-                      F.col("row.source").eqNullSafe(F.col("of_source")))
-    repeated = taken.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies(F.col("row.doc_id"), F.col("rate"), seed))))
+    taken = rows.join(plan, F.col("row.source").eqNullSafe(F.col("of_source")))
+    repeated = taken.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies(F.col("row.doc_id"), seed))))
     return repeated.select("row.*")

@@ -44,8 +44,9 @@ def test_documents_are_taken_by_rate_and_runs_agree(spark):
     rows = mix_sizes(sizes).collect()
     assert sorted(rows) == sorted(mix_sizes(sizes.repartition(5)).collect())
     assert all(int(r["rate"]) <= r["copies"] <= min(int(r["rate"]) + 1, 3) and r["taken"] == r["copies"] * r["size"] for r in rows)
-    taken, total = sum(r["taken"] for r in rows), sum(r["size"] for r in rows)
-    assert abs(taken - total) < 0.1 * total
+    for source in {r["source"] for r in rows}:
+        own = [r for r in rows if r["source"] == source]
+        assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= max(r["size"] for r in own) / 2 + 1
     copies = {r["doc_id"]: r["copies"] for r in rows if r["copies"]}
     mixed = {r["doc_id"]: r["count"] for r in mix_documents(docs).groupBy("doc_id").count().collect()}
     assert mixed == copies
