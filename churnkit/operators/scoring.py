@@ -102,8 +102,9 @@ class TermModel:
             ok = ok & problem.isNull()
         return ok
 
-    def margin(self) -> Column:
-        total = F.lit(self.intercept)
+    def scaled_terms(self) -> list[tuple[Term, Column]]:
+        """Every selected term with its value, scaled by the model's range; an unseen category is none of the known ones."""
+        out = []
         for t in self.terms:
             if t.kind == "intercept" or not t.selected or t.coefficient is None:
                 continue
@@ -112,7 +113,12 @@ class TermModel:
             else:
                 x = F.when(F.col(t.column_name) == F.lit(t.category_value), F.lit(1.0)).otherwise(F.lit(0.0))
             lo, hi = float(t.min_value), float(t.max_value)
-            s = F.lit(0.5) if hi == lo else (x - F.lit(lo)) / F.lit(hi - lo)
+            out.append((t, F.lit(0.5) if hi == lo else (x - F.lit(lo)) / F.lit(hi - lo)))
+        return out
+
+    def margin(self) -> Column:
+        total = F.lit(self.intercept)
+        for t, s in self.scaled_terms():
             total = total + F.lit(float(t.coefficient)) * s
         return total
 

@@ -7,7 +7,7 @@ where distinct requests are counted, two map-side-combined groupings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.config import DEFAULT_COLUMNS as COLS
@@ -15,7 +15,7 @@ from churnkit.operators import evaluation, feed, prepare, scoring
 from churnkit.operators.scoring import TermModel
 from churnkit.session import fresh_dir
 from churnkit.sources.csv_files import csv_sink
-from churnkit.sources.tables import read_table, write_table
+from churnkit.sources.tables import publish_version, read_table, write_table
 
 
 def saved_model(spark: SparkSession, folder: str) -> TermModel:
@@ -74,6 +74,38 @@ def batch_scoring_report(spark: SparkSession, folder: str) -> DataFrame:
     return feed.batch_report(scored)
 
 
+def flagged_request_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model input moves a flagged request's margin away from the average customer's, strongest first.
+
+    The averages are one aggregation over the snapshot; ranking happens inside each
+    request's row.
+    """
+    model = saved_model(spark, folder)
+    terms = model.scaled_terms()
+    snapshot = read_table(spark, folder, "holders")
+    means = snapshot.where(model.scorable(snapshot.schema)).agg(*[F.avg(s) for _, s in terms]).first()
+    moved: dict[str, Column] = {}
+    for (term, scaled), mean in zip(terms, means):
+        part = F.lit(float(term.coefficient)) * (scaled - F.lit(mean))
+        moved[term.column_name] = moved[term.column_name] + part if term.column_name in moved else part
+    flagged = scoring.score(requests(spark, folder), model).where("prediction = 1.0")
+    once = feed.dedupe_requests(flagged.select("request_id", COLS.id_col, *moved))
+    strongest_first = F.array_sort(F.array(*[
+        F.struct((-c).alias("minus"), F.lit(name).alias("column_name"), c.alias("contribution")) for name, c in moved.items()]))
+    return (once.select("request_id", COLS.id_col, F.posexplode(strongest_first).alias("place", "reason"))
+            .select("request_id", COLS.id_col, "reason.column_name", "reason.contribution",
+                    (F.col("place") + 1).alias("rank")))
+
+
+def current_client_scores(spark: SparkSession, folder: str, publish_path: str | None = None) -> DataFrame:
+    """Publish every customer's newest churn score and since when the customer has been flagged.
+
+    Each run adds a version below ``publish_path``; ``sources.tables.newest_version`` reads the current one.
+    """
+    scored = scoring.score(requests(spark, folder), saved_model(spark, folder))
+    return publish_version(feed.newest_scores(scored, COLS.id_col), publish_path or fresh_dir(spark, "client-scores"))
+
+
 def dedupe_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The request feed with resent copies removed."""
     return feed.dedupe_requests(requests(spark, folder))

@@ -1,6 +1,6 @@
-"""Monitoring a saved churn model: calibration and input drift.
+"""Monitoring a saved churn model: calibration, input drift and what became of its predictions.
 
-Both reports are small groupings over wide scans: scores are column
+The first two reports are small groupings over wide scans: scores are column
 expressions, bins come from the model's own ranges (no extra pass to find
 them), and partial aggregation keeps the shuffles to one row per bin and task.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.config import DEFAULT_COLUMNS as COLS
+from churnkit.operators import evaluation, feed, prepare, scoring
 from churnkit.operators.scoring import TermModel
 from churnkit.plans.feed_reports import holder_scores, requests, saved_model
 from churnkit.session import reliable_checkpoint
@@ -22,6 +23,11 @@ DRIFT_BINS = 10
 EMPTY_SHARE = 1e-4
 
 
+def utc_date(time: Column) -> Column:
+    """The calendar day in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Per tenth of predicted churn probability: rows, mean probability and observed churn rate."""
     scored = holder_scores(spark, folder)
@@ -67,10 +73,7 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     # The bin counts are small and used several times below: each table is read once for them.
     reference = reliable_checkpoint(read_table(spark, folder, "holders").select(F.inline(pairs))
                                     .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("ref_n")), "bins")
-    # Calendar month in UTC, whatever the session time zone.
-    session_tz = spark.conf.get("spark.sql.session.timeZone")
-    utc_wall_clock = F.convert_timezone(F.lit(session_tz), F.lit("UTC"), F.col("received_at").cast("timestamp_ntz"))
-    month = F.date_format(utc_wall_clock, "yyyy-MM").alias("month")
+    month = F.date_format(utc_date(F.col("received_at")), "yyyy-MM").alias("month")
     current = reliable_checkpoint(requests(spark, folder).select(month, F.inline(pairs))
                                   .groupBy("month", "column_name", "bin").agg(F.count(F.lit(1)).alias("cur_n")), "bins")
     ref_total = reference.groupBy("column_name").agg(F.sum("ref_n").alias("ref_total"))
@@ -88,3 +91,34 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     return shares.groupBy("column_name", "month").agg(
         F.sum((c - r) * F.log(c / r)).alias("psi"),
         F.first("cur_total").alias("rows"))
+
+
+def prediction_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of the snapshot scored: what became of the customers whose churn was predicted or not.
+
+    The outcome of a request is the customer's first export after its snapshot; requests
+    without one are ``open``.  Requests are counted per customer and snapshot time
+    before they meet the exports, so an account with very many requests is as light as
+    any other, and exports are one short list per customer.
+    """
+    scored = scoring.score(requests(spark, folder), saved_model(spark, folder))
+    counted = (feed.dedupe_requests(scored.select("request_id", COLS.id_col, "snapshot_at", "prediction"))
+               .groupBy(COLS.id_col, "snapshot_at", "prediction").agg(F.count(F.lit(1)).alias("n")))
+    exports = prepare.binary_label(read_table(spark, folder, "holder_exports"), COLS)
+    outcomes = exports.groupBy(COLS.id_col).agg(
+        F.array_sort(F.collect_set(F.struct("exported_at", COLS.label_col))).alias("outcomes"))
+    later = F.filter("outcomes", lambda o: o["exported_at"] > F.col("snapshot_at"))
+    known = counted.join(outcomes, COLS.id_col, "left").select(
+        F.trunc(utc_date(F.col("snapshot_at")), "month").alias("month"), "n", "prediction",
+        F.get(later, F.lit(0))[COLS.label_col].alias("outcome"))
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(F.lit(0)))
+
+    y, p = F.col("outcome"), F.col("prediction")
+    counts = known.groupBy("month").agg(
+        F.sum("n").alias("scored"), total(y.isNull()).alias("open"),
+        total((y == 1) & (p == 1.0)).alias("tp"), total((y == 0) & (p == 1.0)).alias("fp"),
+        total((y == 1) & (p == 0.0)).alias("fn"), total((y == 0) & (p == 0.0)).alias("tn"))
+    _, precision, recall = evaluation.metric_columns()
+    return counts.select("*", precision, recall)

@@ -1,10 +1,16 @@
-"""Named Parquet tables inside a folder."""
+"""Named Parquet tables inside a folder, and tables published in versions."""
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 
+VERSION_PREFIX = "version="
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -26,3 +32,28 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def newest_version(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest complete version below ``root`` (marked by ``_SUCCESS``), if there is one."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None
+    versions = sorted((s.getPath() for s in fs.listStatus(base)
+                       if s.isDirectory() and s.getPath().getName().startswith(VERSION_PREFIX)),
+                      key=lambda p: p.getName(), reverse=True)
+    complete = (p for p in versions if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+    newest = next(complete, None)
+    return None if newest is None else spark.read.parquet(newest.toString())
+
+
+def publish_version(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the newest version below ``root`` and return it, read back.
+
+    Readers of ``newest_version`` see the earlier version until this one is complete.
+    Earlier versions stay until the owner of ``root`` removes them.
+    """
+    written = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return write_table(df, f"{root.rstrip('/')}/{VERSION_PREFIX}{written}-{uuid.uuid4().hex[:8]}")

@@ -28,6 +28,7 @@ from churnkit.config import DEFAULT_COLUMNS as COLS
 from churnkit.operators import scoring
 from churnkit.operators.scoring import TermModel
 from churnkit.session import persist
+from churnkit.sources.tables import VERSION_PREFIX, newest_version
 
 ARRIVAL = "arrival_date"
 
@@ -111,9 +112,6 @@ def append_to_table(rows: DataFrame, paths: StreamPaths, keys: list[str], availa
     return _start(rows, paths, lambda batch, _: _append_new(batch, paths.output, keys), available_now)
 
 
-VERSION_PREFIX = "version="
-
-
 def keep_report_updated(rows: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Write a new version of the per-batch report after every micro-batch."""
     root = paths.output
@@ -123,7 +121,7 @@ def keep_report_updated(rows: DataFrame, paths: StreamPaths, available_now: bool
         totals = requests.where(same_dates).groupBy(ARRIVAL, "batch_id").agg(
             F.count(F.lit(1)).alias("requests"), F.sum("scorable").alias("scorable"), F.sum("flagged").alias("flagged"),
             F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
-        previous = _newest_version(batch.sparkSession, root)
+        previous = newest_version(batch.sparkSession, root)
         if previous is not None:
             totals = totals.unionByName(previous.where(~same_dates))
         totals.write.parquet(f"{root}/{VERSION_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}")
@@ -131,22 +129,9 @@ def keep_report_updated(rows: DataFrame, paths: StreamPaths, available_now: bool
     return _start(rows, paths, write, available_now)
 
 
-def _newest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest complete version below ``root`` (marked by ``_SUCCESS``), if there is one."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = sorted((s.getPath() for s in fs.listStatus(base)
-                       if s.isDirectory() and s.getPath().getName().startswith(VERSION_PREFIX)),
-                      key=lambda p: p.getName(), reverse=True)
-    complete = (p for p in versions if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
-    newest = next(complete, None)
-    return None if newest is None else spark.read.parquet(newest.toString())
-
-
 def latest_report(spark: SparkSession, root: str) -> DataFrame:
     """Distinct, scorable and flagged requests and the arrival range of every delivered batch."""
-    totals = _newest_version(spark, root)
+    totals = newest_version(spark, root)
     if totals is None:
         raise FileNotFoundError(f"no complete report version below {root}")
     return totals.groupBy("batch_id").agg(
