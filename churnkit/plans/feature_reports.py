@@ -10,9 +10,9 @@ Only model-sized results come back to the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from churnkit.config import DEFAULT_COLUMNS as COLS
 from churnkit.operators import correlation, features, sampling
@@ -39,6 +39,11 @@ def training_rows(prepared_rows: DataFrame) -> TrainingRows:
                         categorical_inputs(prepared_rows), k)
 
 
+def rows_where(rows: TrainingRows, condition: Column) -> TrainingRows:
+    """The part of training rows that meets a condition on their id; copies and class balance stay as they are."""
+    return replace(rows, prepared=rows.prepared.filter(condition), balanced=rows.balanced.filter(condition))
+
+
 @dataclass
 class FeatureFit:
     rows: TrainingRows
@@ -77,6 +82,7 @@ def local_copy(df: DataFrame) -> DataFrame:
 
 
 def fit_features(rows: TrainingRows, threshold: float = 0.6, absolute: bool = False) -> FeatureFit:
+    """Prune correlated columns, then learn vocabularies, ranges and the selected slots from ``rows`` alone."""
     pair_rows = correlation.pairwise_correlation(rows.balanced, rows.numeric).collect()
     corr = rows.balanced.sparkSession.createDataFrame(pair_rows, "col_a string, col_b string, r double")
     kept = correlation.pruned_from_rows(rows.numeric, pair_rows, threshold, absolute)

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.config import DEFAULT_COLUMNS as COLS
-from churnkit.operators import evaluation, features, sampling, staged_model, training
+from churnkit.operators import evaluation, features, prepare, sampling, staged_model, training
+from churnkit.operators.scoring import TermModel
 from churnkit.operators.training import Candidate
-from churnkit.plans.feature_reports import (FeatureFit, TrainingRows, fit_features, snapshot_features,
-                                           training_rows)
+from churnkit.plans.feature_reports import (FeatureFit, TrainingRows, fit_features, rows_where, snapshot_features,
+                                           snapshot_training_rows, training_rows)
 from churnkit.plans.snapshot_reports import prepared
 from churnkit.session import fresh_dir, persist, reliable_checkpoint
-from churnkit.sources.tables import read_table
+from churnkit.sources.tables import publish_version, read_table
 
 # The first fit of the workflow: strong elastic-net regularisation.
 FIRST_FIT = Candidate(0, reg_param=0.2, fit_intercept=True, elastic_net_param=0.8, max_iter=1000)
@@ -33,10 +34,9 @@ TUNING_SALT = "tune-7"
 HOLDOUT_SALT = "split-42"
 
 
-def training_table(fit: FeatureFit, exprs=None) -> DataFrame:
-    """(id, target, features) on usable rows, checkpointed for iterative fitting."""
-    exprs = fit.selected_scaled() if exprs is None else exprs
-    table = training.with_vector(fit.usable, exprs).select(COLS.id_col, COLS.label_col, "features")
+def training_table(fit: FeatureFit, rows: DataFrame | None = None) -> DataFrame:
+    """(id, target, features) on the fit's usable rows, or on others, checkpointed for iterative fitting."""
+    table = training.with_vector(fit.usable if rows is None else rows, fit.selected_scaled()).select(COLS.id_col, COLS.label_col, "features")
     return reliable_checkpoint(table, "training-vectors")
 
 
@@ -63,7 +63,7 @@ def candidate_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients and minimised objective of every grid candidate, fitted on all training rows."""
     fit = snapshot_features(spark, folder)
     table = training_table(fit)
-    grid = training.read_grid(read_table(spark, folder, "grid_candidates"))
+    grid = saved_grid(spark, folder)
     models = training.fit_many(table, grid)
     arr = vector_to_array(F.col("features"))
     exprs = [arr[j] for j in range(len(fit.selected))]
@@ -108,14 +108,18 @@ class GridResult:
                                            "rank int")
 
 
-def search_grid(table: DataFrame, grid: list[Candidate], train_ratio: float = 0.7,
+def search_grid(rows: TrainingRows, grid: list[Candidate], train_ratio: float = 0.7,
                 salt: str = TUNING_SALT, parallelism: int = 2) -> GridResult:
     """Validation AUC of every candidate on an id-keyed split (copies of an id stay together).
 
-    Each candidate is fitted and scored in its own driver thread, so several
-    fits and evaluations share the cluster at once.
+    Features are fitted on the training side only, so validation rows shape
+    nothing but the choice.  Each candidate is fitted and scored in its own driver
+    thread, so several fits and evaluations share the cluster at once.
     """
-    train, valid = sampling.train_test_split(table, COLS.id_col, train_ratio, salt)
+    side = sampling.split_side(COLS.id_col, train_ratio, salt)
+    fit = fit_features(rows_where(rows, side == "train"))
+    held_back = features.usable_rows(rows.balanced.filter(side == "test"), fit.kept, rows.categorical)
+    train, valid = training_table(fit), training_table(fit, rows=held_back)
     counts = evaluation.class_totals(valid, COLS.label_col)
 
     def run(c: Candidate) -> float | None:
@@ -127,21 +131,21 @@ def search_grid(table: DataFrame, grid: list[Candidate], train_ratio: float = 0.
     return GridResult(grid, aucs)
 
 
+def saved_grid(spark: SparkSession, folder: str) -> list[Candidate]:
+    return training.read_grid(read_table(spark, folder, "grid_candidates"))
+
+
 def grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Validation AUC and rank of the 18 grid candidates (70/30 split by customer id)."""
-    fit = snapshot_features(spark, folder)
-    table = training_table(fit)
-    grid = training.read_grid(read_table(spark, folder, "grid_candidates"))
-    return search_grid(table, grid).table(spark)
+    return search_grid(snapshot_training_rows(spark, folder), saved_grid(spark, folder)).table(spark)
 
 
 def best_model(spark: SparkSession, folder: str) -> DataFrame:
     """The best candidate by validation AUC, refitted on all tuning rows: parameters and coefficients."""
-    fit = snapshot_features(spark, folder)
-    table = training_table(fit)
-    grid = training.read_grid(read_table(spark, folder, "grid_candidates"))
-    best, auc = search_grid(table, grid).best
-    model = training.fit(table, best)
+    rows = snapshot_training_rows(spark, folder)
+    best, auc = search_grid(rows, saved_grid(spark, folder)).best
+    fit = fit_features(rows)
+    model = training.fit(training_table(fit), best)
     rows = [(best.candidate_id, best.reg_param, best.fit_intercept, best.elastic_net_param, auc, t, s, w)
             for t, s, w in training.coefficient_rows(model, *selected_terms(fit))]
     return spark.createDataFrame(rows, "candidate_id int, reg_param double, fit_intercept boolean, "
@@ -157,10 +161,9 @@ def fit_staged_model(fit: FeatureFit, candidate: Candidate):
 
 def staged_model_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Tune on the grid, fit indexer to classifier as one pipeline, save it and return its terms."""
-    fit = snapshot_features(spark, folder)
-    grid = training.read_grid(read_table(spark, folder, "grid_candidates"))
-    best, _ = search_grid(training_table(fit), grid).best
-    model = fit_staged_model(fit, best)
+    rows = snapshot_training_rows(spark, folder)
+    best, _ = search_grid(rows, saved_grid(spark, folder)).best
+    model = fit_staged_model(fit_features(rows), best)
     path = fresh_dir(spark, "staged-model")
     staged_model.save_pipeline(model, path, overwrite=True)
     return staged_model.pipeline_terms(spark, staged_model.load_pipeline(path))
@@ -172,6 +175,7 @@ class HoldoutResult:
     validation_auc: float | None
     model: object
     fit: FeatureFit
+    test_rows: DataFrame
     test_scored: DataFrame
 
 
@@ -186,25 +190,27 @@ def holdout_run(spark: SparkSession, prepared_rows: DataFrame, grid: list[Candid
     side = sampling.split_side(COLS.id_col, 0.7, salt)
     if balance_first:
         whole = training_rows(prepared_rows)
-        train_rows = TrainingRows(whole.prepared.filter(side == "train"), whole.balanced.filter(side == "train"),
-                                  whole.numeric, whole.categorical, whole.k)
+        train_rows = rows_where(whole, side == "train")
         test_prepared = whole.balanced.filter(side == "test")
     else:
         train_rows = training_rows(prepared_rows.filter(side == "train"))
         test_prepared = prepared_rows.filter(side == "test")
+    best, auc = search_grid(train_rows, grid).best
     fit = fit_features(train_rows)
-    best, auc = search_grid(training_table(fit), grid).best
     model = fit_staged_model(fit, best)
     usable_test = features.usable_rows(test_prepared, fit.kept, fit.layout.categorical)
     # Categories never seen in training cannot be encoded: such test rows are left out.
     for c in fit.layout.categorical:
         usable_test = usable_test.filter(F.col(c).isin(fit.layout.vocab[c]))
-    return HoldoutResult(best, auc, model, fit, margin_scored(model, usable_test))
+    return HoldoutResult(best, auc, model, fit, test_prepared, margin_scored(model, usable_test))
 
 
 def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out AUC, confusion counts and ratios of the tuned model (no test row seen in training)."""
-    grid = training.read_grid(read_table(spark, folder, "grid_candidates"))
+    """Held-out AUC, confusion counts and ratios of the tuned model (no test row seen in training).
+
+    ``unscored_rows`` are held-out rows with a null, or with a category that training never saw.
+    """
+    grid = saved_grid(spark, folder)
     result = holdout_run(spark, prepared(spark, folder, carry_id=True), grid)
     scored = persist(result.test_scored)
     auc = evaluation.area_under_roc(scored, "margin", COLS.label_col, 0)
@@ -213,10 +219,10 @@ def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     c = result.candidate
     tp, fp, fn, tn = (int(conf[k]) for k in ("tp", "fp", "fn", "tn"))
     row = (c.candidate_id, c.reg_param, c.fit_intercept, c.elastic_net_param, result.validation_auc,
-           auc, tp, fp, fn, tn)
+           auc, tp, fp, fn, tn, result.test_rows.count() - tp - fp - fn - tn)
     out = spark.createDataFrame([row], "candidate_id int, reg_param double, fit_intercept boolean, "
                                        "elastic_net_param double, validation_auc double, test_auc double, "
-                                       "tp bigint, fp bigint, fn bigint, tn bigint")
+                                       "tp bigint, fp bigint, fn bigint, tn bigint, unscored_rows bigint")
     return out.select("*", *evaluation.metric_columns())
 
 
@@ -239,3 +245,33 @@ def minimum_slice_flagged_ids(spark: SparkSession, folder: str) -> DataFrame:
     scored = margin_scored(model, training.with_vector(snapshot, scaled))
     return (scored.filter(F.col("prediction") == 1.0)
             .select(COLS.id_col, vector_to_array(F.col("probability"))[1].alias("probability")))
+
+
+def retrain_and_promote(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Train a new model on the inputs of the saved one and publish it if it ranks held-out customers better.
+
+    Customers whose id ends in 0, 1 or 2 are held out from everything the new model
+    learns.  Both models are compared on the held-out rows that the saved one can
+    score; to the new one, a category it never saw is none of its known ones.  The new model's terms
+    become the newest version below ``model_path``; without promotion nothing is written there.
+    """
+    saved = TermModel.from_table(read_table(spark, folder, "model_terms"))
+    snapshot = prepare.binary_label(read_table(spark, folder, "holders"), COLS)
+    inputs = snapshot.select(COLS.id_col, COLS.label_col, *saved.feature_columns)
+    held_out = F.pmod(F.col(COLS.id_col), F.lit(10)) < 3
+    rows = training_rows(inputs.filter(~held_out))
+    best, _ = search_grid(rows, saved_grid(spark, folder)).best
+    terms = staged_model.pipeline_terms(spark, fit_staged_model(fit_features(rows), best))
+    new = TermModel.from_table(terms)
+
+    test = inputs.filter(held_out)
+    scored = reliable_checkpoint(test.filter(saved.scorable(test.schema)).select(
+        COLS.label_col, saved.margin().alias("old"), new.margin().alias("new")), "held-out-margins")
+    totals = evaluation.class_totals(scored, COLS.label_col)
+    old_auc, new_auc = (evaluation.area_under_roc(scored, m, COLS.label_col, 0, totals) for m in ("old", "new"))
+    promoted = old_auc is not None and new_auc is not None and new_auc > old_auc
+    if promoted:
+        publish_version(terms, model_path or fresh_dir(spark, "promoted-model"))
+    row = (sum(totals), test.count() - sum(totals), old_auc, new_auc, promoted)
+    return spark.createDataFrame([row], "held_out_rows bigint, unscored_rows bigint, old_auc double, new_auc double, "
+                                        "promoted boolean")
