@@ -4,12 +4,13 @@ Training rows are the usable oversampled rows with the selected scaled slots
 packed into an MLlib vector.  That table is written to the shared checkpoint
 folder before any fit, so the iterative solver (one distributed aggregation
 per iteration, many fits per grid) never recomputes the feature pipeline and
-survives the loss of executors.
+survives the loss of executors.  It is removed once its fits are over.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
@@ -23,7 +24,7 @@ from churnkit.operators.training import Candidate
 from churnkit.plans.feature_reports import (FeatureFit, TrainingRows, fit_features, rows_where, snapshot_features,
                                            snapshot_training_rows, training_rows)
 from churnkit.plans.snapshot_reports import prepared
-from churnkit.session import fresh_dir, persist, reliable_checkpoint
+from churnkit.session import fresh_dir, persist, temporary_checkpoint
 from churnkit.sources.tables import publish_version, read_table
 
 # The first fit of the workflow: strong elastic-net regularisation.
@@ -34,10 +35,15 @@ TUNING_SALT = "tune-7"
 HOLDOUT_SALT = "split-42"
 
 
-def training_table(fit: FeatureFit, rows: DataFrame | None = None) -> DataFrame:
-    """(id, target, features) on the fit's usable rows, or on others, checkpointed for iterative fitting."""
-    table = training.with_vector(fit.usable if rows is None else rows, fit.selected_scaled()).select(COLS.id_col, COLS.label_col, "features")
-    return reliable_checkpoint(table, "training-vectors")
+def training_vectors(fit: FeatureFit, rows: DataFrame | None = None) -> DataFrame:
+    """(id, target, features) of the fit's usable rows, or of others."""
+    table = training.with_vector(fit.usable if rows is None else rows, fit.selected_scaled())
+    return table.select(COLS.id_col, COLS.label_col, "features")
+
+
+def training_table(fit: FeatureFit, rows: DataFrame | None = None) -> AbstractContextManager[DataFrame]:
+    """``training_vectors``, written for as long as a ``with`` block fits on them."""
+    return temporary_checkpoint(training_vectors(fit, rows), "training-vectors")
 
 
 def selected_terms(fit: FeatureFit) -> tuple[list[str], list[int]]:
@@ -54,20 +60,20 @@ def margin_scored(model, df: DataFrame) -> DataFrame:
 def logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the first elastic-net fit (reg 0.2, L1 share 0.8) on the selected slots."""
     fit = snapshot_features(spark, folder)
-    table = training_table(fit)
-    model = training.fit(table, FIRST_FIT)
+    with training_table(fit) as table:
+        model = training.fit(table, FIRST_FIT)
     return training.coefficient_table(spark, model, *selected_terms(fit))
 
 
 def candidate_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients and minimised objective of every grid candidate, fitted on all training rows."""
     fit = snapshot_features(spark, folder)
-    table = training_table(fit)
     grid = saved_grid(spark, folder)
-    models = training.fit_many(table, grid)
     arr = vector_to_array(F.col("features"))
     exprs = [arr[j] for j in range(len(fit.selected))]
-    objs = training.objectives(table, exprs, COLS.label_col, list(zip(grid, models)))
+    with training_table(fit) as table:
+        models = training.fit_many(table, grid)
+        objs = training.objectives(table, exprs, COLS.label_col, list(zip(grid, models)))
     terms, slots = selected_terms(fit)
     rows = []
     for c, m, obj in zip(grid, models, objs):
@@ -79,9 +85,9 @@ def candidate_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 def training_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy and exact ROC AUC of the first fit on its own training rows."""
     fit = snapshot_features(spark, folder)
-    table = training_table(fit)
-    model = training.fit(table, FIRST_FIT)
-    return evaluation.accuracy_and_auc(spark, margin_scored(model, table), COLS.label_col)
+    with training_table(fit) as table:
+        model = training.fit(table, FIRST_FIT)
+        return evaluation.accuracy_and_auc(spark, margin_scored(model, table), COLS.label_col)
 
 
 @dataclass
@@ -119,16 +125,15 @@ def search_grid(rows: TrainingRows, grid: list[Candidate], train_ratio: float =
     side = sampling.split_side(COLS.id_col, train_ratio, salt)
     fit = fit_features(rows_where(rows, side == "train"))
     held_back = features.usable_rows(rows.balanced.filter(side == "test"), fit.kept, rows.categorical)
-    train, valid = training_table(fit), training_table(fit, rows=held_back)
-    counts = evaluation.class_totals(valid, COLS.label_col)
+    with training_table(fit) as train, training_table(fit, rows=held_back) as valid:
+        counts = evaluation.class_totals(valid, COLS.label_col)
 
-    def run(c: Candidate) -> float | None:
-        model = training.fit(train, c)
-        return evaluation.area_under_roc(margin_scored(model, valid), "margin", COLS.label_col, 0, counts)
+        def run(c: Candidate) -> float | None:
+            model = training.fit(train, c)
+            return evaluation.area_under_roc(margin_scored(model, valid), "margin", COLS.label_col, 0, counts)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        aucs = list(pool.map(run, grid))
-    return GridResult(grid, aucs)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            return GridResult(grid, list(pool.map(run, grid)))
 
 
 def saved_grid(spark: SparkSession, folder: str) -> list[Candidate]:
@@ -145,7 +150,8 @@ def best_model(spark: SparkSession, folder: str) -> DataFrame:
     rows = snapshot_training_rows(spark, folder)
     best, auc = search_grid(rows, saved_grid(spark, folder)).best
     fit = fit_features(rows)
-    model = training.fit(training_table(fit), best)
+    with training_table(fit) as table:
+        model = training.fit(table, best)
     rows = [(best.candidate_id, best.reg_param, best.fit_intercept, best.elastic_net_param, auc, t, s, w)
             for t, s, w in training.coefficient_rows(model, *selected_terms(fit))]
     return spark.createDataFrame(rows, "candidate_id int, reg_param double, fit_intercept boolean, "
@@ -236,9 +242,9 @@ def minimum_slice_flagged_ids(spark: SparkSession, folder: str) -> DataFrame:
     usable = features.usable_rows(rows.balanced, rows.numeric, rows.categorical)
     layout = features.fit_layout(usable, rows.numeric, rows.categorical)
     scaled = layout.scaled_exprs()
-    table = reliable_checkpoint(training.with_vector(usable, scaled).select(COLS.id_col, COLS.label_col, "features"),
-                                "training-vectors")
-    model = training.fit(table, RIDGE_FIT)
+    vectors = training.with_vector(usable, scaled).select(COLS.id_col, COLS.label_col, "features")
+    with temporary_checkpoint(vectors, "training-vectors") as table:
+        model = training.fit(table, RIDGE_FIT)
     snapshot = features.usable_rows(rows.prepared, rows.numeric, rows.categorical)
     for c in layout.categorical:
         snapshot = snapshot.filter(F.col(c).isin(layout.vocab[c]))
@@ -265,10 +271,11 @@ def retrain_and_promote(spark: SparkSession, folder: str, model_path: str | None
     new = TermModel.from_table(terms)
 
     test = inputs.filter(held_out)
-    scored = reliable_checkpoint(test.filter(saved.scorable(test.schema)).select(
-        COLS.label_col, saved.margin().alias("old"), new.margin().alias("new")), "held-out-margins")
-    totals = evaluation.class_totals(scored, COLS.label_col)
-    old_auc, new_auc = (evaluation.area_under_roc(scored, m, COLS.label_col, 0, totals) for m in ("old", "new"))
+    margins = test.filter(saved.scorable(test.schema)).select(
+        COLS.label_col, saved.margin().alias("old"), new.margin().alias("new"))
+    with temporary_checkpoint(margins, "held-out-margins") as scored:
+        totals = evaluation.class_totals(scored, COLS.label_col)
+        old_auc, new_auc = (evaluation.area_under_roc(scored, m, COLS.label_col, 0, totals) for m in ("old", "new"))
     promoted = old_auc is not None and new_auc is not None and new_auc > old_auc
     if promoted:
         publish_version(terms, model_path or fresh_dir(spark, "promoted-model"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +59,19 @@ def reliable_checkpoint(df: DataFrame, name: str = "checkpoint") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def temporary_checkpoint(df: DataFrame, name: str = "checkpoint") -> Iterator[DataFrame]:
+    """``reliable_checkpoint`` for the length of a ``with`` block; the folder it wrote is removed afterwards."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(written, True)
+
+
 def persist(df: DataFrame) -> DataFrame:
     """Keep a table that several actions reuse; spills to disk, never fails for memory."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)

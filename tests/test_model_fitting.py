@@ -49,7 +49,7 @@ def _smooth_gradient(x, y, w, b, reg, l1, sd):
                                        training.Candidate(10, 0.1, False, 0.0)])
 def test_logistic_fit_meets_optimality_conditions(spark, candidate):
     fit = feature_reports.snapshot_features(spark, data("sf0.001"))
-    table = model_reports.training_table(fit)
+    table = model_reports.training_vectors(fit)
     model = training.fit(table, candidate)
     x, y = _numpy_rows(table)
     sd = x.std(axis=0, ddof=1)
@@ -71,7 +71,7 @@ def test_logistic_fit_meets_optimality_conditions(spark, candidate):
 
 def test_ridge_fit_matches_newton_solution(spark):
     fit = feature_reports.snapshot_features(spark, data("sf0.001"))
-    table = model_reports.training_table(fit)
+    table = model_reports.training_vectors(fit)
     model = training.fit(table, model_reports.RIDGE_FIT)
     x, y = _numpy_rows(table)
     sd = x.std(axis=0, ddof=1)
@@ -100,7 +100,7 @@ def test_candidate_objective_is_the_minimised_value(spark):
 
 def test_training_summary_auc_is_exact(spark):
     fit = feature_reports.snapshot_features(spark, data("sf0.001"))
-    table = model_reports.training_table(fit)
+    table = model_reports.training_vectors(fit)
     model = training.fit(table, model_reports.FIRST_FIT)
     scored = model_reports.margin_scored(model, table).select("margin", "target", "prediction").collect()
     pos = [r.margin for r in scored if r.target == 1]

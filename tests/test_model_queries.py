@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import tempfile
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from churnkit.operators import scoring
 from churnkit.operators.scoring import TermModel
 from churnkit.plans import feature_reports, feed_reports, model_reports
+from churnkit.session import work_root
 from churnkit.sources.tables import newest_version, read_table
 from tests.conftest import data
 
@@ -33,6 +35,7 @@ def test_best_model_is_the_first_of_the_grid_search(spark, folder):
     best = model_reports.best_model(spark, folder).collect()
     assert all(r.candidate_id == found[0].candidate_id and r.validation_auc == pytest.approx(aucs[0]) for r in best)
     assert len(best) == 11
+    assert not glob.glob(f"{work_root(spark)}/churnkit/training-vectors-*"), "training copies are left behind"
 
 
 def test_terms_of_the_staged_model_reproduce_its_predictions(spark, folder):
