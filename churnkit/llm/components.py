@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnkit.session import reliable_checkpoint
+from churnkit.session import reliable_checkpoint, temporary_checkpoint
 
 
 def _lowest(links: DataFrame) -> DataFrame:
@@ -34,18 +36,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates the two star operations until the links no longer change, which
     takes about as many steps as the logarithm of the longest chain.  Every step
-    is written to the shared checkpoint folder.  Nodes are of one orderable
-    type, links may repeat and run in either direction, and an empty table gives
-    an empty result.
+    is written to the shared checkpoint folder, and so is the result; the steps are
+    removed at the end.  Nodes are of one orderable type, links may repeat and run
+    in either direction, and an empty table gives an empty result.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    links = reliable_checkpoint(links, "links")
-    state = None
-    while True:
-        links = reliable_checkpoint(_stars(_stars(links, upward=True), upward=False), "links")
-        seen = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state:
-            break
-        state = seen
-    return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-            .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct())
+    with ExitStack() as steps:
+        links = steps.enter_context(temporary_checkpoint(links, "links"))
+        before, state = None, ()
+        while state != before:
+            links = steps.enter_context(temporary_checkpoint(_stars(_stars(links, upward=True), upward=False), "links"))
+            before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        nodes = (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+                 .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct())
+        return reliable_checkpoint(nodes, "components")

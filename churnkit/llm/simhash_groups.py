@@ -109,6 +109,18 @@ def _links(codes: DataFrame) -> DataFrame:
             .select(F.col("near.code").alias("a"), F.col("home.code").alias("b")))
 
 
+def _first_of_group(coded: DataFrame, place: Column) -> DataFrame:
+    """(code, first) for every fingerprint of ``coded``: the smallest ``place`` among all rows its links reach.
+
+    Rows are reduced to one per fingerprint before anything is compared or joined.
+    """
+    lowest = coded.groupBy("code").agg(F.min(place).alias("lowest"))
+    components = connected_components(_links(lowest.select("code"))).withColumnRenamed("node", "code")
+    labelled = lowest.join(components, "code", "left").withColumn("component", F.coalesce("component", "code"))
+    firsts = labelled.groupBy("component").agg(F.min("lowest").alias("first"))
+    return labelled.join(firsts, "component").select("code", "first")
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, code, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -119,21 +131,21 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataF
     ignored and repeated rows give repeated results.
     """
     coded = reliable_checkpoint(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("code")), "codes")
-    lowest = coded.groupBy("code").agg(F.min("doc_id").alias("lowest"))
-    components = reliable_checkpoint(connected_components(_links(lowest.select("code"))), "components")
-    labelled = (lowest.join(components.withColumnRenamed("node", "code"), "code", "left")
-                .withColumn("component", F.coalesce("component", "code")))
-    ids = labelled.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    groups = labelled.join(ids, "component").select("code", "component_id")
-    return coded.join(groups, "code").select("doc_id", "code", "component_id")
+    return (coded.join(_first_of_group(coded, F.col("doc_id")), "code")
+            .select("doc_id", "code", F.col("first").alias("component_id")))
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the document with the smallest id.
+    """One row of ``docs`` (doc_id, text, any others) for each near-duplicate group: the one with the smallest id.
 
-    Of rows that repeat an id one stays.  Rows without an id all stay, since
-    nothing tells them from the group's other members.
+    A row without an id stays only where no member of its group has one.  Rows are
+    told apart by id and text, so different texts under one id are judged
+    separately, and of rows that repeat both one stays.
     """
-    kept = simhash_groups(docs, shingle_words).where("doc_id = component_id").select("doc_id").distinct()
-    chosen = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return chosen.unionByName(docs.where("doc_id IS NULL"))
+    row_key = F.xxhash64("doc_id", "text").alias("row_key")
+    coded = reliable_checkpoint(
+        docs.select("doc_id", row_key, fingerprint(F.col("text"), shingle_words).alias("code")), "codes")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    kept = _first_of_group(coded, place).select("first.row_key").distinct()
+    rows = docs.select(F.struct("*").alias("row"), row_key)
+    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")

@@ -6,12 +6,11 @@ import re
 import pyarrow as pa
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from churnkit.llm.components import connected_components
 from churnkit.llm.simhash_groups import _links, fingerprints, keep_one_per_group, simhash_groups
 from tests.conftest import data
-from tests.llm.rows import no_documents, odd_documents, odd_texts
+from tests.llm.rows import no_documents, odd_documents, odd_texts, sentence
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -83,9 +82,15 @@ def test_one_document_of_each_group_stays(spark):
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns
     groups = simhash_groups(docs)
-    ids = [r[0] for r in kept.where("doc_id IS NOT NULL").select("doc_id").collect()]
+    ids = [r[0] for r in kept.select("doc_id").collect()]
     assert sorted(ids) == sorted(r[0] for r in groups.select("component_id").distinct().collect())
-    assert kept.where(F.col("doc_id").isNull()).count() == 2
+
+
+def test_different_texts_under_one_id_or_none_are_judged_separately(spark):
+    texts = [sentence(i, 50) for i in range(4)]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[1]), (1, texts[0]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (3, texts[3])]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, texts[0]), (1, texts[1]), (None, texts[2]), (3, texts[3])], key=str)
 
 
 def test_an_empty_table_has_no_groups(spark):
