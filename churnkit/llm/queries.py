@@ -51,7 +51,7 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     sized = reliable_checkpoint(docs.select(
         "doc_id", shard_slots.stored_bytes(F.col("text")).alias("size"),
         F.coalesce(F.crc32("text"), F.lit(0)).cast("long").alias("text_crc32"),
-        shard_slots.slot_of(F.col("doc_id")).alias("slot")), "sizes")
+        shard_slots.slot_of(F.col("doc_id"), F.col("text")).alias("slot")), "sizes")
     maps = fresh_dir(spark, "slot-map")
     shard_slots.store_map(shard_slots.first_map(spark, shard_slots.slot_sizes(sized), SHARDS), maps)
     slot_map = shard_slots.load_map(spark, maps)

@@ -1,6 +1,6 @@
 """Shards of near-equal bytes through a fixed set of virtual slots.
 
-Documents hash into ``SLOTS`` slots by id and stay there.  A small versioned table
+Documents hash into ``SLOTS`` slots by id and text and stay there.  A small versioned table
 maps slots to shards; rebalancing edits that table and so moves whole slots,
 never single documents.  Documents are only handled with SQL functions; what the
 driver sees is the slot table, whose length is fixed.
@@ -18,9 +18,9 @@ TOLERANCE = 0.02
 MAP_SCHEMA = "version int, slot int, shard int, bytes long, rows long"
 
 
-def slot_of(doc_id: Column, slots: int = SLOTS) -> Column:
-    """The virtual slot of a document; it depends on the id only."""
-    return F.pmod(F.xxhash64(doc_id), F.lit(slots)).cast("int")
+def slot_of(doc_id: Column, text: Column, slots: int = SLOTS) -> Column:
+    """The virtual slot of a document; with the text, rows that share an id or have none still spread over all slots."""
+    return F.pmod(F.xxhash64(doc_id, text), F.lit(slots)).cast("int")
 
 
 def stored_bytes(text: Column) -> Column:
@@ -117,12 +117,12 @@ def number_rows(placed: DataFrame, slot_map: DataFrame, order: list[str]) -> Dat
 def shard_documents(docs: DataFrame, shards: int, map_folder: str) -> DataFrame:
     """Rows of ``docs`` (doc_id, text, any others) with their ``shard``; stores the slot map in ``map_folder``.
 
-    Null texts count as empty; rows without an id share a slot, as do rows that
-    repeat an id.  Of columns called ``shard``, the new one is returned.
+    Null texts count as empty, and rows that repeat id and text share a slot.  Of columns called ``shard``, the new one is returned.
     """
     spark = docs.sparkSession
-    sized = docs.select(slot_of(F.col("doc_id")).alias("slot"), stored_bytes(F.col("text")).alias("size"))
+    slot = slot_of(F.col("doc_id"), F.col("text")).alias("slot")
+    sized = docs.select(slot, stored_bytes(F.col("text")).alias("size"))
     store_map(first_map(spark, slot_sizes(sized), shards), map_folder)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), slot_of(F.col("doc_id")).alias("slot"))
+    rows = docs.select(F.struct("*").alias("row"), slot)
     others = [F.col(f"row.`{c}`") for c in docs.columns if c != "shard"]
     return place(rows, load_map(spark, map_folder)).select(*others, "shard")

@@ -10,7 +10,7 @@ from tests.llm.rows import no_documents, odd_documents
 
 
 def sized_documents(docs):
-    return docs.select("doc_id", shard_slots.slot_of(F.col("doc_id")).alias("slot"),
+    return docs.select("doc_id", shard_slots.slot_of(F.col("doc_id"), F.col("text")).alias("slot"),
                        shard_slots.stored_bytes(F.col("text")).alias("size"))
 
 
