@@ -136,7 +136,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of every document in token files.
 
     ``start`` counts the ids of all documents before it.  Documents are counted up
-    within their file, and files, whose names follow the order of documents, start
+    within their file, and files, in the order of their first documents, start
     where the ones before them end.  The checksum is taken over the ids as
     little-endian unsigned 32-bit integers.
     """
@@ -150,8 +150,9 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
         "doc_id", F.col("_metadata.file_name").alias("file"), F.size("ids").cast("long").alias("n_tokens"),
         checksum("ids").alias("ids_crc32"))
     in_file = Window.partitionBy("file").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = (spark.read.orc(path).groupBy(F.col("_metadata.file_name").alias("file")).agg(F.sum(F.size("ids")).alias("n"))
+    before = Window.orderBy("first", "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = (spark.read.orc(path).groupBy(F.col("_metadata.file_name").alias("file"))
+             .agg(F.sum(F.size("ids")).alias("n"), F.min("doc_id").alias("first"))
              .select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("file_start")))
     return (rows.withColumn("in_file", F.coalesce(F.sum("n_tokens").over(in_file), F.lit(0))).join(files, "file")
             .select("doc_id", (F.col("file_start") + F.col("in_file")).alias("start"), "n_tokens", "ids_crc32"))
