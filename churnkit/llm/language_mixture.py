@@ -99,7 +99,7 @@ class LanguageModel:
             for shares, real in zip(self.mixtures(part), lettered):
                 order = [i for i in np.argsort(-shares, kind="stable") if shares[i] > 0] if real else []
                 found = [{"lang": self.languages[i], "share": min(float(shares[i]), 1.0)} for i in order]
-                top = found[0] if found else {"lang": UNKNOWN, "share": 0.0}
+                top = found[0] if found else {"lang": None if real and not self.languages else UNKNOWN, "share": 0.0}
                 out.append({"lang": top["lang"], "score": top["share"], "languages": found})
         return out
 
@@ -138,8 +138,8 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
 def languages(text: Column, model: LanguageModel, spark) -> Column:
     """A struct of the text's main language, its share (0 to 1) and all its languages with their shares.
 
-    Null texts and texts without letters are ``und`` with score 0, and so is every
-    text if the model has learned nothing.
+    Null texts and texts without letters are ``und`` with score 0.  If the model has
+    learned no language, that of all other texts is null.
     """
     sent = spark.sparkContext.broadcast(model)
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64()),

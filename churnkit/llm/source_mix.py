@@ -110,7 +110,7 @@ def mix_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
     source like any other, and rows that repeat an id are taken equally often.
     """
     plan = source_plan(document_sizes(docs), seed).select(F.col("source").alias("of_source"), "rate", "threshold")
-    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    rows = docs.select(F.struct("*").alias("row"))
     taken = rows.join(plan, F.col("row.source").eqNullSafe(F.col("of_source")))
     repeated = taken.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies(F.col("row.doc_id"), seed))))
     return repeated.select("row.*")

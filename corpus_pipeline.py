@@ -18,11 +18,11 @@ SHARDS = 8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out documents in which no language is found: null texts and texts without letters."""
+    """Take out documents that cannot be in any language: null texts and texts without letters."""
     model = language_mixture.learn_languages(docs)
     found = language_mixture.languages(F.col("text"), model, spark)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text").select("row", found.alias("found"))
-    return rows.where(F.col("found.lang") != language_mixture.UNKNOWN).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), "text").select("row", found.alias("found"))
+    return rows.where(~F.col("found.lang").eqNullSafe(language_mixture.UNKNOWN)).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

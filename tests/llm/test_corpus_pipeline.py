@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-import os
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.conftest import data
@@ -19,3 +19,9 @@ def test_every_stage_takes_odd_and_empty_tables(spark):
         for name, stage in corpus_pipeline.STAGES:
             out = stage(spark, docs, data("sf0.001"))
             assert set(docs.columns) <= set(out.columns) and out.count() <= 3 * docs.count(), name
+
+
+def test_documents_stay_where_no_language_was_ever_labelled(spark):
+    docs = odd_documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, data("sf0.001"))
+    assert kept.count() == docs.where(F.regexp_like("text", F.lit(r"\pL"))).count() > 0

@@ -34,4 +34,4 @@ def test_odd_rows_and_empty_tables(spark):
         assert len(rows) == docs.where("doc_id IS NOT NULL").count()
         assert all(got[i]["lang"] == "und" and got[i]["score"] == 0 for i in (0, 1, 2, 10, 11, 12))
         assert all(0 <= r["score"] <= 1 for r in rows)
-        assert (got[5]["lang"] == "und") == (not model.languages)
+        assert got[5]["lang"] == ("en" if model.languages else None)
