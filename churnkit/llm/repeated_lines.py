@@ -1,91 +1,147 @@
-"""Delete passages of lines that stood earlier in the corpus, by winnowing line hashes.
-
-A run is the shortest row of lines, from a line forwards or backwards, that has at
-least ``MIN_WORDS`` words.  Its fingerprint is the smallest line hash in it.  Equal
-runs have equal fingerprints wherever they stand, so only runs around repeated
-fingerprints can repeat; these are compared whole.  Since there is a run forwards
-and backwards from every line, matches extend both ways to the last common line.
-Every occurrence but the first is deleted.  Only SQL functions are used.
+"""Delete passages that stood earlier in the corpus, by winnowing hashes of short word sequences.
+
+Every window of ``min_words`` words is represented by its seed, the smallest hash
+of the short word sequences in it.  Equal windows have equal seeds wherever they
+stand, also in the middle of lines, and neighbouring windows mostly share one; such
+a row of windows is a run.  Runs are joined on their seeds.  Runs that repeat an
+earlier one word by word are deleted whole.  The others, around the ends of a
+repeated passage, are compared window by window, which extends the match to its
+last common word.  Every occurrence but the first is deleted.  Only SQL functions
+are used, and no two occurrences are ever paired with each other, only with the first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnkit.llm.source_mix import WORD
 from churnkit.session import reliable_checkpoint
 
 MIN_WORDS = 50
+_SPACE = r"\x20\x09-\x0D"
+#: A word with the blank lines and spaces before it and the rest of its line, if only spaces follow.
+_PIECE = rf"[{_SPACE}]*[^{_SPACE}]+[\x20\x09\x0B-\x0D]*\n?"
 _DOC = ["doc_id", "text_key"]
+_PLACE = [*_DOC, "start"]
 
 
 def _text_key() -> Column:
     return F.xxhash64("text")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line with words, and the number of words before it; a row that repeats id and text counts once."""
-    lines = docs.select("doc_id", _text_key().alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    hashed = lines.select(*_DOC, "line", F.xxhash64(F.trim("words")).alias("hash"),
-                          F.regexp_count("words", F.lit(WORD)).cast("long").alias("words")).where("words > 0")
-    once = hashed.repartition(*_DOC).dropDuplicates([*_DOC, "line"])
-    so_far = Window.partitionBy(*_DOC).orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return once.withColumn("upto", F.sum("words").over(so_far)).withColumn("before", F.col("upto") - F.col("words"))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _word_hashes(text: Column) -> Column:
+    return F.transform(F.array_remove(F.split(text, f"[{_SPACE}]+"), ""), lambda w: F.xxhash64(w))
+
 
+def _runs_of(words: Column, min_words: int) -> Column:
+    """Rows of windows with the same seed: first and last window, seed, and a hash of all their words."""
+    seed_words = max(1, min_words // 6)
+    inside = min_words - seed_words + 1
 
-def _runs(lines: DataFrame, min_words: int) -> DataFrame:
-    """The run forwards and backwards from every line: start, end, fingerprint and a hash of all its lines."""
-    doc = Window.partitionBy(*_DOC)
-    forwards = doc.orderBy("before").rangeBetween(0, min_words - 1)
-    backwards = doc.orderBy("upto").rangeBetween(1 - min_words, 0)
+    def cut(seeds: Column) -> Column:
+        # Cut long runs too, so that a text that repeats itself at once has several.
+        starts = F.filter(F.sequence(F.lit(1), F.size(seeds)),
+                          lambda i: (i % inside == 1 % inside) | (F.get(seeds, i - 1) != F.get(seeds, i - 2)))
+        return _let(starts, lambda s: F.transform(s, lambda i, n: _let(
+            F.coalesce(F.get(s, n + 1) - 1, F.size(seeds)), lambda end: F.struct(
+                F.get(seeds, i - 1).alias("seed"), i.alias("start"), end.alias("end"),
+                F.xxhash64(F.slice(words, i, end - i + min_words)).alias("content")))))
 
-    def run(frame) -> Column:
-        return F.struct(F.min("line").over(frame).alias("start"), F.max("line").over(frame).alias("end"),
-                        F.min("hash").over(frame).alias("fingerprint"), F.sum("words").over(frame).alias("words"),
-                        F.xxhash64(F.collect_list("hash").over(frame)).alias("content"))
+    short = F.transform(F.sequence(F.lit(1), F.size(words) - seed_words + 1), lambda i: F.xxhash64(F.slice(words, i, seed_words)))
+    seeds = _let(short, lambda g: F.transform(F.sequence(F.lit(1), F.size(words) - min_words + 1),
+                                              lambda i: F.array_min(F.slice(g, i, inside))))
+    return F.when(F.size(words) >= min_words, _let(seeds, cut))
 
-    both = lines.select(*_DOC, F.array(run(forwards), run(backwards)).alias("runs"))
-    return both.select(*_DOC, F.inline("runs")).where(F.col("words") >= min_words).drop("words").distinct()
 
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs more than once."""
+    return rows.join(rows.groupBy(key).count().where("count > 1").select(key), key, "left_semi")
 
-def _later_runs(runs: DataFrame) -> DataFrame:
-    """Runs that occurred before, in order of id and line, without overlapping that first occurrence."""
-    place = F.struct(*_DOC, "start", "end")
-    seen = runs.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b"))
-    candidates = runs.join(seen.where("a != b").select("fingerprint"), "fingerprint", "left_semi")
-    firsts = candidates.groupBy("content").agg(F.min(place).alias("first"))
+
+def _with_later(rows: DataFrame, key: str, min_words: int) -> DataFrame:
+    """Add ``later``: whether the same ``key`` stood before, in order of id and word, without overlapping this place."""
+    firsts = rows.groupBy(key).agg(F.min(F.struct(*_PLACE)).alias("first"))
     same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
-    return candidates.join(firsts, "content").where(~same_text | (F.col("start") > F.col("first.end")))
+    return rows.join(firsts, key).withColumn("later", ~same_text | (F.col("start") >= F.col("first.start") + min_words)).drop("first")
+
+
+def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(doc_id, text_key, deleted) of documents with passages to delete; ``deleted`` lists their first and last words, from 1."""
+    texts = docs.select("doc_id", "text", _text_key().alias("text_key"))
+    found = texts.select(*_DOC, F.inline(_let(_word_hashes(F.col("text")), lambda w: _runs_of(w, min_words))))
+    # A row that repeats id and text counts once.
+    runs = _repeated(reliable_checkpoint(found, "runs"), "seed").dropDuplicates(_PLACE)
+    marked = reliable_checkpoint(_with_later(runs, "content", min_words), "marked-runs")
+    ends = _repeated(marked.where("NOT later"), "seed").groupBy(*_DOC).agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    windows = _let(_word_hashes(F.col("text")), lambda w: F.flatten(F.transform("runs", lambda r: F.transform(
+        F.sequence(r["start"], r["end"]), lambda i: F.struct(i.alias("start"), F.xxhash64(F.slice(w, i, min_words)).alias("content"))))))
+    same = (F.col("d.text_key") == F.col("r.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))
+    compared = texts.alias("d").join(ends.alias("r"), same).select("d.doc_id", "d.text_key", F.inline(windows))
+    single = _with_later(reliable_checkpoint(compared, "windows"), "content", min_words).withColumn("end", F.col("start"))
+    return _merged(marked.where("later").select(*_PLACE, "end").unionByName(single.where("later").select(*_PLACE, "end")), min_words)
+
+
+def _merged(windows: DataFrame, min_words: int) -> DataFrame:
+    """The words of all windows of a document as an ordered list of ranges that do not touch."""
+    reach = windows.groupBy(*_PLACE).agg((F.max("end") + min_words - 1).alias("end"))
+    doc = Window.partitionBy(*_DOC).orderBy("start")
+    before = F.max("end").over(doc.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = reach.withColumn("fresh", F.coalesce(F.col("start") > before + 1, F.lit(True)).cast("int"))
+    ranges = fresh.withColumn("range", F.sum("fresh").over(doc)).groupBy(*_DOC, "range").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"))
+    return ranges.groupBy(*_DOC).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("deleted"))
+
+
+def _newlines(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+
+
+def _without(text: Column, deleted: Column) -> Column:
+    """The text without the deleted words and the lines they leave empty, and how many lines went."""
+    def left_by(pieces: Column, r: Column) -> Column:
+        gone = F.array_join(F.slice(pieces, r["start"], r["end"] - r["start"] + 1), "")
+        inside_line = (r["start"] > 1) & ~F.endswith(F.get(pieces, r["start"] - 2), F.lit("\n"))
+        return F.when(inside_line, F.when(F.contains(gone, F.lit("\n")), "\n").otherwise("")).otherwise(
+            F.regexp_extract(F.get(pieces, r["start"] - 1), rf"^(?:[{_SPACE}]*\n)?", 0))
+
+    def cleaned(pieces: Column) -> Column:
+        def part(r: Column, n: Column) -> Column:
+            done = F.coalesce(F.get(deleted, n - 1)["end"], F.lit(0))
+            return F.concat(F.array_join(F.slice(pieces, done + 1, r["start"] - done - 1), ""), left_by(pieces, r))
 
+        last = F.element_at(deleted, -1)["end"]
+        rest = F.concat(F.array_join(F.slice(pieces, last + 1, F.size(pieces)), ""),
+                        F.substr(text, F.length(F.array_join(pieces, "")) + 1))
+        open_end = (last == F.size(pieces)) & ~F.endswith(text, F.lit("\n")) & ~F.endswith(F.element_at(pieces, -1), F.lit("\n"))
+        return _let(F.concat(F.array_join(F.transform(deleted, part), ""), rest), lambda kept: _let(
+            F.when(open_end, F.regexp_replace(kept, r"\n\z", "")).otherwise(kept), lambda out: F.struct(
+                out.alias("text"), (_newlines(text) - _newlines(out) + (open_end & (kept == "")).cast("int")).alias("lines"))))
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, text_key, deleted) of documents with passages to delete; ``deleted`` lists their line numbers, from 0."""
-    runs = reliable_checkpoint(_runs(_lines(docs), min_words), "runs")
-    reach = _later_runs(runs).groupBy(*_DOC, "start").agg(F.max("end").alias("end"))
-    upto = Window.partitionBy(*_DOC).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    fresh = reach.withColumn("start", F.greatest("start", F.coalesce(F.max("end").over(upto) + 1, F.lit(0))))
-    numbers = fresh.where("start <= end").select(*_DOC, F.explode(F.sequence("start", "end")).alias("line"))
-    return numbers.groupBy(*_DOC).agg(F.array_sort(F.collect_list("line")).alias("deleted"))
+    return _let(F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0)), cleaned)
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, text, deleted_lines) for every row of ``docs`` (doc_id, text), repeated passages taken out.
 
-    A line is deleted if it belongs to a passage of at least ``min_words`` words,
-    of whole lines, that occurred in a document of smaller id or further up in
-    this one; blank lines inside the passage go with it.  The first occurrence stays
-    whole unless parts of it repeat something earlier still.  Lines are compared without
-    spaces at their ends.  Null texts stay null, a text that only repeats others
-    becomes empty, and rows that repeat id and text are treated alike.
+    A word is deleted if it belongs to a passage of at least ``min_words`` words that
+    occurred in a document of smaller id or further up in this one, wherever in a
+    line the passage starts and ends.  Lines left without words go, with blank lines
+    inside the passage; ``deleted_lines`` counts them.  The first occurrence stays whole
+    unless parts of it repeat something earlier still.  Words are compared exactly,
+    the white space between them is not.  Null texts stay null, a text that only repeats
+    others becomes empty, and rows that repeat id and text are treated alike.
     """
-    deleted = repeated_lines(docs, min_words)
+    deleted = repeated_words(docs, min_words)
     keyed = docs.select("doc_id", "text", _text_key().alias("text_key")).alias("d")
-    found = deleted.alias("r")
     same = (F.col("d.text_key") == F.col("r.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "deleted")
-    cleaned = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
-    return (keyed.join(found, same, "left")
-            .select("d.doc_id", F.when(F.col("deleted").isNull(), F.col("text")).otherwise(cleaned).alias("text"),
-                    F.coalesce(F.size("deleted"), F.lit(0)).alias("deleted_lines")))
+    cleaned = F.when(F.col("deleted").isNotNull(), _without(F.col("text"), F.col("deleted")))
+    return (keyed.join(deleted.alias("r"), same, "left").select("d.doc_id", "text", "deleted", cleaned.alias("cleaned"))
+            .select("doc_id", F.when(F.col("deleted").isNull(), F.col("text")).otherwise(F.col("cleaned.text")).alias("text"),
+                    F.coalesce("cleaned.lines", F.lit(0)).alias("deleted_lines")))

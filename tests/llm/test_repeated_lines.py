@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -9,28 +10,35 @@ from tests.conftest import data
 from tests.llm.rows import no_documents, odd_documents, sentence
 
 
-def brute_force(rows: set[tuple], min_words: int) -> dict[tuple, set[int]]:
-    """Line numbers to delete: every stretch of enough words is compared with all that came before."""
+SPACE, WORD = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]+"
+
+
+def brute_force(rows: set[tuple], min_words: int) -> dict[tuple, tuple]:
+    """Text and number of deleted lines of every row: every window of words is compared with all that came before."""
     seen: dict[tuple, tuple] = {}
-    gone: dict[tuple, set[int]] = {r: set() for r in rows}
+    out = {}
     for row in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
-        lines = [(i, line.strip(" "), len(line.split())) for i, line in enumerate((row[1] or "").split("\n")) if line.split()]
-        for a in range(len(lines)):
-            for b in range(a, len(lines)):
-                if sum(n for _, _, n in lines[a:b + 1]) >= min_words:
-                    key = tuple(text for _, text, _ in lines[a:b + 1])
-                    first = seen.setdefault(key, (row, lines[b][0]))
-                    if first[0] != row or lines[a][0] > first[1]:
-                        gone[row] |= set(range(lines[a][0], lines[b][0] + 1))
-                    if b - a > 12:
-                        break
-    return gone
+        lines = [re.findall(f"{SPACE}*{WORD}{SPACE}*", line) for line in (row[1] or "").split("\n")]
+        words = [piece.strip(" \t\v\f\r") for line in lines for piece in line]
+        gone: set[int] = set()
+        for a in range(len(words) - min_words + 1):
+            first = seen.setdefault(tuple(words[a:a + min_words]), (row, a))
+            if first[0] != row or a >= first[1] + min_words:
+                gone |= set(range(a, a + min_words))
+        kept, at = [], 0
+        for text, line in zip((row[1] or "").split("\n"), lines):
+            left = [piece for i, piece in enumerate(line, at) if i not in gone]
+            at += len(line)
+            if left or not line and not {at - 1, at} <= gone:
+                kept.append("".join(left) if line else text)
+        out[row] = (None if row[1] is None else "\n".join(kept), len(lines) - len(kept))
+    return out
 
 
 def compare(docs, min_words: int) -> int:
     rows = [(r["doc_id"], r["text"]) for r in docs.select("doc_id", "text").collect()]
-    gone = brute_force(set(rows), min_words)
-    wanted = [(i, None if t is None else "\n".join(x for n, x in enumerate(t.split("\n")) if n not in gone[i, t]), len(gone[i, t])) for i, t in rows]
+    cleaned = brute_force(set(rows), min_words)
+    wanted = [(r[0], *cleaned[r]) for r in rows]
     got = [tuple(r) for r in without_repeated_lines(docs, min_words).collect()]
     assert sorted(got, key=str) == sorted(wanted, key=str)
     return sum(w[2] for w in wanted)
@@ -47,6 +55,21 @@ def test_shuffled_passages_equal_a_comparison_of_all_stretches(spark, min_words)
     assert compare(spark.createDataFrame(docs, "doc_id long, text string"), min_words)
 
 
+def test_passages_that_start_and_end_inside_lines(spark):
+    """Invented texts: a passage around whole lines, one without any whole line, and one that repeats at once."""
+    shared = [sentence(i, n) for i, n in enumerate([20, 4, 21, 14])]
+    inner = sentence(9, 55)
+    docs = [(1, "\n".join([sentence(20, 9) + " " + shared[0], *shared[1:3], shared[3] + " " + sentence(21, 9), "", "end"])),
+            (2, "\n".join(["top", sentence(22, 9) + " " + shared[0], *shared[1:3], shared[3] + " " + sentence(23, 9)])),
+            (3, sentence(24, 30) + " " + inner + " " + sentence(25, 30)), (4, sentence(26, 7) + " " + inner + " " + sentence(27, 8)),
+            (5, "again " * 130), (6, sentence(28, 5) + "\n" + inner + "\n\n" + sentence(29, 5) + " " + inner)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    compare(table, 50)
+    texts = {r["doc_id"]: r["text"] for r in without_repeated_lines(table).collect()}
+    assert texts[2] == f"top\n{sentence(22, 9)} \n{sentence(23, 9)}"
+    assert texts[4] == f"{sentence(26, 7)} {sentence(27, 8)}"
+
+
 def test_given_and_odd_documents(spark):
     assert compare(spark.read.parquet(f"{data('sf0.001')}/documents.parquet"), 50)
     compare(odd_documents(spark).where("doc_id IS NOT NULL AND doc_id <> 13"), 50)
