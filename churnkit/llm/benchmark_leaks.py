@@ -19,10 +19,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.llm.text import mix, run_starts, shingle_hashes, text_slices
+from churnkit.session import reliable_checkpoint
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -106,6 +107,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts that are null or blank match nothing.  Repeated documents or items give
     repeated rows.
     """
+    return _leaks(docs, benchmark, F.col("doc_id"))
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, key: Column) -> DataFrame:
+    """``benchmark_leaks`` with ``key`` in place of the document's id."""
     spark = docs.sparkSession
     id_type = benchmark.schema["item_id"].dataType.simpleString()
 
@@ -119,9 +125,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             kind = pa.list_(pa.struct([("item_id", _arrow_type(id_type)), ("containment", pa.float64())]))
             return pa.array(index.value.contained(texts), kind)
 
-        return docs.select("doc_id", F.inline(leaks("text")))
+        return docs.select(key, F.inline(leaks("text")))
 
-    none = docs.select("doc_id", F.lit(None).cast(id_type).alias("item_id"), F.lit(0.0).alias("containment")).limit(0)
+    none = docs.select(key, F.lit(None).cast(id_type).alias("item_id"), F.lit(0.0).alias("containment")).limit(0)
     return reduce(DataFrame.unionAll, [search(b) for b in _blocks(benchmark)] or [none])
 
 
@@ -129,6 +135,12 @@ def _arrow_type(name: str) -> pa.DataType:
     return {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[name]
 
 
-def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item; rows without an id stay."""
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, any others) whose text contains no item of ``benchmark``.
+
+    Only the text decides, so rows that share an id or have none are judged separately.
+    """
+    text_key = F.xxhash64("text").alias("text_key")
+    leaking = reliable_checkpoint(_leaks(docs, benchmark, text_key).select("text_key").distinct(), "leaks")
+    rows = docs.select(F.struct("*").alias("row"), text_key)
+    return rows.join(leaking, "text_key", "left_anti").select("row.*")

@@ -2,7 +2,8 @@
 
 Sizes are words.  A source's repetition rate is its target over its size; every
 document is taken floor(rate) times, and once more with the rate's fraction as
-probability, decided by a number drawn from its id.  Only SQL functions are used.
+probability, decided by a number drawn from its id and text.  Rows that are equal in
+both are numbered and draw one by one.  Only SQL functions are used.
 """
 
 from __future__ import annotations
@@ -52,13 +53,17 @@ def source_rates(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repea
         .otherwise(F.lit(0.0)).alias("rate"))
 
 
-def _draw(doc_id: Column, seed: int) -> Column:
-    """A number from 0 to 1 that depends on id and seed only."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 11) / F.lit(float(1 << 53))
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
+def _draw(seed: int) -> Column:
+    """A number from 0 to 1 that depends on seed, ``row_key`` and ``nth`` only."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_key", F.col("nth").cast("int")), 11) / F.lit(float(1 << 53))
 
 
 def source_plan(sizes: DataFrame, seed: int = SEED) -> DataFrame:
-    """``source_rates`` of documents' (doc_id, source, size) and the draw below which a document gets its extra copy.
+    """``source_rates`` of ``document_sizes`` and the draw below which a document gets its extra copy.
 
     That threshold is the quantile of the source's draws, weighted by words, at the
     rate's fraction.  So a document's chance is the fraction, and the copied words
@@ -67,7 +72,7 @@ def source_plan(sizes: DataFrame, seed: int = SEED) -> DataFrame:
     """
     rates = reliable_checkpoint(source_rates(sizes), "rates").withColumnRenamed("source", "of_source")
     same_source = F.col("source").eqNullSafe(F.col("of_source"))
-    drawn = sizes.withColumn("draw", _draw(F.col("doc_id"), seed)).withColumn("step", F.floor(F.col("draw") * STEPS))
+    drawn = sizes.withColumn("draw", _draw(seed)).withColumn("step", F.floor(F.col("draw") * STEPS))
     steps = drawn.groupBy("source", "step").agg(F.sum("size").alias("words"))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("step"))
     wanted = (F.col("rate") - F.floor("rate")) * F.col("source_size")
@@ -85,32 +90,46 @@ def source_plan(sizes: DataFrame, seed: int = SEED) -> DataFrame:
     return reliable_checkpoint(plan, "mix-plan")
 
 
-def copies(doc_id: Column, seed: int = SEED) -> Column:
-    """How often a document is taken, given its source's ``rate`` and ``threshold``."""
-    return (F.floor("rate") + (_draw(doc_id, seed) < F.col("threshold")).cast("int")).cast("int")
+def copies(seed: int = SEED) -> Column:
+    """How often a document is taken, given its ``row_key``, ``nth`` and its source's ``rate`` and ``threshold``."""
+    return (F.floor("rate") + (_draw(seed) < F.col("threshold")).cast("int")).cast("int")
 
 
 def mix_sizes(sizes: DataFrame, seed: int = SEED) -> DataFrame:
-    """What the mix takes of each document of (doc_id, source, size): source_size, target, copies and taken words."""
+    """What the mix takes of each document of ``document_sizes``: source_size, target, copies and taken words."""
     plan = source_plan(sizes, seed).withColumnRenamed("source", "of_source")
     return (sizes.join(plan, F.col("source").eqNullSafe(F.col("of_source")))
-            .withColumn("copies", copies(F.col("doc_id"), seed))
-            .withColumn("taken", F.col("copies") * F.col("size")).drop("of_source", "threshold"))
+            .withColumn("copies", copies(seed))
+            .withColumn("taken", F.col("copies") * F.col("size")).drop("of_source", "threshold", "row_key", "nth"))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """(doc_id, source, size in words) of ``docs``, written once since the plan reads it several times."""
-    return reliable_checkpoint(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    """(doc_id, source, size in words, row_key, nth) of ``docs``, written once since the plan reads it several times.
+
+    ``nth`` counts the rows that agree in id, text and source, from 0.
+    """
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _row_key())
+    equal = sizes.groupBy("doc_id", "source", "size", "row_key").agg(F.count("*").cast("int").alias("rows"))
+    return reliable_checkpoint(equal.withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("rows") - 1))).drop("rows"), "sizes")
+
+
+def _numbered(docs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(row, row_key, nth) of ``docs``; only rows that repeat id and text are brought together to count them."""
+    repeated = reliable_checkpoint(sizes.where("nth > 0").select("row_key").distinct(), "repeated")
+    rows = docs.select(F.struct("*").alias("row"), _row_key())
+    equal = Window.partitionBy("row_key", "row.source").orderBy("row_key")
+    return (rows.join(repeated, "row_key", "left_anti").withColumn("nth", F.lit(0))
+            .unionByName(rows.join(repeated, "row_key", "left_semi").withColumn("nth", F.row_number().over(equal) - 1)))
 
 
 def mix_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """The mixed corpus: rows of ``docs`` (doc_id, text, source, any others), each as often as the mix takes it.
 
     Runs agree, whatever the partitioning.  Null texts count as empty, null is a
-    source like any other, and rows that repeat an id are taken equally often.
+    source like any other, and rows that share an id or have none are drawn one by one.
     """
-    plan = source_plan(document_sizes(docs), seed).select(F.col("source").alias("of_source"), "rate", "threshold")
-    rows = docs.select(F.struct("*").alias("row"))
-    taken = rows.join(plan, F.col("row.source").eqNullSafe(F.col("of_source")))
-    repeated = taken.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies(F.col("row.doc_id"), seed))))
+    sizes = document_sizes(docs)
+    plan = source_plan(sizes, seed).select(F.col("source").alias("of_source"), "rate", "threshold")
+    taken = _numbered(docs, sizes).join(plan, F.col("row.source").eqNullSafe(F.col("of_source")))
+    repeated = taken.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies(seed))))
     return repeated.select("row.*")

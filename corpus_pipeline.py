@@ -32,8 +32,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out documents that contain a benchmark item."""
-    leaks = benchmark_leaks.benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return benchmark_leaks.without_leaks(docs, reliable_checkpoint(leaks, "leaks"))
+    return benchmark_leaks.without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -53,12 +53,18 @@ def test_items_of_all_sizes_inside_long_documents(spark, monkeypatch):
     assert sorted(compare(documents, benchmark)) == sorted(found)
 
 
+def test_rows_that_share_an_id_or_have_none_are_judged_by_their_text(spark):
+    rows = [(i, sentence(seed, 80)) for i in (None, 7) for seed in (1, 2)]
+    benchmark = spark.createDataFrame([(1, sentence(1, 80))], "item_id long, text string")
+    clean = leaks.without_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted([(None, sentence(2, 80)), (7, sentence(2, 80))], key=str)
+
+
 def test_odd_rows_and_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, sentence(1, 60)), (2, "one two"), (3, None)], "item_id long, text string")
     docs = odd_documents(spark)
     compare(docs, benchmark)
-    found = leaks.benchmark_leaks(docs, benchmark)
-    clean = leaks.without_leaks(docs, found)
+    clean = leaks.without_leaks(docs, benchmark)
     assert set(clean.columns) == set(docs.columns)
     assert {r[0] for r in clean.select("doc_id").collect()} == {r["doc_id"] for r in docs.collect()} - {4, 5, 6, 7}
     assert leaks.benchmark_leaks(no_documents(spark), benchmark).count() == 0

@@ -4,10 +4,11 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from churnkit.llm.source_mix import mix_documents, mix_sizes, source_rates, word_count
+from churnkit.llm.source_mix import document_sizes, mix_documents, mix_sizes, source_rates, word_count
 from tests.conftest import data
-from tests.llm.rows import no_documents, odd_documents
+from tests.llm.rows import no_documents, odd_documents, sentence
 
 
 def plain_targets(sizes: dict) -> dict:
@@ -40,9 +41,8 @@ def test_targets_equal_repeated_sharing(spark, table):
 
 def test_documents_are_taken_by_rate_and_runs_agree(spark):
     docs = spark.read.parquet(f"{data('sf0.01')}/documents.parquet")
-    sizes = docs.select("doc_id", "source", word_count(docs.text).alias("size"))
-    rows = mix_sizes(sizes).collect()
-    assert sorted(rows) == sorted(mix_sizes(sizes.repartition(5)).collect())
+    rows = mix_sizes(document_sizes(docs)).collect()
+    assert sorted(rows) == sorted(mix_sizes(document_sizes(docs.repartition(5))).collect())
     assert all(int(r["rate"]) <= r["copies"] <= min(int(r["rate"]) + 1, 3) and r["taken"] == r["copies"] * r["size"] for r in rows)
     for source in {r["source"] for r in rows}:
         own = [r for r in rows if r["source"] == source]
@@ -52,6 +52,17 @@ def test_documents_are_taken_by_rate_and_runs_agree(spark):
     assert mixed == copies
 
 
+@pytest.mark.parametrize("same_text", [False, True])
+def test_sources_without_ids_come_to_their_targets(spark, same_text):
+    rows = [(None if s == "b" else 1, sentence(0 if same_text else i, 20), s) for s in "abc" for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes = mix_sizes(document_sizes(docs)).groupBy("source").sum("taken").collect()
+    mixed = mix_documents(docs).groupBy("source").agg(F.sum(word_count(F.col("text")))).collect()
+    assert sorted(map(tuple, sizes)) == sorted(map(tuple, mixed))
+    for source, words in mixed:
+        assert abs(words - {"a": 7500, "b": 3000, "c": 1500}[source]) <= 20
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
     mixed = mix_documents(docs)
