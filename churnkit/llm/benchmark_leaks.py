@@ -6,7 +6,9 @@ up to ``n`` shingles, every document is covered by overlapping windows of ``2n``
 that any passage as long as the item lies in one window that is not much larger
 than the item.  Then contained items have a Jaccard similarity of at least 0.19 to
 their window, whatever the document's length, and with ``PERMUTATIONS`` minima the
-chance to miss one is below one in ten thousand.  Every candidate is verified by
+chance to miss one is below one in ten thousand.  Items of up to ``FEW`` shingles are
+too small for their windows; a document must hold all of their shingles, so it is
+looked up whether it holds the first.  Every candidate is verified by
 the exact share of its distinct shingles that the whole document holds.
 
 Tasks get the items as a broadcast of at most ``BLOCK_BYTES``; a larger benchmark
@@ -28,10 +30,19 @@ from churnkit.session import reliable_checkpoint
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 PERMUTATIONS = 48
+FEW = 4
 BLOCK_BYTES = 32 << 20
 _FACTORS = mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64) << np.uint64(7)) | np.uint64(1)
 
 
+def _matches(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of equal entries, as places in ``values`` and in the sorted ``keys``."""
+    start = np.searchsorted(keys, values, "left")
+    hit = np.flatnonzero(keys[np.minimum(start, len(keys) - 1)] == values)
+    count = np.searchsorted(keys, values[hit], "right") - start[hit]
+    return np.repeat(hit, count), np.repeat(start[hit] - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 class ItemIndex:
     """Minima and shingle sets of a block of items, by size class."""
 
@@ -40,8 +51,11 @@ class ItemIndex:
         self.item_ids = item_ids
         self.shingles = [np.unique(hashes[a:b]) for a, b in zip(edges[:-1], edges[1:])]
         classes: dict[int, list[int]] = {}
+        few = [i for i, found in enumerate(self.shingles) if 0 < len(found) <= FEW]
+        firsts = np.array([self.shingles[i][0] for i in few], np.uint64)
+        self.few, self.firsts = np.array(few, np.int64)[np.argsort(firsts)], np.sort(firsts)
         for i, found in enumerate(self.shingles):
-            if len(found):
+            if len(found) > FEW:
                 classes.setdefault(max(3, int(len(found) - 1).bit_length()), []).append(i)
         self.classes = []
         for exponent, members in sorted(classes.items()):
@@ -50,9 +64,14 @@ class ItemIndex:
             self.classes.append((exponent, np.take_along_axis(minima, order, 1), np.array(members)[order]))
 
     def candidates(self, hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """Rows (text, item) that share a minimum in some window."""
+        """Rows (text, item) that share a minimum in some window, or the first shingle of a short item."""
         found = [np.zeros((0, 2), np.int64)]
         texts = np.flatnonzero(np.diff(edges))
+        if len(self.few):
+            at, items = _matches(self.firsts, hashes)
+            found.append(np.column_stack([np.searchsorted(edges, at, "right") - 1, self.few[items]]))
+        if not self.classes:
+            return np.unique(found[-1], axis=0)
         levels = [(0, np.diff(edges)[texts])]
         for exponent, _, _ in self.classes:
             below, counts = levels[-1]
@@ -66,17 +85,14 @@ class ItemIndex:
                 lows = np.minimum.reduceat(lows, cut)
                 windows = lows.copy()
                 windows[:-1] = np.where(owner[:-1] == owner[1:], np.minimum(lows[:-1], lows[1:]), lows[:-1])
-                start = np.searchsorted(minima[p], windows, "left")
-                hit = np.flatnonzero(minima[p][np.minimum(start, minima.shape[1] - 1)] == windows)
-                count = np.searchsorted(minima[p], windows[hit], "right") - start[hit]
-                items = np.repeat(start[hit] - np.cumsum(count) + count, count) + np.arange(count.sum())
-                found.append(np.column_stack([np.repeat(owner[hit], count), members[p][items]]))
+                at, items = _matches(minima[p], windows)
+                found.append(np.column_stack([owner[at], members[p][items]]))
         return np.unique(np.concatenate(found), axis=0)
 
     def contained(self, texts: pa.Array) -> list[list[dict]]:
         """For each text the items it contains, with the share of their shingles that it holds."""
         out: list[list[dict]] = [[] for _ in range(len(texts))]
-        if not self.classes:
+        if not self.classes and not len(self.few):
             return out
         for low, high in text_slices(texts):
             hashes, edges = shingle_hashes(texts.slice(low, high - low), SHINGLE_WORDS)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from churnkit.llm import benchmark_leaks as leaks
@@ -53,6 +54,14 @@ def test_items_of_all_sizes_inside_long_documents(spark, monkeypatch):
     assert sorted(compare(documents, benchmark)) == sorted(found)
 
 
+def test_no_short_item_inside_a_long_document_is_missed():
+    items = [sentence(1000 + i, 5 + i % 4) for i in range(2000)]
+    index = leaks.ItemIndex(list(range(2000)), pa.array(items))
+    docs = [" ".join([sentence(1, 90), *items[i:i + 20], sentence(2, 90)]) for i in range(0, 2000, 20)]
+    assert [sorted(f["item_id"] for f in found) for found in index.contained(pa.array(docs))] == [
+        list(range(i, i + 20)) for i in range(0, 2000, 20)]
+
+
 def test_rows_that_share_an_id_or_have_none_are_judged_by_their_text(spark):
     rows = [(i, sentence(seed, 80)) for i in (None, 7) for seed in (1, 2)]
     benchmark = spark.createDataFrame([(1, sentence(1, 80))], "item_id long, text string")
