@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import (benchmark_leaks, language_mixture, nearest_vectors, passage_quality, repeated_lines,
-                          shard_slots, simhash_groups, source_mix, token_counts, token_files)
+from churnkit.llm import (benchmark_leaks, language_mixture, nearest_vectors, ngram_automaton, passage_quality,
+                          repeated_lines, shard_slots, simhash_groups, source_mix, token_counts, token_files)
 from churnkit.session import fresh_dir, reliable_checkpoint
 from churnkit.sources.tables import read_table
 
@@ -105,3 +105,10 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the weighted mix of all sources takes of every document."""
     sizes = source_mix.document_sizes(read_table(spark, folder, "documents"))
     return source_mix.mix_sizes(sizes).select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a word-pair model learned from six sevenths of them."""
+    held_out = _fold(F.col("doc_id"), 7) == 2
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("learn"))
+    return ngram_automaton.score_texts(docs).withColumn("held_out", held_out)
