@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from churnkit.config import DEFAULT_COLUMNS as COLS
-from churnkit.operators import correlation, features, sampling
+from churnkit.operators import correlation, entropy_binning, features, sampling
 from churnkit.operators.profiling import class_sizes
 from churnkit.plans.snapshot_reports import categorical_inputs, holders, numeric_inputs, prepared
 
@@ -172,3 +172,9 @@ def selected_slots(spark: SparkSession, folder: str) -> DataFrame:
     fit = snapshot_features(spark, folder)
     rows = [(s.slot, s.column_name, s.category_value, i) for i, s in enumerate(fit.selected_slots())]
     return spark.createDataFrame(rows, "slot int, column_name string, category_value string, position int")
+
+
+def entropy_bins(spark: SparkSession, folder: str) -> DataFrame:
+    """Every numeric input cut into the few ranges that tell churned from other customers."""
+    rows = prepared(spark, folder)
+    return entropy_binning.entropy_bins(rows, numeric_inputs(rows), COLS.label_col)

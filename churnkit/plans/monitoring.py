@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.config import DEFAULT_COLUMNS as COLS
-from churnkit.operators import evaluation, feed, prepare, scoring
+from churnkit.functions.times import utc_date
+from churnkit.operators import evaluation, feed, period_profiles, prepare, resampling, scoring
 from churnkit.operators.scoring import TermModel
 from churnkit.plans.feed_reports import holder_scores, requests, saved_model
-from churnkit.session import reliable_checkpoint
+from churnkit.session import fresh_dir, reliable_checkpoint
 from churnkit.sources.tables import read_table
 
 BANDS = 10
@@ -23,11 +24,6 @@ DRIFT_BINS = 10
 EMPTY_SHARE = 1e-4
 
 
-def utc_date(time: Column) -> Column:
-    """The calendar day in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
-
-
 def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Per tenth of predicted churn probability: rows, mean probability and observed churn rate."""
     scored = holder_scores(spark, folder)
@@ -122,3 +118,18 @@ def prediction_backtest(spark: SparkSession, folder: str) -> DataFrame:
         total((y == 1) & (p == 0.0)).alias("fn"), total((y == 0) & (p == 0.0)).alias("tn"))
     _, precision, recall = evaluation.metric_columns()
     return counts.select("*", precision, recall)
+
+
+def model_metric_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy, precision, recall and ROC AUC of the saved model, and how far each could be off by chance."""
+    return resampling.metric_intervals(holder_scores(spark, folder), COLS.id_col, "margin", COLS.label_col)
+
+
+def feed_period_profiles(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Numeric model inputs of the request feed by day, week and month.
+
+    Daily profiles are kept below ``store``; a later run with the same one only reads newer requests.
+    """
+    model = saved_model(spark, folder)
+    numeric = [c for c in requests(spark, folder).columns if c in model.feature_columns and c not in model.categorical_columns]
+    return period_profiles.period_profiles(period_profiles.add_new_days(requests(spark, folder), store or fresh_dir(spark, "feed-profiles"), numeric))

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnkit.config import DEFAULT_COLUMNS as COLS
 from churnkit.plans.feed_reports import saved_model
 from churnkit.session import fresh_dir
 from churnkit.sources.tables import read_table, table_path
 from churnkit.streaming import feed_stream as fs
+from churnkit.streaming import flag_alerts
 
 FLAGGED = "request_id bigint, CLIENTNUM bigint, batch_id string, received_at timestamp, margin double"
 QUARANTINE = "request_id bigint, column_name string, problem string, value string, CLIENTNUM bigint"
@@ -53,8 +55,12 @@ def stream_score_flagged_ids(spark: SparkSession, folder: str, run_dir: str | No
     # Both queries read the same landing folder and run side by side.
     quarantine, _ = start_quarantine(spark, folder, run_dir)
     flagged, output = start_flagged(spark, folder, run_dir)
-    fs.run_to_end(flagged)
-    fs.run_to_end(quarantine)
+    try:
+        fs.run_to_end(flagged)
+        fs.run_to_end(quarantine)
+    finally:
+        for query in (flagged, quarantine):
+            query.stop()
     return spark.read.schema(f"{FLAGGED}, arrival_date date").parquet(output).drop("arrival_date")
 
 
@@ -69,3 +75,11 @@ def stream_batch_report(spark: SparkSession, folder: str, run_dir: str | None =
     """Stream the feed and keep the per-batch scoring report table current."""
     run_dir = run_dir or fresh_dir(spark, "stream-report")
     return fs.latest_report(spark, run_batch_report(spark, folder, run_dir))
+
+
+def stream_lasting_flag_alerts(spark: SparkSession, folder: str, run_dir: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the feed and list the customers who stayed flagged for at least seven days."""
+    run_dir = run_dir or fresh_dir(spark, "stream-alerts")
+    paths = fs.StreamPaths(f"{run_dir}/checkpoint-alerts", f"{run_dir}/flag-moments")
+    fs.run_to_end(flag_alerts.keep_moments(_feed(spark, folder, files_per_trigger), saved_model(spark, folder), COLS.id_col, paths))
+    return flag_alerts.lasting_flags(spark.read.parquet(paths.output), COLS.id_col)

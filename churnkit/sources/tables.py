@@ -34,19 +34,29 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.parquet(path)
 
 
-def newest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest complete version below ``root`` (marked by ``_SUCCESS``), if there is one."""
+def _versions(spark: SparkSession, root: str) -> list[str]:
+    """The complete versions below ``root`` (marked by ``_SUCCESS``), newest first."""
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(root)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(base):
-        return None
+        return []
     versions = sorted((s.getPath() for s in fs.listStatus(base)
                        if s.isDirectory() and s.getPath().getName().startswith(VERSION_PREFIX)),
                       key=lambda p: p.getName(), reverse=True)
-    complete = (p for p in versions if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
-    newest = next(complete, None)
-    return None if newest is None else spark.read.parquet(newest.toString())
+    return [p.toString() for p in versions if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+
+
+def newest_version(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest complete version below ``root``, if there is one."""
+    versions = _versions(spark, root)
+    return spark.read.parquet(versions[0]) if versions else None
+
+
+def read_versions(spark: SparkSession, root: str) -> DataFrame | None:
+    """The rows of all complete versions below ``root`` together, if there are any."""
+    versions = _versions(spark, root)
+    return spark.read.parquet(*versions) if versions else None
 
 
 def publish_version(df: DataFrame, root: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnkit.config import DEFAULT_COLUMNS as COLS
+from churnkit.functions.times import utc_date
 from churnkit.operators import scoring
 from churnkit.operators.scoring import TermModel
 from churnkit.session import persist
@@ -84,7 +85,7 @@ def _append_new(batch: DataFrame, table: str, keys: list[str]) -> tuple[DataFram
 
     Returns the whole table afterwards and a filter for the arrival dates of the micro-batch.
     """
-    dated = batch.withColumn(ARRIVAL, F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date")))
+    dated = batch.withColumn(ARRIVAL, F.coalesce(utc_date(F.col("received_at")), F.lit("1970-01-01").cast("date")))
     same_dates = F.col(ARRIVAL).isin([r[0] for r in dated.select(ARRIVAL).distinct().collect()])
     spark, fresh = batch.sparkSession, dated.dropDuplicates(keys)
 
@@ -97,14 +98,22 @@ def _append_new(batch: DataFrame, table: str, keys: list[str]) -> tuple[DataFram
     return stored(), same_dates
 
 
+def start_writing(rows: DataFrame, paths: StreamPaths, write, available_now: bool) -> StreamingQuery:
+    """Hand every micro-batch to ``write``; progress is kept in ``paths.checkpoint``."""
+    writer = rows.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
+
+
 def _start(rows: DataFrame, paths: StreamPaths, write, available_now: bool) -> StreamingQuery:
+    """As ``start_writing``, with the micro-batch cached while ``write`` reads it several times."""
     def write_cached(batch: DataFrame, batch_id: int) -> None:
         batch = persist(batch)
-        write(batch, batch_id)
-        batch.unpersist()
+        try:
+            write(batch, batch_id)
+        finally:
+            batch.unpersist()
 
-    writer = rows.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write_cached)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
+    return start_writing(rows, paths, write_cached, available_now)
 
 
 def append_to_table(rows: DataFrame, paths: StreamPaths, keys: list[str], available_now: bool = True) -> StreamingQuery:
