@@ -23,61 +23,92 @@ from churnkit.llm.text import split_words, text_slices
 
 END_ID = 1
 ROW_GROUP = 1000
-MAX_KNOWN = 400_000
-_PLAIN = r"^([A-Za-z]+)([.,]?)$"
+MAX_KNOWN = 1_000_000
+#: Letters whose lower case is one character, and a mark that stands alone.
+_PLAIN = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_MARKS = ["", ".", ","]
+
+
+def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``lengths`` of them, end to end."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
 class TextEncoder:
-    """Encodes whole texts with a ``tokenizers`` file and remembers up to ``MAX_KNOWN`` distinct words.
+    """Encodes whole texts with a ``tokenizers`` file and remembers the ids of the first ``MAX_KNOWN`` distinct words.
 
-    That needs a tokenizer which never joins characters across white space; with
-    any other, texts are encoded one by one.  Words of ASCII letters, with a full
-    stop or comma at most, skip the search for pieces if the tokenizer always
-    lower-cases them and splits off the mark.
+    That needs a tokenizer which never joins characters across white space; with any other, texts
+    are encoded one by one.  If the tokenizer always lower-cases words of Latin letters and splits
+    off a full stop or comma behind them, such words are looked up in lower case without the mark.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, tuple[int, ...]] = {}
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = (self._pieces("Ab c\n1") == self._pieces("Ab") + self._pieces("c") + self._pieces("1")
                         and not any(re.search(r"\s", t) for t in added))
-        self.plain = (self.by_word and self._pieces("Ab.") == ["ab", "."] and self._pieces("Ab,") == ["ab", ","]
+        # Some tokenizers spell letters outside ASCII by their bytes.
+        self.spelled = {ord(c): "".join(self._pieces(c)) for c in map(chr, range(0xDF, 0x100)) if c.isalpha()}
+        self.plain = (self.by_word and self._pieces("AÉb.") == ["aéb".translate(self.spelled), "."] and self._pieces("Ab,") == ["ab", ","]
                       and not any(re.match(_PLAIN, t) for t in added))
+        self.words = pa.array([], pa.string())
+        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
+        marks = self._encode(_MARKS) if self.plain else [()]
+        self.mark_ids, self.mark_sizes = np.array([m[0] if m else 0 for m in marks], np.int32), np.array([len(m) for m in marks])
 
     def _pieces(self, text: str) -> list[str]:
         t = self.tokenizer
         text = t.normalizer.normalize_str(text) if t.normalizer else text
         return [p for p, _ in t.pre_tokenizer.pre_tokenize_str(text)] if t.pre_tokenizer else [text]
 
-    def _encode(self, texts: list[str]) -> list[tuple[int, ...]]:
-        return [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _word_ids(self, words: pa.Array) -> list[tuple[int, ...]]:
-        """Ids of distinct words; those met before come from memory."""
-        if len(self.known) > MAX_KNOWN:
-            self.known.clear()
-        known, out = self.known, words.to_pylist()
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _new_ids(self, words: pa.Array) -> list[list[int]]:
+        """Ids of words not met before; plain ones skip the search for pieces."""
+        if not self.plain:
+            return self._encode(words.to_pylist())
+        plain = pc.match_substring_regex(words, _PLAIN)
+        tokenize = self.tokenizer.model.tokenize
+        known = iter([[t.id for t in tokenize(w.translate(self.spelled))] for w in words.filter(plain).to_pylist()])
+        others = iter(self._encode(words.filter(pc.invert(plain)).to_pylist()))
+        return [next(known if p else others) for p in plain.to_pylist()]
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For distinct words, where each one's ids start and how many there are, and the ids themselves."""
+        place = pc.index_in(words, value_set=self.words)
+        new = words.filter(place.is_null())
+        found = self._new_ids(new)
+        starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(f) for f in found], dtype=np.int64))
+        ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int32))
+        at = np.array(place.fill_null(0), np.int64)
+        at[np.asarray(place.is_null())] = len(self.words) + np.arange(len(new))
+        room = max(MAX_KNOWN - len(self.words), 0)
+        self.words = pa.concat_arrays([self.words, new[:room]])
+        self.starts = starts[:len(self.words) + 1]
+        self.ids = ids[:self.starts[-1]]
+        return starts[at], starts[at + 1] - starts[at], ids
+
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each distinct word, and all of them end to end."""
+        mark = np.zeros(len(words), np.int64)
         if self.plain:
-            model = self.tokenizer.model
-            plain = np.asarray(pc.match_substring_regex(words, _PLAIN))
-            lowered = pc.ascii_lower(words.filter(pa.array(plain))).to_pylist()
-            for i, word in zip(np.flatnonzero(plain).tolist(), lowered):
-                stem, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
-                for piece in (stem, mark) if mark else (stem,):
-                    if piece not in known:
-                        known[piece] = tuple(t.id for t in model.tokenize(piece))
-                out[i] = known[stem] + known[mark] if mark else known[stem]
-            rest = np.flatnonzero(~plain).tolist()
-        else:
-            rest = range(len(out))
-        new = [out[i] for i in rest if out[i] not in known]
-        known.update(zip(new, self._encode(new)))
-        for i in rest:
-            out[i] = known[out[i]]
-        return out
+            plain = pc.match_substring_regex(words, _PLAIN)
+            for code, sign in enumerate(_MARKS[1:], 1):
+                mark[np.asarray(pc.and_(plain, pc.ends_with(words, sign)))] = code
+            words = pc.if_else(plain, pc.utf8_rtrim(pc.utf8_lower(words), ".,"), words)
+        coded = words.dictionary_encode()
+        place = coded.indices.to_numpy(zero_copy_only=False)
+        starts, sizes, ids = self._look_up(coded.dictionary)
+        starts, sizes, extra = starts[place], sizes[place], self.mark_sizes[mark]
+        out = np.empty((sizes + extra).sum(), np.int32)
+        ends = np.cumsum(sizes + extra)
+        out[_ragged(ends - sizes - extra, sizes)] = ids[_ragged(starts, sizes)]
+        out[ends[extra > 0] - 1] = self.mark_ids[mark[extra > 0]]
+        return sizes + extra, out
 
     def encode(self, texts: pa.Array, end_id: int = END_ID) -> pa.Array:
         """Ids of every text and ``end_id`` behind them; a null text has only the end."""
@@ -89,14 +120,12 @@ class TextEncoder:
             return pa.array([(*ids, end_id) for ids in self._encode(pc.fill_null(texts, "").to_pylist())], pa.list_(pa.int32()))
         words, starts = split_words(texts)
         coded = words.dictionary_encode()
-        table = [*self._word_ids(coded.dictionary), (end_id,)]
-        sizes = np.fromiter(map(len, table), np.int64, len(table))
-        ids = np.fromiter(chain.from_iterable(table), np.int32, sizes.sum())
-        codes = np.insert(coded.indices.to_numpy(zero_copy_only=False), starts[1:], len(table) - 1)
+        sizes, ids = self._word_ids(coded.dictionary)
+        sizes, ids = np.append(sizes, 1), np.append(ids, np.int32(end_id))
+        codes = np.insert(coded.indices.to_numpy(zero_copy_only=False), starts[1:], len(sizes) - 1)
         lengths = sizes[codes]
-        ends = np.cumsum(lengths)
-        flat = ids[np.repeat((np.cumsum(sizes) - sizes)[codes] - ends + lengths, lengths) + np.arange(ends[-1])]
-        text_ends = ends[starts[1:] + np.arange(len(texts))]
+        flat = ids[_ragged((np.cumsum(sizes) - sizes)[codes], lengths)]
+        text_ends = np.cumsum(lengths)[starts[1:] + np.arange(len(texts))]
         return pa.ListArray.from_arrays(pa.array(np.append(0, text_ends), pa.int32()), pa.array(flat, pa.int32()))
 
 
