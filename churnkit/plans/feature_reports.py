@@ -11,6 +11,7 @@ Only model-sized results come back to the driver.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -46,27 +47,30 @@ def rows_where(rows: TrainingRows, condition: Column) -> TrainingRows:
 
 @dataclass
 class FeatureFit:
+    """Columns kept after pruning; what further steps learn from the usable rows is fitted when first asked for, once."""
+
     rows: TrainingRows
     correlations: DataFrame
     kept: list[str]
     usable: DataFrame
-    layout: features.FeatureLayout
-    vectors: DataFrame
-    _scores: DataFrame | None = None
-    _selected: list[int] | None = None
 
-    @property
+    @cached_property
+    def layout(self) -> features.FeatureLayout:
+        """Vocabularies, slots and their ranges."""
+        return features.fit_layout(self.usable, self.kept, self.rows.categorical)
+
+    @cached_property
+    def vectors(self) -> DataFrame:
+        return features.feature_vectors(self.usable, self.layout, [COLS.id_col, COLS.label_col])
+
+    @cached_property
     def scores(self) -> DataFrame:
-        """Chi-square table, computed once and kept (one row per slot)."""
-        if self._scores is None:
-            self._scores = features.chi_square_scores(self.vectors, "scaled", COLS.label_col)
-        return self._scores
+        """Chi-square table (one row per slot)."""
+        return features.chi_square_scores(self.vectors, "scaled", COLS.label_col)
 
-    @property
+    @cached_property
     def selected(self) -> list[int]:
-        if self._selected is None:
-            self._selected = features.selected_slot_ids(self.scores)
-        return self._selected
+        return features.selected_slot_ids(self.scores)
 
     def selected_slots(self) -> list[features.Slot]:
         return [self.layout.slots[i] for i in self.selected]
@@ -82,14 +86,12 @@ def local_copy(df: DataFrame) -> DataFrame:
 
 
 def fit_features(rows: TrainingRows, threshold: float = 0.6, absolute: bool = False) -> FeatureFit:
-    """Prune correlated columns, then learn vocabularies, ranges and the selected slots from ``rows`` alone."""
+    """Prune correlated columns; vocabularies, ranges and the selected slots follow from ``rows`` alone."""
     pair_rows = correlation.pairwise_correlation(rows.balanced, rows.numeric).collect()
     corr = rows.balanced.sparkSession.createDataFrame(pair_rows, "col_a string, col_b string, r double")
     kept = correlation.pruned_from_rows(rows.numeric, pair_rows, threshold, absolute)
     usable = features.usable_rows(rows.balanced, kept, rows.categorical)
-    layout = features.fit_layout(usable, kept, rows.categorical)
-    vectors = features.feature_vectors(usable, layout, [COLS.id_col, COLS.label_col])
-    return FeatureFit(rows, corr, kept, usable, layout, vectors)
+    return FeatureFit(rows, corr, kept, usable)
 
 
 def snapshot_training_rows(spark: SparkSession, folder: str) -> TrainingRows:

@@ -115,7 +115,7 @@ class GridResult:
 
 
 def search_grid(rows: TrainingRows, grid: list[Candidate], train_ratio: float = 0.7,
-                salt: str = TUNING_SALT, parallelism: int = 2) -> GridResult:
+                salt: str = TUNING_SALT, parallelism: int = 4) -> GridResult:
     """Validation AUC of every candidate on an id-keyed split (copies of an id stay together).
 
     Features are fitted on the training side only, so validation rows shape
@@ -160,9 +160,11 @@ def best_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_staged_model(fit: FeatureFit, candidate: Candidate):
-    """Fit the six stock stages on the usable training rows."""
-    stages = staged_model.churn_pipeline(fit.kept, fit.layout.categorical, candidate, COLS.label_col)
-    return stages.fit(fit.usable)
+    """Fit the six stock stages on the usable training rows, which are written once for all of them."""
+    stages = staged_model.churn_pipeline(fit.kept, fit.rows.categorical, candidate, COLS.label_col)
+    columns = fit.usable.select(*fit.kept, *fit.rows.categorical, COLS.label_col)
+    with temporary_checkpoint(columns, "training-rows") as table:
+        return stages.fit(table)
 
 
 def staged_model_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,10 +206,10 @@ def holdout_run(spark: SparkSession, prepared_rows: DataFrame, grid: list[Candid
     best, auc = search_grid(train_rows, grid).best
     fit = fit_features(train_rows)
     model = fit_staged_model(fit, best)
-    usable_test = features.usable_rows(test_prepared, fit.kept, fit.layout.categorical)
+    usable_test = features.usable_rows(test_prepared, fit.kept, fit.rows.categorical)
     # Categories never seen in training cannot be encoded: such test rows are left out.
-    for c in fit.layout.categorical:
-        usable_test = usable_test.filter(F.col(c).isin(fit.layout.vocab[c]))
+    for c, known in zip(fit.rows.categorical, model.stages[0].labelsArray):
+        usable_test = usable_test.filter(F.col(c).isin(list(known)))
     return HoldoutResult(best, auc, model, fit, test_prepared, margin_scored(model, usable_test))
 
 
