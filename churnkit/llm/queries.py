@@ -79,9 +79,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Number of tokens of every document under a unigram vocabulary."""
+    """Number of tokens of every document under a unigram vocabulary with scores learned from all of them."""
     docs = read_table(spark, folder, "documents")
-    return docs.select("doc_id", token_counts.token_count(F.col("text"), _tokenizer("piece_bpe_32k.model")).alias("n_tokens"))
+    scores = token_counts.learn_scores(docs, _tokenizer("piece_bpe_32k.model"))
+    return docs.select("doc_id", token_counts.token_count(F.col("text"), scores, spark).alias("n_tokens"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

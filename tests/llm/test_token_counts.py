@@ -4,11 +4,14 @@ import os
 import random
 import re
 from functools import lru_cache
+from math import exp
 
 import pyarrow as pa
+from tokenizers.models import Unigram
 
-from churnkit.llm.token_counts import UNKNOWN_PENALTY, WORD_START, UnigramCounter, load_counter, token_count
-from tests.llm.rows import no_documents, odd_documents, odd_texts
+from churnkit.llm.token_counts import UNKNOWN_PENALTY, WORD_START, UnigramCounter, learn_scores, token_count
+from tests.conftest import data
+from tests.llm.rows import no_documents, odd_documents
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -40,17 +43,24 @@ def test_counts_equal_a_search_of_all_segmentations():
     assert UnigramCounter(pieces).word_counts(words) == [best_split(WORD_START + w, pieces) for w in words]
 
 
-def test_whole_texts_under_a_real_vocabulary():
-    counter = load_counter(MODEL)
-    texts = odd_texts()
-    words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
-    wanted = [sum(best_split(WORD_START + w, counter.pieces) for w in ws) for ws in words[:13]]
-    assert counter.text_counts(pa.array(texts, pa.string())).tolist()[:13] == wanted
+def test_counts_equal_those_of_a_unigram_tokenizer(spark):
+    docs = spark.read.parquet(f"{data('sf0.001')}/documents.parquet").unionByName(odd_documents(spark).select("doc_id", "text"), allowMissingColumns=True)
+    scores = learn_scores(docs, MODEL)
+    assert abs(sum(map(exp, scores.values())) - 1) < 1e-9
+    worst = min(scores.values())
+    plain = Unigram([("<unk>", worst), *scores.items(), *[(f"<0x{b:02X}>", worst) for b in range(256)]], unk_id=0, byte_fallback=True)
+    rows = docs.select("text", token_count(docs.text, scores, spark)).collect()
+    assert [r[1] for r in rows] == [sum(len(plain.tokenize(WORD_START + w)) for w in re.findall(r"[^\x20\x09-\x0D]+", r[0] or "")) for r in rows]
 
 
-def test_odd_rows_and_empty_tables(spark):
-    docs = odd_documents(spark)
-    counts = {r[0]: r[1] for r in docs.select("doc_id", token_count(docs.text, MODEL)).where("doc_id IS NOT NULL").collect()}
-    assert counts[0] == counts[1] == counts[2] == 0 and counts[5] == counts[6] > 60
+def test_remembered_words_count_alike():
+    pieces = {WORD_START + "a": -1.0, "b": -2.0, "ab": -2.5}
+    counter, texts = UnigramCounter(pieces), ["ab abb", None, "b ab", "abb c"]
+    wanted = [sum(best_split(WORD_START + w, pieces) for w in (t or "").split()) for t in texts]
+    assert [counter.text_counts(pa.array(texts)).tolist() for _ in range(2)] == [wanted] * 2
+
+
+def test_empty_tables(spark):
     empty = no_documents(spark)
-    assert empty.select(token_count(empty.text, MODEL)).count() == 0
+    scores = learn_scores(empty, MODEL)
+    assert len(set(scores.values())) == 1 and empty.select(token_count(empty.text, scores, spark)).count() == 0
