@@ -40,23 +40,33 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(F.array_remove(F.split(text, f"[{_SPACE}]+"), ""), lambda w: F.xxhash64(w))
 
 
+def _over(values: Column, width: int, join: Callable[[Column, Column], Column]) -> Column:
+    """``join`` over every ``width`` neighbours, from spans that double in each step; ``join`` may see a value twice."""
+    def shifted(spans: Column, by: int) -> Column:
+        return _let(spans, lambda s: F.zip_with(s, F.slice(s, by + 1, F.size(s)), lambda a, b: join(a, b)))
+
+    spans, reach = values, 1
+    while reach < width:
+        by = min(reach, width - reach)
+        spans, reach = shifted(spans, by), reach + by
+    return F.slice(spans, F.lit(1), F.greatest(F.size(values) - width + 1, F.lit(0)))
+
+
 def _runs_of(words: Column, min_words: int) -> Column:
     """Rows of windows with the same seed: first and last window, seed, and a hash of all their words."""
-    seed_words = max(1, min_words // 6)
+    seed_words = max(1, min_words // 2)
     inside = min_words - seed_words + 1
 
     def cut(seeds: Column) -> Column:
-        # Cut long runs too, so that a text that repeats itself at once has several.
-        starts = F.filter(F.sequence(F.lit(1), F.size(seeds)),
-                          lambda i: (i % inside == 1 % inside) | (F.get(seeds, i - 1) != F.get(seeds, i - 2)))
+        # A seed serves ``inside`` windows at most, unless the text repeats itself at once: then every window is a run.
+        starts = F.filter(F.sequence(F.lit(1), F.size(seeds)), lambda i: _let(F.get(seeds, i - 1), lambda own: (
+            (i == 1) | (own != F.get(seeds, i - 2)) | F.coalesce(own == F.get(seeds, i - 1 - inside), F.lit(False)))))
         return _let(starts, lambda s: F.transform(s, lambda i, n: _let(
             F.coalesce(F.get(s, n + 1) - 1, F.size(seeds)), lambda end: F.struct(
                 F.get(seeds, i - 1).alias("seed"), i.alias("start"), end.alias("end"),
                 F.xxhash64(F.slice(words, i, end - i + min_words)).alias("content")))))
 
-    short = F.transform(F.sequence(F.lit(1), F.size(words) - seed_words + 1), lambda i: F.xxhash64(F.slice(words, i, seed_words)))
-    seeds = _let(short, lambda g: F.transform(F.sequence(F.lit(1), F.size(words) - min_words + 1),
-                                              lambda i: F.array_min(F.slice(g, i, inside))))
+    seeds = _let(_over(words, seed_words, F.xxhash64), lambda short: _over(short, inside, F.least))
     return F.when(F.size(words) >= min_words, _let(seeds, cut))
 
 
@@ -80,8 +90,9 @@ def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     runs = _repeated(reliable_checkpoint(found, "runs"), "seed").dropDuplicates(_PLACE)
     marked = reliable_checkpoint(_with_later(runs, "content", min_words), "marked-runs")
     ends = _repeated(marked.where("NOT later"), "seed").groupBy(*_DOC).agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-    windows = _let(_word_hashes(F.col("text")), lambda w: F.flatten(F.transform("runs", lambda r: F.transform(
-        F.sequence(r["start"], r["end"]), lambda i: F.struct(i.alias("start"), F.xxhash64(F.slice(w, i, min_words)).alias("content"))))))
+    hashed = _let(_word_hashes(F.col("text")), lambda w: _over(w, min_words, F.xxhash64))
+    windows = _let(hashed, lambda h: F.flatten(F.transform("runs", lambda r: F.transform(
+        F.sequence(r["start"], r["end"]), lambda i: F.struct(i.alias("start"), F.get(h, i - 1).alias("content"))))))
     same = (F.col("d.text_key") == F.col("r.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))
     compared = texts.alias("d").join(ends.alias("r"), same).select("d.doc_id", "d.text_key", F.inline(windows))
     single = _with_later(reliable_checkpoint(compared, "windows"), "content", min_words).withColumn("end", F.col("start"))
