@@ -59,8 +59,8 @@ def _runs_of(words: Column, min_words: int) -> Column:
 
     def cut(seeds: Column) -> Column:
         # A seed serves ``inside`` windows at most, unless the text repeats itself at once: then every window is a run.
-        starts = F.filter(F.sequence(F.lit(1), F.size(seeds)), lambda i: _let(F.get(seeds, i - 1), lambda own: (
-            (i == 1) | (own != F.get(seeds, i - 2)) | F.coalesce(own == F.get(seeds, i - 1 - inside), F.lit(False)))))
+        starts = F.filter(F.sequence(F.lit(1), F.size(seeds)), lambda i: F.coalesce(
+            (F.get(seeds, i - 1) != F.get(seeds, i - 2)) | (F.get(seeds, i - 1) == F.get(seeds, i - 1 - inside)), i == 1))
         return _let(starts, lambda s: F.transform(s, lambda i, n: _let(
             F.coalesce(F.get(s, n + 1) - 1, F.size(seeds)), lambda end: F.struct(
                 F.get(seeds, i - 1).alias("seed"), i.alias("start"), end.alias("end"),
