@@ -8,7 +8,7 @@ objective is
 s_j the sample standard deviation of feature j, intercept unpenalised.  Each
 fit is a sequence of distributed gradient aggregations; grid candidates are
 submitted from a few driver threads so the cluster runs several fits at once,
-on one checkpointed, persisted training table.
+on one written training table.
 """
 
 from __future__ import annotations

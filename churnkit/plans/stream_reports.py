@@ -61,14 +61,14 @@ def stream_score_flagged_ids(spark: SparkSession, folder: str, run_dir: str | No
     finally:
         for query in (flagged, quarantine):
             query.stop()
-    return spark.read.schema(f"{FLAGGED}, arrival_date date").parquet(output).drop("arrival_date")
+    return spark.read.schema(f"{FLAGGED}, arrival_week date").parquet(output).drop("arrival_week")
 
 
 def stream_quarantine_requests(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Stream the feed and append every unscorable request value to a quarantine table."""
     run_dir = run_dir or fresh_dir(spark, "stream-quarantine")
     output = run_quarantine(spark, folder, run_dir)
-    return spark.read.schema(f"{QUARANTINE}, arrival_date date").parquet(output).drop("arrival_date")
+    return spark.read.schema(f"{QUARANTINE}, arrival_week date").parquet(output).drop("arrival_week")
 
 
 def stream_batch_report(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:

@@ -4,14 +4,14 @@ The feed is a folder of Parquet files, or a single file, read with the file stre
 source.  Every job keeps its progress in a checkpoint folder, so a stopped job
 restarts where it left off.
 
-Resent copies of a request are identical rows, so a copy has the arrival date of
-its original.  Output tables are partitioned by that date, and each micro-batch
-only appends rows whose key the partitions of its own dates do not hold yet.  That
-needs no streaming state and no watermark: files may land in any order, however
+Resent copies of a request are identical rows, so a copy has the arrival time of
+its original.  Output tables are partitioned by the week of arrival (in UTC), and each
+micro-batch only appends rows whose key the partitions of its own weeks do not hold yet.
+Weeks keep both the files and the keys to compare few.  That needs no streaming state and no watermark: files may land in any order, however
 late, and a micro-batch that is replayed after a crash adds just what was missing.
 
-The per-batch report is a small table of totals by date and batch.  Each
-micro-batch counts its dates again from the stored requests and writes the whole
+The per-batch report is a small table of totals by week and batch.  Each
+micro-batch counts its weeks again from the stored requests and writes the whole
 table as a new version; readers take the newest complete one.  Nothing is deleted.
 """
 
@@ -31,7 +31,7 @@ from churnkit.operators.scoring import TermModel
 from churnkit.session import persist
 from churnkit.sources.tables import VERSION_PREFIX, newest_version
 
-ARRIVAL = "arrival_date"
+ARRIVAL = "arrival_week"
 
 
 @dataclass(frozen=True)
@@ -83,19 +83,19 @@ def batch_report_stream(stream: DataFrame, model: TermModel) -> DataFrame:
 def _append_new(batch: DataFrame, table: str, keys: list[str]) -> tuple[DataFrame, Column]:
     """Append the rows of a micro-batch whose keys ``table`` lacks.
 
-    Returns the whole table afterwards and a filter for the arrival dates of the micro-batch.
+    Returns the whole table afterwards and a filter for the arrival weeks of the micro-batch.
     """
-    dated = batch.withColumn(ARRIVAL, F.coalesce(utc_date(F.col("received_at")), F.lit("1970-01-01").cast("date")))
-    same_dates = F.col(ARRIVAL).isin([r[0] for r in dated.select(ARRIVAL).distinct().collect()])
+    dated = batch.withColumn(ARRIVAL, F.coalesce(F.trunc(utc_date(F.col("received_at")), "week"), F.lit("1970-01-01").cast("date")))
+    same_weeks = F.col(ARRIVAL).isin([r[0] for r in dated.select(ARRIVAL).distinct().collect()])
     spark, fresh = batch.sparkSession, dated.dropDuplicates(keys)
 
     def stored() -> DataFrame:
         return spark.read.schema(dated.schema).parquet(table)
 
     if _file_status(spark, table) is not None:
-        fresh = fresh.join(stored().where(same_dates).select(*keys), keys, "left_anti").select(*dated.columns)
+        fresh = fresh.join(stored().where(same_weeks).select(*keys), keys, "left_anti").select(*dated.columns)
     fresh.write.mode("append").partitionBy(ARRIVAL).parquet(table)
-    return stored(), same_dates
+    return stored(), same_weeks
 
 
 def start_writing(rows: DataFrame, paths: StreamPaths, write, available_now: bool) -> StreamingQuery:
@@ -126,13 +126,13 @@ def keep_report_updated(rows: DataFrame, paths: StreamPaths, available_now: bool
     root = paths.output
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        requests, same_dates = _append_new(batch, f"{root}/requests", ["request_id"])
-        totals = requests.where(same_dates).groupBy(ARRIVAL, "batch_id").agg(
+        requests, same_weeks = _append_new(batch, f"{root}/requests", ["request_id"])
+        totals = requests.where(same_weeks).groupBy(ARRIVAL, "batch_id").agg(
             F.count(F.lit(1)).alias("requests"), F.sum("scorable").alias("scorable"), F.sum("flagged").alias("flagged"),
             F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
         previous = newest_version(batch.sparkSession, root)
         if previous is not None:
-            totals = totals.unionByName(previous.where(~same_dates))
+            totals = totals.unionByName(previous.where(~same_weeks))
         totals.write.parquet(f"{root}/{VERSION_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     return _start(rows, paths, write, available_now)

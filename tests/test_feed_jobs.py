@@ -163,3 +163,23 @@ def test_csv_lines_with_backslashes_spaces_and_codes(spark):
     loaded = csv_lines.load_csv_lines(table)
     assert loaded.dtypes == [("client id", "int"), ("code", "string"), ("note", "string")]
     assert sorted(tuple(r) for r in loaded.collect()) == [(1, "1D", "a\\"), (2, "2F", 'say "hi", twice'), (3, None, "x")]
+
+
+def test_a_restart_in_another_time_zone_repeats_nothing(spark, scratch):
+    """Requests around midnight, made up from the first ones of the feed, arrive again after the zone has changed."""
+    folder = data("sf0.001")
+    model = feed_reports.saved_model(spark, folder)
+    rows = spark.read.parquet(f"{folder}/score_requests.parquet").limit(300)
+    moved = rows.withColumn("received_at", F.timestamp_seconds(F.lit(1_780_272_000) + F.pmod("request_id", F.lit(13)) * 3600 - 21_600))
+    paths = fs.StreamPaths(f"{scratch}/ckpt", f"{scratch}/requests")
+    counts = []
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            moved.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+            stream = fs.read_feed(spark, f"{scratch}/landing", moved.schema)
+            fs.run_to_end(fs.append_to_table(fs.batch_report_stream(stream, model), paths, ["request_id"]))
+            counts.append(spark.read.parquet(paths.output).count())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert counts == [rows.select("request_id").distinct().count()] * 3
