@@ -8,7 +8,8 @@ than the item.  Then contained items have a Jaccard similarity of at least 0.19
 their window, whatever the document's length, and with ``PERMUTATIONS`` minima the
 chance to miss one is below one in ten thousand.  Items of up to ``FEW`` shingles are
 too small for their windows; a document must hold all of their shingles, so it is
-looked up whether it holds the first.  Every candidate is verified by
+looked up whether it holds the first.  Items shorter than a shingle are looked up
+word by word, as a shingle of their own length.  Every other candidate is verified by
 the exact share of its distinct shingles that the whole document holds.
 
 Tasks get the items as a broadcast of at most ``BLOCK_BYTES``; a larger benchmark
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnkit.llm.text import mix, run_starts, shingle_hashes, text_slices
+from churnkit.llm.text import mix, run_starts, shingle_hashes, split_words, text_slices
 from churnkit.session import reliable_checkpoint
 
 SHINGLE_WORDS = 5
@@ -49,7 +50,9 @@ class ItemIndex:
     def __init__(self, item_ids: list, texts: pa.Array):
         hashes, edges = shingle_hashes(texts, SHINGLE_WORDS)
         self.item_ids = item_ids
-        self.shingles = [np.unique(hashes[a:b]) for a, b in zip(edges[:-1], edges[1:])]
+        words = np.diff(split_words(texts)[1])
+        self.short = {size: self._whole(texts, np.flatnonzero(words == size), size) for size in range(1, SHINGLE_WORDS) if size in words}
+        self.shingles = [np.unique(hashes[a:b]) if n >= SHINGLE_WORDS else hashes[:0] for a, b, n in zip(edges[:-1], edges[1:], words)]
         classes: dict[int, list[int]] = {}
         few = [i for i, found in enumerate(self.shingles) if 0 < len(found) <= FEW]
         firsts = np.array([self.shingles[i][0] for i in few], np.uint64)
@@ -63,6 +66,22 @@ class ItemIndex:
             order = np.argsort(minima, axis=1)
             self.classes.append((exponent, np.take_along_axis(minima, order, 1), np.array(members)[order]))
 
+    @staticmethod
+    def _whole(texts: pa.Array, items: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted hashes of items that are ``size`` words long, and the items."""
+        hashes, _ = shingle_hashes(texts.take(pa.array(items)), size)
+        return np.sort(hashes), items[np.argsort(hashes)]
+
+    def short_items(self, texts: pa.Array) -> np.ndarray:
+        """Rows (text, item) of items shorter than a shingle that stand in a text."""
+        found = [np.zeros((0, 2), np.int64)]
+        for size, (wanted, items) in self.short.items():
+            hashes, edges = shingle_hashes(texts, size)
+            if len(hashes):
+                at, places = _matches(wanted, hashes)
+                found.append(np.column_stack([np.searchsorted(edges, at, "right") - 1, items[places]]))
+        return np.unique(np.concatenate(found), axis=0)
+
     def candidates(self, hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """Rows (text, item) that share a minimum in some window, or the first shingle of a short item."""
         found = [np.zeros((0, 2), np.int64)]
@@ -92,9 +111,11 @@ class ItemIndex:
     def contained(self, texts: pa.Array) -> list[list[dict]]:
         """For each text the items it contains, with the share of their shingles that it holds."""
         out: list[list[dict]] = [[] for _ in range(len(texts))]
-        if not self.classes and not len(self.few):
+        if not self.classes and not len(self.few) and not self.short:
             return out
         for low, high in text_slices(texts):
+            for text, item in self.short_items(texts.slice(low, high - low)):
+                out[low + text].append({"item_id": self.item_ids[item], "containment": 1.0})
             hashes, edges = shingle_hashes(texts.slice(low, high - low), SHINGLE_WORDS)
             if not len(hashes):
                 continue
@@ -118,9 +139,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, containment) for every item of ``benchmark`` that a document contains.
 
     An item is contained if the document, ``docs`` (doc_id, text), holds at least
-    0.8 of its distinct five-word shingles, lower-cased.  Items of fewer than five
-    words have one shingle and match only documents of just these words; items and
-    texts that are null or blank match nothing.  Repeated documents or items give
+    0.8 of its distinct five-word shingles, lower-cased.  An item of fewer than five
+    words is contained wherever its words stand in a row, so leave out items too short to
+    mean a leak; items and texts that are null or blank match nothing.  Repeated documents or items give
     repeated rows.
     """
     return _leaks(docs, benchmark, F.col("doc_id"))

@@ -11,17 +11,23 @@ from tests.conftest import data
 from tests.llm.rows import no_documents, odd_documents, sentence
 
 
-def shingles(text: str | None) -> set[str]:
-    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-    return {" ".join(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
+def words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+
+
+def shingles(text: str | None, size: int) -> set[str]:
+    own = words(text)
+    return {" ".join(own[i:i + size]) for i in range(max(len(own) - size + 1, 1))} if own else set()
 
 
 def contained(docs, items) -> list[tuple]:
-    sets = [(i["item_id"], shingles(i["text"])) for i in items]
+    """Items of fewer than five words are compared by shingles of their own length."""
+    sets = [(i["item_id"], min(len(words(i["text"])), 5)) for i in items]
+    sets = [(i, size, shingles(item["text"], size)) for (i, size), item in zip(sets, items) if size]
     out = []
     for d in docs:
-        own = shingles(d["text"])
-        out += [(d["doc_id"], i, pytest.approx(len(s & own) / len(s))) for i, s in sets if s and len(s & own) >= 0.8 * len(s)]
+        own = {size: shingles(d["text"], size) for _, size, _ in sets}
+        out += [(d["doc_id"], i, pytest.approx(len(s & own[size]) / len(s))) for i, size, s in sets if len(s & own[size]) >= 0.8 * len(s)]
     return out
 
 
@@ -39,7 +45,7 @@ def test_given_documents_equal_a_comparison_of_all_pairs(spark):
 
 def test_items_of_all_sizes_inside_long_documents(spark, monkeypatch):
     pick = random.Random(1)
-    items = [(i, sentence(1000 + i, n)) for i, n in enumerate([5, 6, 9, 12, 17, 33, 40, 65, 130, 400] * 4)]
+    items = [(i, sentence(1000 + i, n)) for i, n in enumerate([1, 2, 3, 4, 5, 6, 9, 12, 17, 33, 40, 65, 130, 400] * 4)]
     docs = []
     for i, text in items:
         words = sentence(5000 + i, 6000).split()
