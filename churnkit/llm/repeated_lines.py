@@ -6,17 +6,22 @@ stand, also in the middle of lines, and neighbouring windows mostly share one; s
 a row of windows is a run.  Runs are joined on their seeds.  Runs that repeat an
 earlier one word by word are deleted whole.  The others, around the ends of a
 repeated passage, are compared window by window, which extends the match to its
-last common word.  Every occurrence but the first is deleted.  Only SQL functions
-are used, and no two occurrences are ever paired with each other, only with the first.
+last common word.  Every occurrence but the first is deleted.  Texts are hashed in
+Arrow batches; the rest are joins and groupings, and no two occurrences are ever paired
+with each other, only with the first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnkit.llm.text import mix, split_words, text_slices, word_hashes
 from churnkit.session import reliable_checkpoint
 
 MIN_WORDS = 50
@@ -36,66 +41,90 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _word_hashes(text: Column) -> Column:
-    return F.transform(F.array_remove(F.split(text, f"[{_SPACE}]+"), ""), lambda w: F.xxhash64(w))
+def _join(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return mix(mix(a) + b)
 
 
-def _over(values: Column, width: int, join: Callable[[Column, Column], Column]) -> Column:
+def _over(values: np.ndarray, width: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """``join`` over every ``width`` neighbours, from spans that double in each step; ``join`` may see a value twice."""
-    def shifted(spans: Column, by: int) -> Column:
-        return _let(spans, lambda s: F.zip_with(s, F.slice(s, by + 1, F.size(s)), lambda a, b: join(a, b)))
-
-    spans, reach = values, 1
+    reach = 1
     while reach < width:
         by = min(reach, width - reach)
-        spans, reach = shifted(spans, by), reach + by
-    return F.slice(spans, F.lit(1), F.greatest(F.size(values) - width + 1, F.lit(0)))
+        values, reach = join(values[:-by], values[by:]), reach + by
+    return values
 
 
-def _runs_of(words: Column, min_words: int) -> Column:
-    """Rows of windows with the same seed: first and last window, seed, and a hash of all their words."""
-    seed_words = max(1, min_words // 2)
+def _runs(part: pa.RecordBatch, min_words: int) -> tuple[np.ndarray, ...]:
+    """Rows of windows with the same seed: whose they are, first and last window, seed, and a hash of all their words."""
+    words, edges = split_words(part.column("text"))
+    hashes, seed_words = word_hashes(words), max(1, min_words // 4)
     inside = min_words - seed_words + 1
-
-    def cut(seeds: Column) -> Column:
-        # A seed serves ``inside`` windows at most, unless the text repeats itself at once: then every window is a run.
-        starts = F.filter(F.sequence(F.lit(1), F.size(seeds)), lambda i: F.coalesce(
-            (F.get(seeds, i - 1) != F.get(seeds, i - 2)) | (F.get(seeds, i - 1) == F.get(seeds, i - 1 - inside)), i == 1))
-        return _let(starts, lambda s: F.transform(s, lambda i, n: _let(
-            F.coalesce(F.get(s, n + 1) - 1, F.size(seeds)), lambda end: F.struct(
-                F.get(seeds, i - 1).alias("seed"), i.alias("start"), end.alias("end"),
-                F.xxhash64(F.slice(words, i, end - i + min_words)).alias("content")))))
-
-    seeds = _let(_over(words, seed_words, F.xxhash64), lambda short: _over(short, inside, F.least))
-    return F.when(F.size(words) >= min_words, _let(seeds, cut))
+    counts = np.maximum(np.diff(edges) - min_words + 1, 0)
+    row = np.repeat(np.arange(len(counts)), counts)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = edges[row] + place
+    seeds, windows = _over(_over(hashes, seed_words, _join), inside, np.minimum)[at], _over(hashes, min_words, _join)[at]
+    # A seed serves ``inside`` windows at most, unless the text repeats itself at once: then every window is a run.
+    fresh = place == 0
+    fresh[1:] |= seeds[1:] != seeds[:-1]
+    fresh[inside:] |= (seeds[inside:] == seeds[:-inside]) & (place[inside:] >= inside)
+    first = np.flatnonzero(fresh)
+    last = np.append(first, len(fresh))[1:] - 1
+    # The first and the last window overlap, so together they hold every word of the run.
+    content = _join(windows[first], windows[last] + (last - first).astype(np.uint64))
+    return row[first], place[first] + 1, place[last] + 1, seeds[first], content
+
+
+def _windows(part: pa.RecordBatch, min_words: int) -> tuple[np.ndarray, ...]:
+    """All windows of the listed ``runs`` one by one: whose they are, first word, and a hash of their words."""
+    words, edges = split_words(part.column("text"))
+    runs = part.column("runs")
+    low, high = (pc.struct_field(runs.flatten(), name).to_numpy().astype(np.int64) for name in ("start", "end"))
+    size = high - low + 1
+    row = np.repeat(np.repeat(np.arange(part.num_rows), pc.list_value_length(runs).to_numpy()), size)
+    start = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
+    return row, start, _over(word_hashes(words), min_words, _join)[edges[row] + start - 1]
+
+
+def _from_texts(rows: DataFrame, find: Callable[[pa.RecordBatch, int], tuple[np.ndarray, ...]], min_words: int,
+                columns: dict[str, str]) -> DataFrame:
+    """What ``find`` gives for the texts of ``rows``, as ``columns`` behind the id and key of the text."""
+    def found(batches):
+        for batch in batches:
+            for low, high in text_slices(batch.column("text")):
+                part = batch.slice(low, high - low)
+                row, *values = find(part, min_words)
+                typed = [pa.array(v.astype(np.int32) if columns[c] == "int" else v.view(np.int64)) for c, v in zip(columns, values)]
+                yield pa.RecordBatch.from_arrays([*(part.column(c).take(pa.array(row)) for c in _DOC), *typed], names=[*_DOC, *columns])
+
+    kinds = [f"{c} {rows.schema[c].dataType.simpleString()}" for c in _DOC] + [f"{c} {kind}" for c, kind in columns.items()]
+    return rows.mapInArrow(found, ", ".join(kinds))
 
 
 def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs more than once."""
-    return rows.join(rows.groupBy(key).count().where("count > 1").select(key), key, "left_semi")
+    """The rows whose ``key`` occurs at more than one place; a row that repeats id and text is the same place."""
+    place = F.xxhash64(*_PLACE)
+    return rows.join(rows.groupBy(key).agg((F.min(place) < F.max(place)).alias("many")).where("many").select(key), key, "left_semi")
 
 
-def _with_later(rows: DataFrame, key: str, min_words: int) -> DataFrame:
-    """Add ``later``: whether the same ``key`` stood before, in order of id and word, without overlapping this place."""
-    firsts = rows.groupBy(key).agg(F.min(F.struct(*_PLACE)).alias("first"))
+def _with_later(rows: DataFrame, min_words: int) -> DataFrame:
+    """Add ``later``: whether the same ``content`` stood before, in order of id and word, without overlapping this place."""
+    firsts = rows.groupBy("content").agg(F.min(F.struct(*_PLACE)).alias("first"))
     same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
-    return rows.join(firsts, key).withColumn("later", ~same_text | (F.col("start") >= F.col("first.start") + min_words)).drop("first")
+    return rows.join(firsts, "content").withColumn("later", ~same_text | (F.col("start") >= F.col("first.start") + min_words)).drop("first")
 
 
 def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, text_key, deleted) of documents with passages to delete; ``deleted`` lists their first and last words, from 1."""
     texts = docs.select("doc_id", "text", _text_key().alias("text_key"))
-    found = texts.select(*_DOC, F.inline(_let(_word_hashes(F.col("text")), lambda w: _runs_of(w, min_words))))
-    # A row that repeats id and text counts once.
-    runs = _repeated(reliable_checkpoint(found, "runs"), "seed").dropDuplicates(_PLACE)
-    marked = reliable_checkpoint(_with_later(runs, "content", min_words), "marked-runs")
-    ends = _repeated(marked.where("NOT later"), "seed").groupBy(*_DOC).agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-    hashed = _let(_word_hashes(F.col("text")), lambda w: _over(w, min_words, F.xxhash64))
-    windows = _let(hashed, lambda h: F.flatten(F.transform("runs", lambda r: F.transform(
-        F.sequence(r["start"], r["end"]), lambda i: F.struct(i.alias("start"), F.get(h, i - 1).alias("content"))))))
+    found = _from_texts(texts, _runs, min_words, {"start": "int", "end": "int", "seed": "long", "content": "long"})
+    runs = reliable_checkpoint(_repeated(found, "seed"), "runs")
+    marked = reliable_checkpoint(_with_later(runs, min_words), "marked-runs")
+    ends = _repeated(marked.where("NOT later"), "seed").groupBy(*_DOC).agg(F.collect_set(F.struct("start", "end")).alias("runs"))
     same = (F.col("d.text_key") == F.col("r.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))
-    compared = texts.alias("d").join(ends.alias("r"), same).select("d.doc_id", "d.text_key", F.inline(windows))
-    single = _with_later(reliable_checkpoint(compared, "windows"), "content", min_words).withColumn("end", F.col("start"))
+    compared = texts.alias("d").join(ends.alias("r"), same).select("d.doc_id", "d.text_key", "text", "runs")
+    windows = reliable_checkpoint(_from_texts(compared, _windows, min_words, {"start": "int", "content": "long"}), "windows")
+    single = _with_later(windows, min_words).withColumn("end", F.col("start"))
     return _merged(marked.where("later").select(*_PLACE, "end").unionByName(single.where("later").select(*_PLACE, "end")), min_words)
 
 

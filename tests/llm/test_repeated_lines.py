@@ -72,7 +72,7 @@ def test_passages_that_start_and_end_inside_lines(spark):
 
 def test_given_and_odd_documents(spark):
     assert compare(spark.read.parquet(f"{data('sf0.001')}/documents.parquet"), 50)
-    compare(odd_documents(spark).where("doc_id IS NOT NULL AND doc_id <> 13"), 50)
+    compare(odd_documents(spark), 50)
     odd = odd_documents(spark)
     assert without_repeated_lines(odd).count() == odd.count()
     assert without_repeated_lines(no_documents(spark)).count() == 0
