@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -37,6 +39,30 @@ def test_gradients_equal_small_differences():
         weights[at] += 1e-5
 
 
+def test_scores_equal_a_forward_pass_written_out_passage_by_passage():
+    random = np.random.default_rng(3)
+    x, counts = random.standard_normal((9, 5)), np.array([1, 6, 2])
+    model = AttentionModel(np.zeros(5), np.ones(5))
+    model.fit(x, counts, np.array([1.0, 0.0, 1.0]))
+    model.weights = w = {k: random.standard_normal(v.shape) for k, v in model.weights.items()}
+
+    def layer(values, matrix, bias=None):
+        return [sum(v * matrix[i][j] for i, v in enumerate(values)) + (0 if bias is None else bias[j]) for j in range(matrix.shape[1])]
+
+    def logistic(v: float) -> float:
+        return 1 / (1 + math.exp(-v))
+
+    wanted, at = [], 0
+    for count in counts:
+        hidden = [[math.tanh(v) for v in layer(row, w["encode"], w["encode_bias"])] for row in x[at:at + count]]
+        energy = [math.exp(sum(a * math.tanh(c) * logistic(g) for a, c, g in zip(w["attend"], layer(h, w["content"]), layer(h, w["gate"]))))
+                  for h in hidden]
+        document = [sum(e * h[j] for e, h in zip(energy, hidden)) / sum(energy) for j in range(len(hidden[0]))]
+        wanted.append(logistic(sum(d * s for d, s in zip(document, w["score"])) + w["score_bias"][0]))
+        at += count
+    assert np.allclose(model._forward(x, counts)["score"], wanted)
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark).withColumn("label", F.when(F.col("doc_id") % 3 < 2, F.col("doc_id") % 2))
     for model in (learn_quality(docs), learn_quality(docs.limit(0))):

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import functions as F
 
 from churnkit.llm import shard_slots
+from churnkit.llm.queries import sharded_documents
 from tests.conftest import data
 from tests.llm.rows import no_documents, odd_documents
 
@@ -40,6 +42,21 @@ def test_a_new_shard_only_takes_slots_and_versions_stay(spark, scratch):
     assert {r["shard"] for r in fewer} == set(range(5)) and {r["version"] for r in fewer} == {3}
 
 
+def test_query_columns_equal_values_computed_row_by_row(spark):
+    folder = data("sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    texts = {r["doc_id"]: (r["text"] or "").encode() for r in docs}
+    rows = sharded_documents(spark, folder).collect()
+    assert len(rows) == len(texts) == len({r["doc_id"] for r in rows})
+    for r in rows:
+        text = texts[r["doc_id"]]
+        assert (r["size"], r["text_crc32"], r["law"], r["grown_shard"]) == (len(text) + 1, zlib.crc32(text), "bytes", None)
+    for shard in range(8):
+        own = sorted((r["slot"], r["size"]) for r in rows if r["shard"] == shard)
+        assert [slot for slot, _ in own] == list(range(len(own)))
+        assert abs(sum(size for _, size in own) / sum(r["size"] for r in rows) - 1 / 8) < 0.01 / 8
+
+
 def test_odd_rows_and_empty_tables(spark, scratch):
     docs = odd_documents(spark)
     out = shard_slots.shard_documents(docs, 3, os.path.join(scratch, "odd"))
