@@ -18,11 +18,12 @@ SHARDS = 8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out documents that cannot be in any language: null texts and texts without letters."""
+    """Take out null texts, texts without letters and texts that fit none of the languages labelled in ``docs``."""
     model = language_mixture.learn_languages(docs)
     found = language_mixture.languages(F.col("text"), model, spark)
     rows = docs.select(F.struct("*").alias("row"), "text").select("row", found.alias("found"))
-    return rows.where(~F.col("found.lang").eqNullSafe(language_mixture.UNKNOWN)).select("row.*")
+    fits = F.coalesce(F.col("found.fit") >= language_mixture.MIN_FIT, ~F.col("found.lang").eqNullSafe(language_mixture.UNKNOWN))
+    return rows.where(fits).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
