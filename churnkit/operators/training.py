@@ -5,15 +5,13 @@ objective is
 
     mean log loss + reg * (l1 * sum|s_j w_j| + (1 - l1) / 2 * sum (s_j w_j)^2),
 
-s_j the sample standard deviation of feature j, intercept unpenalised.  Each
-fit is a sequence of distributed gradient aggregations; grid candidates are
-submitted from a few driver threads so the cluster runs several fits at once,
-on one written training table.
+s_j the sample standard deviation of feature j, intercept unpenalised.  A single
+fit is a sequence of distributed gradient aggregations; the candidates of a grid
+are fitted together by ``churnkit.operators.shared_fits``.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -21,6 +19,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.operators.shared_fits import LinearFit
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -54,14 +54,7 @@ def fit(df: DataFrame, c: Candidate, features: str = "features", label: str = "t
     return estimator(c, features, label).fit(df)
 
 
-def fit_many(df: DataFrame, candidates: list[Candidate], features: str = "features", label: str = "target",
-             parallelism: int = 4) -> list[LogisticRegressionModel]:
-    """Fit every candidate; up to ``parallelism`` fits share the cluster at once."""
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(lambda c: fit(df, c, features, label), candidates))
-
-
-def coefficient_rows(model: LogisticRegressionModel, terms: list[str], slots: list[int]) -> list[tuple]:
+def coefficient_rows(model: LogisticRegressionModel | LinearFit, terms: list[str], slots: list[int]) -> list[tuple]:
     rows = [(t, s, float(w)) for t, s, w in zip(terms, slots, model.coefficients.toArray())]
     rows.append(("intercept", None, float(model.intercept)))
     return rows
@@ -86,7 +79,7 @@ def linear(exprs: list[Column], weights, intercept: float) -> Column:
 
 
 def objectives(df: DataFrame, exprs: list[Column], label: str,
-               fits: list[tuple[Candidate, LogisticRegressionModel]]) -> list[float]:
+               fits: list[tuple[Candidate, LinearFit]]) -> list[float]:
     """The minimised objective of every fit, from one aggregation over ``df``."""
     y = F.col(label).cast("double")
     sign = F.lit(2.0) * y - F.lit(1.0)

@@ -9,7 +9,6 @@ survives the loss of executors.  It is removed once its fits are over.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from churnkit.config import DEFAULT_COLUMNS as COLS
 from churnkit.operators import evaluation, features, prepare, sampling, staged_model, training
 from churnkit.operators.scoring import TermModel
+from churnkit.operators.shared_fits import fit_many
 from churnkit.operators.training import Candidate
 from churnkit.plans.feature_reports import (FeatureFit, TrainingRows, fit_features, rows_where, snapshot_features,
                                            snapshot_training_rows, training_rows)
@@ -46,6 +46,16 @@ def training_table(fit: FeatureFit, rows: DataFrame | None = None) -> AbstractCo
     return temporary_checkpoint(training_vectors(fit, rows), "training-vectors")
 
 
+def slot_table(fit: FeatureFit, rows: DataFrame | None = None) -> AbstractContextManager[DataFrame]:
+    """The target and the selected scaled slots as plain columns (``slot_columns``), written like ``training_table``."""
+    slots = [x.cast("double").alias(name) for x, name in zip(fit.selected_scaled(), slot_columns(fit))]
+    return temporary_checkpoint((fit.usable if rows is None else rows).select(COLS.label_col, *slots), "training-vectors")
+
+
+def slot_columns(fit: FeatureFit) -> list[str]:
+    return [f"slot_{i}" for i in fit.selected]
+
+
 def selected_terms(fit: FeatureFit) -> tuple[list[str], list[int]]:
     chosen = fit.selected_slots()
     return [s.term for s in chosen], [s.slot for s in chosen]
@@ -69,11 +79,10 @@ def candidate_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients and minimised objective of every grid candidate, fitted on all training rows."""
     fit = snapshot_features(spark, folder)
     grid = saved_grid(spark, folder)
-    arr = vector_to_array(F.col("features"))
-    exprs = [arr[j] for j in range(len(fit.selected))]
-    with training_table(fit) as table:
-        models = training.fit_many(table, grid)
-        objs = training.objectives(table, exprs, COLS.label_col, list(zip(grid, models)))
+    slots = slot_columns(fit)
+    with slot_table(fit) as table:
+        models = fit_many(table, slots, grid, COLS.label_col)
+        objs = training.objectives(table, [F.col(c) for c in slots], COLS.label_col, list(zip(grid, models)))
     terms, slots = selected_terms(fit)
     rows = []
     for c, m, obj in zip(grid, models, objs):
@@ -115,25 +124,22 @@ class GridResult:
 
 
 def search_grid(rows: TrainingRows, grid: list[Candidate], train_ratio: float = 0.7,
-                salt: str = TUNING_SALT, parallelism: int = 4) -> GridResult:
+                salt: str = TUNING_SALT) -> GridResult:
     """Validation AUC of every candidate on an id-keyed split (copies of an id stay together).
 
     Features are fitted on the training side only, so validation rows shape
-    nothing but the choice.  Each candidate is fitted and scored in its own driver
-    thread, so several fits and evaluations share the cluster at once.
+    nothing but the choice.  All candidates are fitted together and
+    ranked together on the validation rows.
     """
     side = sampling.split_side(COLS.id_col, train_ratio, salt)
     fit = fit_features(rows_where(rows, side == "train"))
     held_back = features.usable_rows(rows.balanced.filter(side == "test"), fit.kept, rows.categorical)
-    with training_table(fit) as train, training_table(fit, rows=held_back) as valid:
-        counts = evaluation.class_totals(valid, COLS.label_col)
-
-        def run(c: Candidate) -> float | None:
-            model = training.fit(train, c)
-            return evaluation.area_under_roc(margin_scored(model, valid), "margin", COLS.label_col, 0, counts)
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return GridResult(grid, list(pool.map(run, grid)))
+    slots = slot_columns(fit)
+    with slot_table(fit) as train, slot_table(fit, rows=held_back) as valid:
+        models = fit_many(train, slots, grid, COLS.label_col)
+        inputs = [F.col(c) for c in slots]
+        margins = [training.linear(inputs, m.coefficients.toArray(), m.intercept) for m in models]
+        return GridResult(grid, evaluation.areas_under_roc(valid, margins, COLS.label_col))
 
 
 def saved_grid(spark: SparkSession, folder: str) -> list[Candidate]:
