@@ -160,16 +160,25 @@ def chi_square_scores(df: DataFrame, vector_col: str, label: str = "target", k:
     exploded = df.select(F.col(label).alias("_y"), F.posexplode(F.col(vector_col)).alias("slot", "value"))
     if bins:
         exploded = exploded.withColumn("value", F.least(F.floor(F.col("value") * bins), F.lit(bins - 1)))
-    cells = (exploded.groupBy("slot", "value")
+    # Most of an indicator is zeros: what is no other value of a slot must be a zero, so zeros are never grouped.
+    cells = (exploded.filter(~F.col("value").eqNullSafe(F.lit(0.0))).groupBy("slot", "value")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("p")))
     denom = F.col("n") * F.lit(q * (1.0 - q))
     term = F.try_divide(F.pow(F.col("p") - F.col("n") * F.lit(q), 2), denom)
     per_slot = cells.groupBy("slot").agg(
         F.coalesce(F.sum(term), F.lit(0.0)).alias("statistic"),
-        (F.count(F.lit(1)) - 1).cast("bigint").alias("dof"))
-    # One row per feature slot comes back: the tail probabilities and the
+        F.count(F.lit(1)).alias("values"), F.sum("n").alias("n"), F.sum("p").alias("p"))
+    # One row per feature slot comes back: the zeros, the tail probabilities and the
     # ranking are computed on that model-sized table.
-    slots = sorted(((int(r["slot"]), float(r["statistic"]), int(r["dof"])) for r in per_slot.collect()))
+    found = {int(r["slot"]): r for r in per_slot.collect()}
+    first = df.select(F.size(vector_col)).first()
+    slots = []
+    for slot in range(first[0] if first else 0):
+        stat, values, n, p = found[slot][1:] if slot in found else (0.0, 0, 0, 0)
+        zeros = big_n - n
+        if zeros and 0.0 < q < 1.0:
+            stat += (big_p - p - zeros * q) ** 2 / (zeros * q * (1.0 - q))
+        slots.append((slot, float(stat), int(values + (zeros > 0) - 1)))
     with_p = [(slot, stat, dof, chi2_upper_tail(stat, dof)) for slot, stat, dof in slots]
     ranked = sorted(with_p, key=lambda t: (t[3], t[0]))
     rows = [(slot, stat, dof, p, rank, rank <= k) for rank, (slot, stat, dof, p) in enumerate(ranked, start=1)]
