@@ -84,36 +84,36 @@ def area_under_roc(scored: DataFrame, score_col: str = "margin", label: str = "t
     return float(evaluator.evaluate(data))
 
 
-def _wins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per score of a range sorted by score: its class sizes, and twice the pairs the positives win (ties half)."""
-    totals: dict[int, list[int]] = {}
-    for batch in batches:
-        ids, _, positives, negatives = (c.to_numpy() for c in batch.columns)
-        for i in np.unique(ids):
-            p, n = positives[ids == i], negatives[ids == i]
-            total = totals.setdefault(int(i), [0, 0, 0])
-            below = total[1] + np.cumsum(n) - n
-            total[2] += int((p * (2 * below + n)).sum())
-            total[0] += int(p.sum())
-            total[1] += int(n.sum())
-    rows = [[i, *total] for i, total in sorted(totals.items())]
-    yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], pa.int64()) for c in range(4)],
-                                     names=["id", "positives", "negatives", "wins"])
-
-
 def areas_under_roc(scored: DataFrame, scores: list[Column], label: str = "target") -> list[float | None]:
     """Exact ROC AUC of several scores of the same rows (ties count half); None with one class.
 
     All scores are grouped and sorted together, so the rows are read once.  Each
     sorted range returns its totals per score; ranges arrive in order.
     """
+    # Defined here so that tasks need not import this package.
+    def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per score of a range sorted by score: its class sizes, and twice the pairs the positives win (ties half)."""
+        totals: dict[int, list[int]] = {}
+        for batch in batches:
+            ids, _, positives, negatives = (c.to_numpy() for c in batch.columns)
+            for i in np.unique(ids):
+                p, n = positives[ids == i], negatives[ids == i]
+                total = totals.setdefault(int(i), [0, 0, 0])
+                below = total[1] + np.cumsum(n) - n
+                total[2] += int((p * (2 * below + n)).sum())
+                total[0] += int(p.sum())
+                total[1] += int(n.sum())
+        rows = [[i, *total] for i, total in sorted(totals.items())]
+        yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], pa.int64()) for c in range(4)],
+                                         names=["id", "positives", "negatives", "wins"])
+
     entries = F.array(*[F.struct(F.lit(i).cast("long").alias("id"), s.cast("double").alias("score"))
                         for i, s in enumerate(scores)])
     counts = scored.select(F.col(label).alias("_label"), F.inline(entries)).groupBy("id", "score").agg(
         F.count_if(F.col("_label") == 1).alias("positives"), F.count_if(F.col("_label") == 0).alias("negatives"))
     ranges = counts.repartitionByRange("id", "score").sortWithinPartitions("id", "score")
     positives, negatives, wins = ([0] * len(scores) for _ in range(3))
-    for i, p, n, won in ranges.mapInArrow(_wins, "id long, positives long, negatives long, wins long").collect():
+    for i, p, n, won in ranges.mapInArrow(ranked, "id long, positives long, negatives long, wins long").collect():
         wins[i] += won + 2 * p * negatives[i]
         positives[i] += p
         negatives[i] += n
