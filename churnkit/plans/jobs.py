@@ -19,7 +19,7 @@ from churnkit.config import DEFAULT_COLUMNS as COLS
 from churnkit.operators import correlation, evaluation, profiling, scoring, staged_model, training
 from churnkit.operators.scoring import TermModel
 from churnkit.plans.model_reports import holdout_run
-from churnkit.session import fresh_dir
+from churnkit.session import fresh_dir, temporary_checkpoint
 from churnkit.sources.csv_files import csv_scan, csv_sink
 from churnkit.operators.prepare import drop_columns, prepare_training_rows, columns_by_role
 
@@ -49,16 +49,17 @@ def train_job(spark: SparkSession, holders: DataFrame, grid: DataFrame, out_dir:
     save("correlated_pairs", correlation.correlated_pairs(fit.correlations, 0.6))
     save("chi_square_scores", fit.scores)
 
-    scored = result.test_scored
-    auc = evaluation.area_under_roc(scored, "margin", COLS.label_col, 0)
-    conf = evaluation.confusion_matrix(scored, COLS.label_col)
-    c = result.candidate
-    evaluation_row = conf.select(
-        F.lit(c.candidate_id).alias("candidate_id"), F.lit(c.reg_param).alias("reg_param"),
-        F.lit(c.fit_intercept).alias("fit_intercept"), F.lit(c.elastic_net_param).alias("elastic_net_param"),
-        F.lit(result.validation_auc).cast("double").alias("validation_auc"),
-        F.lit(auc).cast("double").alias("test_auc"), "*", *evaluation.metric_columns())
-    save("holdout_evaluation", evaluation_row)
+    scores = result.test_scored.select(COLS.label_col, "margin", "prediction")
+    with temporary_checkpoint(scores, "held-out-scores") as scored:
+        auc = evaluation.area_under_roc(scored, "margin", COLS.label_col, 0)
+        conf = evaluation.confusion_matrix(scored, COLS.label_col)
+        c = result.candidate
+        evaluation_row = conf.select(
+            F.lit(c.candidate_id).alias("candidate_id"), F.lit(c.reg_param).alias("reg_param"),
+            F.lit(c.fit_intercept).alias("fit_intercept"), F.lit(c.elastic_net_param).alias("elastic_net_param"),
+            F.lit(result.validation_auc).cast("double").alias("validation_auc"),
+            F.lit(auc).cast("double").alias("test_auc"), "*", *evaluation.metric_columns())
+        save("holdout_evaluation", evaluation_row)
 
     model_path = f"{out_dir}/model"
     staged_model.save_pipeline(result.model, model_path)

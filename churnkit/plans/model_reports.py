@@ -226,7 +226,7 @@ def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """
     grid = saved_grid(spark, folder)
     result = holdout_run(spark, prepared(spark, folder, carry_id=True), grid)
-    scored = persist(result.test_scored)
+    scored = persist(result.test_scored.select(COLS.label_col, "margin", "prediction"))
     auc = evaluation.area_under_roc(scored, "margin", COLS.label_col, 0)
     conf = evaluation.confusion_matrix(scored, COLS.label_col).first()
     scored.unpersist()
