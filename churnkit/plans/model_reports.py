@@ -9,6 +9,7 @@ survives the loss of executors.  It is removed once its fits are over.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from churnkit.config import DEFAULT_COLUMNS as COLS
 from churnkit.operators import evaluation, features, prepare, sampling, staged_model, training
 from churnkit.operators.scoring import TermModel
-from churnkit.operators.shared_fits import fit_many
+from churnkit.operators.shared_fits import LinearFit, fit_many
 from churnkit.operators.training import Candidate
 from churnkit.plans.feature_reports import (FeatureFit, TrainingRows, fit_features, rows_where, snapshot_features,
                                            snapshot_training_rows, training_rows)
@@ -128,8 +129,8 @@ def search_grid(rows: TrainingRows, grid: list[Candidate], train_ratio: float =
     """Validation AUC of every candidate on an id-keyed split (copies of an id stay together).
 
     Features are fitted on the training side only, so validation rows shape
-    nothing but the choice.  All candidates are fitted together and
-    ranked together on the validation rows.
+    nothing but the choice.  All candidates are fitted together; four
+    at a time are ranked on the validation rows.
     """
     side = sampling.split_side(COLS.id_col, train_ratio, salt)
     fit = fit_features(rows_where(rows, side == "train"))
@@ -137,9 +138,15 @@ def search_grid(rows: TrainingRows, grid: list[Candidate], train_ratio: float =
     slots = slot_columns(fit)
     with slot_table(fit) as train, slot_table(fit, rows=held_back) as valid:
         models = fit_many(train, slots, grid, COLS.label_col)
-        inputs = [F.col(c) for c in slots]
-        margins = [training.linear(inputs, m.coefficients.toArray(), m.intercept) for m in models]
-        return GridResult(grid, evaluation.areas_under_roc(valid, margins, COLS.label_col))
+        counts = evaluation.class_totals(valid, COLS.label_col)
+
+        def auc(model: LinearFit) -> float | None:
+            margin = training.linear([F.col(c) for c in slots], model.coefficients.toArray(), model.intercept)
+            return evaluation.area_under_roc(valid.select(margin.alias("margin"), COLS.label_col), "margin",
+                                             COLS.label_col, 0, counts)
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return GridResult(grid, list(pool.map(auc, models)))
 
 
 def saved_grid(spark: SparkSession, folder: str) -> list[Candidate]:
