@@ -1,30 +1,28 @@
-"""Delete passages that stood earlier in the corpus, by winnowing hashes of short word sequences.
-
-Every window of ``min_words`` words is represented by its seed, the smallest hash
-of the short word sequences in it.  Equal windows have equal seeds wherever they
-stand, also in the middle of lines, and neighbouring windows mostly share one; such
-a row of windows is a run.  Runs are joined on their seeds.  Runs that repeat an
-earlier one word by word are deleted whole.  The others, around the ends of a
-repeated passage, are compared window by window, which extends the match to its
-last common word.  Every occurrence but the first is deleted.  Texts are hashed in
-Arrow batches; the rest are joins and groupings, and no two occurrences are ever paired
-with each other, only with the first.
+"""Delete passages that stood earlier in the corpus, by hashes of word sequences at selected words.
+
+Some words are anchors: those whose own hash says so, and those that no such word
+follows soon.  The words next to it alone decide whether a word is an anchor, so equal
+passages have equal anchors wherever they stand, also in the middle of lines, and every
+window of ``min_words`` words has one in its first half.  The windows with the same next
+anchor are a run, and the words behind that anchor, which all of them hold, are its seed.
+Runs are joined on their seeds.  Runs that repeat an earlier one word by word are deleted
+whole.  The others, around the ends of a repeated passage, are compared window by window,
+which extends the match to its last common word.  Every occurrence but the first is
+deleted.  No two occurrences are ever paired with each other, only with the first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnkit.llm.text import mix, split_words, text_slices, word_hashes
 from churnkit.session import reliable_checkpoint
 
 MIN_WORDS = 50
+#: One word in so many is an anchor by its own hash (a power of two).
+ANCHOR_EVERY = 8
 _SPACE = r"\x20\x09-\x0D"
 #: A word with the blank lines and spaces before it and the rest of its line, if only spaces follow.
 _PIECE = rf"[{_SPACE}]*[^{_SPACE}]+[\x20\x09\x0B-\x0D]*\n?"
@@ -41,70 +39,46 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _join(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return mix(mix(a) + b)
-
-
-def _over(values: np.ndarray, width: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """``join`` over every ``width`` neighbours, from spans that double in each step; ``join`` may see a value twice."""
-    reach = 1
-    while reach < width:
-        by = min(reach, width - reach)
-        values, reach = join(values[:-by], values[by:]), reach + by
-    return values
-
-
-def _runs(part: pa.RecordBatch, min_words: int) -> tuple[np.ndarray, ...]:
-    """Rows of windows with the same seed: whose they are, first and last window, seed, and a hash of all their words."""
-    words, edges = split_words(part.column("text"))
-    hashes, seed_words = word_hashes(words), max(1, min_words // 4)
-    inside = min_words - seed_words + 1
-    counts = np.maximum(np.diff(edges) - min_words + 1, 0)
-    row = np.repeat(np.arange(len(counts)), counts)
-    place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = edges[row] + place
-    seeds, windows = _over(_over(hashes, seed_words, _join), inside, np.minimum)[at], _over(hashes, min_words, _join)[at]
-    # A seed serves ``inside`` windows at most, unless the text repeats itself at once: then every window is a run.
-    fresh = place == 0
-    fresh[1:] |= seeds[1:] != seeds[:-1]
-    fresh[inside:] |= (seeds[inside:] == seeds[:-inside]) & (place[inside:] >= inside)
-    first = np.flatnonzero(fresh)
-    last = np.append(first, len(fresh))[1:] - 1
-    # The first and the last window overlap, so together they hold every word of the run.
-    content = _join(windows[first], windows[last] + (last - first).astype(np.uint64))
-    return row[first], place[first] + 1, place[last] + 1, seeds[first], content
-
-
-def _windows(part: pa.RecordBatch, min_words: int) -> tuple[np.ndarray, ...]:
-    """All windows of the listed ``runs`` one by one: whose they are, first word, and a hash of their words."""
-    words, edges = split_words(part.column("text"))
-    runs = part.column("runs")
-    low, high = (pc.struct_field(runs.flatten(), name).to_numpy().astype(np.int64) for name in ("start", "end"))
-    size = high - low + 1
-    row = np.repeat(np.repeat(np.arange(part.num_rows), pc.list_value_length(runs).to_numpy()), size)
-    start = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
-    return row, start, _over(word_hashes(words), min_words, _join)[edges[row] + start - 1]
-
-
-def _from_texts(rows: DataFrame, find: Callable[[pa.RecordBatch, int], tuple[np.ndarray, ...]], min_words: int,
-                columns: dict[str, str]) -> DataFrame:
-    """What ``find`` gives for the texts of ``rows``, as ``columns`` behind the id and key of the text."""
-    def found(batches):
-        for batch in batches:
-            for low, high in text_slices(batch.column("text")):
-                part = batch.slice(low, high - low)
-                row, *values = find(part, min_words)
-                typed = [pa.array(v.astype(np.int32) if columns[c] == "int" else v.view(np.int64)) for c, v in zip(columns, values)]
-                yield pa.RecordBatch.from_arrays([*(part.column(c).take(pa.array(row)) for c in _DOC), *typed], names=[*_DOC, *columns])
-
-    kinds = [f"{c} {rows.schema[c].dataType.simpleString()}" for c in _DOC] + [f"{c} {kind}" for c, kind in columns.items()]
-    return rows.mapInArrow(found, ", ".join(kinds))
+def _word_hashes(text: Column) -> Column:
+    """A hash of every word of a text."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.transform(F.array_remove(F.split(text, " "), ""), lambda word: F.xxhash64(word))
+
+
+def _runs(texts: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, text_key, start, end, seed, content): first and last window of every run, and a hash of all its words."""
+    reach = (min_words + 1) // 2
+    hashed = texts.select(*_DOC, _word_hashes(F.col("text")).alias("words"))
+    by_hash = F.array_compact(F.transform("words", lambda word, i: F.when(word.bitwiseAND(ANCHOR_EVERY - 1) == 0, i)))
+    found = hashed.select(*_DOC, "words", F.concat(by_hash, F.array(F.size("words"))).alias("found"))
+
+    def with_gap(anchor: Column, n: Column) -> Column:
+        """The anchor behind all words before it that have none within reach."""
+        before = F.coalesce(F.get("found", n - 1), F.lit(-1))
+        return F.when(anchor - before > reach, F.concat(F.sequence(before + 1, anchor - reach), F.array(anchor))).otherwise(F.array(anchor))
+
+    anchors = found.select(*_DOC, "words", F.flatten(F.transform("found", with_gap)).alias("anchors"))
+    last = F.size("words") - min_words + 1
+    start = F.coalesce(F.get("anchors", F.col("n") - 1) + 2, F.lit(1))
+    end = F.least(F.col("anchor") + 1, last)
+    # The outer form, since for the plain one Spark also filters on the array and computes it once more for each of its elements.
+    return anchors.select(*_DOC, "words", "anchors", F.posexplode_outer("anchors").alias("n", "anchor")).where(start <= last).select(
+        *_DOC, start.alias("start"), end.alias("end"),
+        F.hash(F.slice("words", F.col("anchor") + 1, min_words - reach + 1)).alias("seed"),
+        F.xxhash64(F.slice("words", start, end - start + min_words)).alias("content"))
+
+
+def _windows(texts: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, text_key, start, content): all windows of the listed ``runs`` one by one, and a hash of their words."""
+    hashed = texts.select(*_DOC, "runs", _word_hashes(F.col("text")).alias("words"))
+    return (hashed.select(*_DOC, "words", F.inline("runs")).select(*_DOC, "words", F.explode(F.sequence("start", "end")).alias("start"))
+            .select(*_PLACE, F.xxhash64(F.slice("words", F.col("start"), min_words)).alias("content")))
 
 
 def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs at more than one place; a row that repeats id and text is the same place."""
-    place = F.xxhash64(*_PLACE)
-    return rows.join(rows.groupBy(key).agg((F.min(place) < F.max(place)).alias("many")).where("many").select(key), key, "left_semi")
+    """The rows whose ``key`` occurs more than once."""
+    return rows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(key))).where("n > 1").drop("n")
 
 
 def _with_later(rows: DataFrame, min_words: int) -> DataFrame:
@@ -117,13 +91,12 @@ def _with_later(rows: DataFrame, min_words: int) -> DataFrame:
 def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, text_key, deleted) of documents with passages to delete; ``deleted`` lists their first and last words, from 1."""
     texts = docs.select("doc_id", "text", _text_key().alias("text_key"))
-    found = _from_texts(texts, _runs, min_words, {"start": "int", "end": "int", "seed": "long", "content": "long"})
-    runs = reliable_checkpoint(_repeated(found, "seed"), "runs")
+    runs = reliable_checkpoint(_repeated(_runs(texts, min_words), "seed"), "runs")
     marked = reliable_checkpoint(_with_later(runs, min_words), "marked-runs")
     ends = _repeated(marked.where("NOT later"), "seed").groupBy(*_DOC).agg(F.collect_set(F.struct("start", "end")).alias("runs"))
     same = (F.col("d.text_key") == F.col("r.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))
     compared = texts.alias("d").join(ends.alias("r"), same).select("d.doc_id", "d.text_key", "text", "runs")
-    windows = reliable_checkpoint(_from_texts(compared, _windows, min_words, {"start": "int", "content": "long"}), "windows")
+    windows = reliable_checkpoint(_windows(compared, min_words), "windows")
     single = _with_later(windows, min_words).withColumn("end", F.col("start"))
     return _merged(marked.where("later").select(*_PLACE, "end").unionByName(single.where("later").select(*_PLACE, "end")), min_words)
 

@@ -76,3 +76,15 @@ def test_given_and_odd_documents(spark):
     odd = odd_documents(spark)
     assert without_repeated_lines(odd).count() == odd.count()
     assert without_repeated_lines(no_documents(spark)).count() == 0
+
+
+def test_texts_never_leave_the_jvm(spark, monkeypatch):
+    passage = sentence(1, 60)
+    docs = spark.createDataFrame([(1, passage), (2, f"{sentence(2, 9)} {passage}")], "doc_id long, text string")
+
+    def refuse(*_, **__):
+        raise AssertionError("texts are passed to Python workers")
+
+    for name in ("mapInArrow", "mapInPandas"):
+        monkeypatch.setattr(type(docs), name, refuse)
+    assert sorted(r["text"] for r in without_repeated_lines(docs).collect()) == sorted([passage, f"{sentence(2, 9)} "])
