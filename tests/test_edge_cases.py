@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnkit.config import ChurnColumns
 from churnkit.operators import correlation, evaluation, features, prepare, profiling, sampling, scoring
+from churnkit.operators.feed import dedupe_requests
 
 
 def test_binary_label_is_exact_text(spark):
@@ -191,6 +192,18 @@ def test_top_requesters_break_ties_by_id(spark):
     assert got == [(1, 2, 1), (2, 2, 2)]
 
 
+def test_copies_leave_before_the_shuffle_and_values_stay(spark):
+    # Made-up requests: resent copies, one without an id, and values that grouping could alter.
+    rows = [(1, "a", -0.0), (2, None, float("nan")), (None, "x", None), (3, "", 1.5)]
+    schema = "request_id bigint, batch_id string, amount double"
+    once = dedupe_requests(spark.createDataFrame(rows * 3 + rows[:1] * 50, schema))
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "row_number(), 1, Partial" in plan.split("Exchange")[1] and "first(" not in plan
+    assert sorted(map(repr, map(tuple, once.collect()))) == sorted(map(repr, rows))
+    assert once.dtypes == [("request_id", "bigint"), ("batch_id", "string"), ("amount", "double")]
+    assert dedupe_requests(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_churn_columns_are_configurable(spark):
     cols = ChurnColumns(id_col="cid", outcome_col="status", negative_value="stayed", trailing=0)
     df = spark.createDataFrame([(1, "stayed", 3.0), (2, "left", 4.0)], "cid int, status string, x double")
