@@ -9,6 +9,7 @@ from math import isclose, log2
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from churnkit.operators.calibration import apply_steps, isotonic_steps
 from churnkit.operators.entropy_binning import entropy_bins
@@ -245,3 +246,21 @@ def test_pairs_of_odd_groups(spark):
     no_town_alike = spark.createDataFrame([(1, True, 30, "a", 1), (2, False, 31, "b", 2), (3, None, 30, "a", 3), (4, True, None, "a", 4)], kind)
     assert [matched_pairs(t, "id", "high", ["age", "town"], ["extra"]).count() for t in (empty, one_sided)] == [0, 0]
     assert [tuple(r) for r in matched_pairs(no_town_alike, "id", "high", ["age", "town"], ["extra"]).collect()] == [(1, 1, 2, 2)]
+
+
+def test_training_rows_meet_exports_without_their_inputs(spark, scratch, monkeypatch):
+    """Requests sent three times and with empty inputs, made up from the feed, get the same outcomes, once."""
+    folder = data("sf0.001")
+    for name in ("model_terms", "holder_exports"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    asked = feed_reports.requests(spark, folder)
+    empty = asked.withColumns({"Gender": F.lit(None).cast("string"), "Avg_Open_To_Buy": F.lit(float("nan"))})
+    empty.unionAll(empty).unionAll(empty).write.parquet(f"{scratch}/score_requests.parquet")
+    want, got = (retention.outcome_training_table(spark, at) for at in (folder, scratch))
+    assert got.where("Gender IS NULL AND isnan(Avg_Open_To_Buy)").count() == got.count() == want.count() > 0
+    assert got.drop("Gender", "Avg_Open_To_Buy").exceptAll(want.drop("Gender", "Avg_Open_To_Buy")).count() == 0
+
+    monkeypatch.setattr(retention, "write_table", lambda rows, path: rows)
+    plan = retention.outcome_training_table(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    read = plan.split("Join [CLIENTNUM")[1].split("FileScan parquet [")[1].split("]")[0]
+    assert [c.split("#")[0] for c in read.split(",")] == ["request_id", "CLIENTNUM", "snapshot_at"]
