score_feed_incremental: score rows before they are shuffled

Symptom: Scoring 18 million newly landed requests (0.63 GB) shuffled 3,806 MB.
Evidence: Whole requests were shuffled by batch to join a list of batch names whose size Spark did not know, then again by request id to remove copies, and only then scored.
Fix: Score rows as they are read and shuffle only ids, batch and scores. A first run joins no list; later runs leave out written batches with a list of known size, which Spark broadcasts only below its own limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 550 -> 426 s, shuffle 3.86 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.93 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 269 -> 235 MB; at 6 GB of input CPU 1785 -> 993 s, shuffle 23.23 -> 7.24 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 5.62 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 269 -> 302 MB; with hot keys, at 1 GB of input CPU 548 -> 385 s, shuffle 3.83 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.93 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -6,17 +6,18 @@ the rows of other batches and writes them with dynamic partition overwrite:
 each batch folder is committed by one rename, so a run stopped midway leaves
 complete batches or none, and the next run re-scores exactly the missing ones.
 Dynamic overwrite replaces only the partitions being written, which do not
-exist yet, so nothing already committed is touched.  Rows are rebalanced by
-batch before the write, so each batch lands in a few files of reasonable size
-while AQE still splits an oversized batch.
+exist yet, so nothing already committed is touched.  Rows are scored as they are
+read, so only ids and scores are shuffled: once to remove copies, and once to
+rebalance them by batch before the write, so each batch lands in a few files of
+reasonable size while AQE still splits an oversized batch.
 """
 
 from __future__ import annotations
 
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnkit.operators import feed, scoring
 from churnkit.operators.scoring import TermModel
@@ -43,20 +44,25 @@ def read_scores(spark: SparkSession, out_path: str) -> DataFrame:
             .select("request_id", "batch_id", "CLIENTNUM", "scorable", "margin", "probability", "prediction"))
 
 
+def without_batches(feed_rows: DataFrame, done: list[str]) -> DataFrame:
+    """The rows of batches not in ``done``.
+
+    As an Arrow table the names have a known size, so Spark sends them to the tasks while they are few.
+    """
+    if not done:
+        return feed_rows
+    names = feed_rows.sparkSession.createDataFrame(pa.table({"batch_id": done}))
+    return feed_rows.join(names, "batch_id", "left_anti")
+
+
 def score_new_batches(spark: SparkSession, feed_rows: DataFrame, model: TermModel, out_path: str) -> list[str]:
     """Score and append every batch not yet in ``out_path``; returns the batch ids written."""
-    done = committed_batches(spark, out_path)
-    batches = feed_rows.select("batch_id").distinct()
-    if done:
-        done_df = spark.createDataFrame([(b,) for b in done], "batch_id string")
-        batches = batches.join(done_df, "batch_id", "left_anti")
-    new_ids = [r["batch_id"] for r in batches.collect()]
+    fresh = without_batches(feed_rows, committed_batches(spark, out_path))
+    new_ids = [r["batch_id"] for r in fresh.select("batch_id").distinct().collect()]
     if not new_ids:
         return []
-    new_df = spark.createDataFrame([(b,) for b in new_ids], "batch_id string")
-    fresh = feed_rows.join(new_df, "batch_id", "left_semi")
-    scored = scoring.score(feed.dedupe_requests(fresh), model, keep_unscorable=True)
-    out = scored.select("request_id", "CLIENTNUM", "scorable", "margin", "probability", "prediction", "batch_id")
+    scored = scoring.score(fresh.where("batch_id IS NOT NULL"), model, keep_unscorable=True)
+    out = feed.dedupe_requests(scored.select("request_id", "CLIENTNUM", "scorable", "margin", "probability", "prediction", "batch_id"))
     (out.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(out_path))
     return new_ids

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from churnkit.operators import scoring
+from churnkit.operators import feed, scoring
 from churnkit.operators.scoring import TermModel
 from churnkit.plans import csv_reports, feed_reports, incremental, jobs, stream_reports
 from churnkit.sources import csv_lines
@@ -77,6 +77,26 @@ def test_incremental_scoring_resumes_without_gaps_or_repeats(spark, scratch):
     assert got.count() == got.select("request_id").distinct().count() == feed.select("request_id").distinct().count()
 
 
+def test_only_ids_and_scores_of_new_batches_are_shuffled(spark, scratch, monkeypatch):
+    """Made up from the feed: every request comes twice or more, and one in seven has lost its batch."""
+    folder = data("sf0.001")
+    asked, model = feed_reports.requests(spark, folder), feed_reports.saved_model(spark, folder)
+    kept = F.pmod("request_id", F.lit(7)) > 0
+    rows = asked.unionAll(asked).withColumn("batch_id", F.when(kept, F.col("batch_id")))
+    sent, dedupe = [], feed.dedupe_requests
+    monkeypatch.setattr(feed, "dedupe_requests", lambda df: sent.append(df.columns) or dedupe(df))
+    out = os.path.join(scratch, "scores")
+    assert incremental.score_new_batches(spark, rows.where("batch_id < '20260401'"), model, out)
+    assert len(incremental.score_new_batches(spark, rows, model, out)) > 1
+    assert incremental.score_new_batches(spark, rows, model, out) == [None]  # never written, so never done
+    assert sent == [["request_id", "CLIENTNUM", "scorable", "margin", "probability", "prediction", "batch_id"]] * 3
+    got = incremental.read_scores(spark, out)
+    want = scoring.score(asked.where(kept), model, keep_unscorable=True).select(*got.columns).distinct()
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0 < got.count()
+    plan = incremental.without_batches(asked, ["20260401-web", "20260401-core"])._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
+
+
 def test_csv_field_counts_and_inference(spark):
     # Made-up export lines for the test: quotes, blanks, leading zeros, bad counts.
     lines = [("f1", 1, "id,name,amount,code"), ("f1", 2, '007,"Smith, J",1.5,A'), ("f1", 3, ""),
